@@ -15,7 +15,11 @@ from starmart.operators import profile as P
 from starmart.plans import audits, dashboard, trends, views
 from starmart.plans.checks import constraint_violations, quality_check_report, quality_gate
 from starmart.plans.cleaning import clean_facilities, clean_results, write_clean
+from starmart.plans.publish import export_views, publish_warehouse, read_published, register_views
+from starmart.plans.refresh import run_full_refresh
+from starmart.plans.upsert import STORE_COLUMNS, read_store, upsert_files
 from starmart.plans.warehouse import (
+    read_inputs,
     build_dim_facility,
     build_dim_measure,
     build_fact,
@@ -23,7 +27,9 @@ from starmart.plans.warehouse import (
     merge_releases,
 )
 from starmart.session import new_run_path
-from starmart.sources.tables import read_conditions, read_facilities, read_results
+from starmart.sources.csv import bind_by_name, infer_column_types, read_csv_text, write_csv_text
+from starmart.sources.landing import land_files, read_landed
+from starmart.sources.tables import RESULT_COLUMNS, read_conditions, read_facilities, read_inputs_schema, read_results
 
 # Raw result columns with few distinct values, profiled as full frequency tables.
 LOW_CARDINALITY_COLUMNS = ("footnote", "measure_name", "state", "source_file")
@@ -78,10 +84,20 @@ def fact_readmission(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merged_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Every release and correction merged into one fact, all files at once."""
+    """Every release and correction merged into one fact, all files at once (the lazy form views use)."""
     return merge_releases(build_fact(_clean(spark, root), with_version=True))
 
 
+def upserted_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert every delivered file into a fact table, one file at a time in receipt order, and return
+    the table's twelve fact columns with the winning source_file."""
+    versions = build_fact(_clean(spark, root), with_version=True)
+    store = new_run_path(spark, "release_merge_upsert")
+    merged = upsert_files(spark, versions, store)
+    print(f"release_merge_upsert: merged {len(merged)} files into {store}")
+    return read_store(spark, store, versions.select(*STORE_COLUMNS).schema).drop("row_seq", "received_at")
+
+
 # Views and dashboard -----------------------------------------------------------------------------
 
 
@@ -308,3 +324,62 @@ def leading_zero_audit(spark: SparkSession, root: str) -> DataFrame:
 def null_token_census(spark: SparkSession, root: str) -> DataFrame:
     raw = read_results(spark, root)
     return P.token_census(raw, P.string_columns(raw))
+
+
+# CSV text ----------------------------------------------------------------------------------------------
+
+# Types bound by header name when the raw results' CSV text is read back.
+ROUNDTRIP_TYPES = {c: ("bigint" if c == "row_seq" else "string") for c in RESULT_COLUMNS if c != "received_at"}
+
+
+def _results_csv(spark: SparkSession, root: str) -> str:
+    path = new_run_path(spark, "results_csv")
+    write_csv_text(read_results(spark, root).drop("received_at"), path)
+    return path
+
+
+def csv_roundtrip_text(spark: SparkSession, root: str) -> DataFrame:
+    """Write the raw results as headed CSV part files and read them back by header name."""
+    return bind_by_name(read_csv_text(spark, _results_csv(spark, root)), ROUNDTRIP_TYPES)
+
+
+def csv_inferred_types(spark: SparkSession, root: str) -> DataFrame:
+    """The type a numeric CSV reader would infer per column, and the values it would change."""
+    return infer_column_types(read_csv_text(spark, _results_csv(spark, root)))
+
+
+# Landing, publishing, exporting, refreshing ------------------------------------------------------------------
+
+
+def raw_feed_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land every delivered file into a raw table (file by file, skipping landed files) and return it."""
+    raw = read_results(spark, root)
+    table = new_run_path(spark, "raw_landing")
+    landed = land_files(spark, raw, table)
+    print(f"raw_feed_landing: landed {len(landed)} files into {table}")
+    return read_landed(spark, table, read_inputs_schema(raw), list(RESULT_COLUMNS))
+
+
+def warehouse_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Validate and publish the star schema all or nothing; register the views over the published run."""
+    target = new_run_path(spark, "warehouse")
+    published, counts, message = publish_warehouse(spark, load_warehouse(spark, root), target)
+    print(f"warehouse_publish: {message}")
+    if published:
+        register_views(spark, read_published(spark, target))
+    return counts
+
+
+def view_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the warehouse, register its views and export each as a sorted, headed CSV file."""
+    target = new_run_path(spark, "warehouse")
+    published, _, message = publish_warehouse(spark, load_warehouse(spark, root), target)
+    if not published:
+        raise RuntimeError(f"view_csv_export: {message}")
+    names = register_views(spark, read_published(spark, target))
+    return export_views(spark, {n: spark.table(n) for n in names}, f"{target}/exports")
+
+
+def full_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: clean, check, gate, build, publish, register views and export them."""
+    return run_full_refresh(spark, read_inputs(spark, root), new_run_path(spark, "full_refresh"))

@@ -65,3 +65,8 @@ def read_facilities(spark: SparkSession, root: str) -> DataFrame:
 
 def read_conditions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CONDITIONS).select("measure_code", "condition_name")
+
+
+def read_inputs_schema(results: DataFrame):
+    """The stored schema of the results table (used to type landed copies of it)."""
+    return results.schema
