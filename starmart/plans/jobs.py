@@ -383,3 +383,23 @@ def view_csv_export(spark: SparkSession, root: str) -> DataFrame:
 def full_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered file: clean, check, gate, build, publish, register views and export them."""
     return run_full_refresh(spark, read_inputs(spark, root), new_run_path(spark, "full_refresh"))
+
+
+# Models ------------------------------------------------------------------------------------------------
+
+
+def penalty_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train on earlier windows, save the model, and score the latest window's reported pairs."""
+    from starmart.plans.models import train_and_score
+
+    path = new_run_path(spark, "penalty_risk_model")
+    _, scored = train_and_score(load_warehouse(spark, root), path)
+    print(f"penalty_risk_model: saved to {path}")
+    return scored.select("facility_id", "measure_code", "score")
+
+
+def facility_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster facilities by their six-condition excess-ratio profiles."""
+    from starmart.plans.models import facility_profile_clusters as clusters
+
+    return clusters(load_warehouse(spark, root))
