@@ -27,15 +27,12 @@ from starmart.sources.parquet import write_parquet_counted
 
 TABLES = ("dim_facility", "dim_measure", "fact_readmission")
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
+EXPORT_SCHEMA = T.StructType([T.StructField("view_name", T.StringType()), T.StructField("row_count", T.LongType())])
 # Views up to this many rows export as one file; larger ones as ordered part files in a folder.
 SINGLE_FILE_MAX_ROWS = 2_000_000
 VIOLATION_SAMPLE = 20
 
 
-class PublishRejected(RuntimeError):
-    """Raised (or reported) when validation or the count audit rejects a run."""
-
-
 def _run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
@@ -136,4 +133,4 @@ def export_view_csv(spark: SparkSession, df: DataFrame, out_dir: str, name: str)
 def export_views(spark: SparkSession, views: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Export every given view; one row per view with its row count."""
     counts = [(name, export_view_csv(spark, views[name], out_dir, name)) for name in sorted(views)]
-    return spark.createDataFrame(counts, T.StructType([T.StructField("view_name", T.StringType()), T.StructField("row_count", T.LongType())]))
+    return spark.createDataFrame(counts, EXPORT_SCHEMA)

@@ -134,19 +134,28 @@ def build_dim_measure(results: DataFrame, conditions: DataFrame) -> DataFrame:
 
     Raises :class:`UnknownMeasureCodes` naming the unknown codes (up to ``UNKNOWN_CODES_SHOWN`` of them,
     with the total) when any code has no label, so nothing downstream runs on an unlabelled measure.
+    One job validates and, while the dimension is within its proven bound, also materializes it as
+    a small local table, so later joins neither rescan the results nor re-derive the measures.
     """
     labelled = labelled_measures(results, conditions)
-    unknown = labelled.where(F.col("condition_name").isNull()).select("measure_code").distinct()
-    shown = [r["measure_code"] for r in unknown.orderBy("measure_code").limit(UNKNOWN_CODES_SHOWN + 1).collect()]
+    rows = labelled.limit(MEASURE_DIM_MAX_ROWS + 1).collect()
+    if len(rows) <= MEASURE_DIM_MAX_ROWS:
+        unknown = sorted({r["measure_code"] for r in rows if r["condition_name"] is None}, key=lambda c: (c is None, c))
+        if unknown:
+            _raise_unknown(unknown[:UNKNOWN_CODES_SHOWN], len(unknown))
+        return results.sparkSession.createDataFrame(rows, labelled.schema)
+    missing = labelled.where(F.col("condition_name").isNull()).select("measure_code").distinct()
+    shown = [r["measure_code"] for r in missing.orderBy("measure_code").limit(UNKNOWN_CODES_SHOWN).collect()]
     if shown:
-        more = ""
-        if len(shown) > UNKNOWN_CODES_SHOWN:
-            more = f" (and {unknown.count() - UNKNOWN_CODES_SHOWN} more)"
-            shown = shown[:UNKNOWN_CODES_SHOWN]
-        raise UnknownMeasureCodes("no condition name for measure codes: " + ", ".join(repr(s) for s in shown) + more)
+        _raise_unknown(shown, missing.count())
     return labelled
 
 
+def _raise_unknown(shown: list, total: int) -> None:
+    more = f" (and {total - len(shown)} more)" if total > len(shown) else ""
+    raise UnknownMeasureCodes("no condition name for measure codes: " + ", ".join(repr(s) for s in shown) + more)
+
+
 def build_fact(clean: DataFrame, with_version: bool = False) -> DataFrame:
     """The typed twelve-column fact, one row per cleaned row. Rates become ``decimal(7,4)`` rounded half
     away from zero; a magnitude of 1000 or more fails the job.
