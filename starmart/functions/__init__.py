@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs. Everything here builds ``Column`` objects and stays JVM-side."""
 
-from starmart.functions.tokens import NULL_TOKENS, SUPPRESSED_TOKEN, NOT_AVAILABLE_TOKEN, null_if_token, is_null_token
+from starmart.functions.tokens import NULL_TOKENS, SUPPRESSED_TOKEN, NOT_AVAILABLE_TOKEN, null_if_token, null_if_token_named, is_null_token
 from starmart.functions.parse import (
     strict_whole_number,
     strict_double,
@@ -19,6 +19,7 @@ __all__ = [
     "SUPPRESSED_TOKEN",
     "NOT_AVAILABLE_TOKEN",
     "null_if_token",
+    "null_if_token_named",
     "is_null_token",
     "strict_whole_number",
     "strict_double",

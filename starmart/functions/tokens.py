@@ -44,3 +44,14 @@ def is_null_token(c: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
 def null_if_token(c: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """The cell, or null when it equals a null token. A null cell stays null."""
     return F.when(~c.isin(*tokens), c)
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def null_if_token_named(name: str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
+    """:func:`null_if_token` for a column given by name, built as one SQL expression (one call into
+    the JVM instead of one per token); the planner turns the list into a hash-set lookup."""
+    listed = ", ".join(_sql_text(t) for t in tokens)
+    return F.expr(f"CASE WHEN `{name}` IN ({listed}) THEN NULL ELSE `{name}` END")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import (
     SUPPRESSED_TOKEN,
-    null_if_token,
+    null_if_token_named,
     strict_date,
     strict_double,
     strict_whole_number,
@@ -50,17 +50,21 @@ def clean_results(raw: DataFrame) -> DataFrame:
 
     ``is_suppressed`` is true exactly when the readmission text is the suppression token, and that
     cell then becomes null. ``is_reported`` is true when the ratio is present, whatever the footnote.
+
+    Two projections: null tokens first, then parsing over plain column references, so every parse
+    expression stays small (the optimizer keeps them apart instead of copying the token test into
+    each use) and the generated code stays compact.
     """
-    c = {name: null_if_token(F.col(name)) for name in raw.columns if name not in ("row_seq", "received_at")}
-    is_suppressed = F.col("number_of_readmissions").eqNullSafe(SUPPRESSED_TOKEN)
+    text_columns = [name for name in raw.columns if name not in ("row_seq", "received_at")]
+    tokened = raw.select(*[null_if_token_named(name).alias(name) for name in text_columns], "row_seq", "received_at")
+    c = {name: F.col(name) for name in text_columns}
+    is_suppressed = c["number_of_readmissions"].eqNullSafe(SUPPRESSED_TOKEN)
     readmissions = F.when(~is_suppressed, c["number_of_readmissions"])
-    ratio = strict_double(c["excess_readmission_ratio"], "excess_readmission_ratio")
-    return raw.select(
+    return tokened.select(
         *[c[name].alias(name) for name in _RESULT_TEXT],
         strict_whole_number(c["number_of_discharges"], "number_of_discharges").alias("number_of_discharges"),
         strict_whole_number(c["footnote"], "footnote").alias("footnote"),
-        ratio.alias("excess_readmission_ratio"),
-        *[strict_double(c[name], name).alias(name) for name in _RATES[1:]],
+        *[strict_double(c[name], name).alias(name) for name in _RATES],
         strict_whole_number(readmissions, "number_of_readmissions").alias("number_of_readmissions"),
         strict_date(c["start_date"], "start_date").alias("start_date"),
         strict_date(c["end_date"], "end_date").alias("end_date"),
@@ -68,7 +72,7 @@ def clean_results(raw: DataFrame) -> DataFrame:
         F.col("row_seq"),
         F.col("received_at"),
         is_suppressed.alias("is_suppressed"),
-        ratio.isNotNull().alias("is_reported"),
+        c["excess_readmission_ratio"].isNotNull().alias("is_reported"),
     )
 
 
@@ -77,7 +81,7 @@ def clean_facilities(raw: DataFrame) -> DataFrame:
 
     ``Not Available`` is not a null token and stays; IDs and ZIP codes keep their leading zeros.
     """
-    return raw.select(*[null_if_token(F.col(name)).alias(name) for name in FACILITY_COLUMNS])
+    return raw.select(*[null_if_token_named(name).alias(name) for name in FACILITY_COLUMNS])
 
 
 def write_clean(df: DataFrame, path: str) -> int:
