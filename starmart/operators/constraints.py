@@ -93,6 +93,40 @@ def type_fit_violations(
     return check_violations(df, table_name, keys, broken, rule)
 
 
+def table_violations(
+    df: DataFrame,
+    table_name: str,
+    keys: Sequence[str],
+    primary_key: bool = True,
+    required: Iterable[str] = (),
+    checks: Sequence[tuple[str, Column]] = (),
+) -> DataFrame:
+    """All row-level rules of one table in a single grouped aggregate (one pass, one shuffle).
+
+    Per key: ``primary_key`` when the key is shared or has a null part (rows = rows with the key),
+    ``not_null`` for rows with a required column null, and each ``(rule, broken)`` check for rows
+    where ``broken`` is true (a null result passes).
+    """
+    required = list(required)
+    counters = [F.count(F.lit(1)).alias("__rows")]
+    if required:
+        missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
+        counters.append(F.count_if(missing).alias("__not_null"))
+    for i, (_, broken) in enumerate(checks):
+        counters.append(F.count_if(F.coalesce(broken, F.lit(False))).alias(f"__check_{i}"))
+    per_key = df.groupBy(*keys).agg(*counters)
+    has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    entries = []
+    if primary_key:
+        entries.append(F.struct(F.lit("primary_key").alias("rule"), F.when((F.col("__rows") > 1) | has_null, F.col("__rows")).alias("rows")))
+    if required:
+        entries.append(F.struct(F.lit("not_null").alias("rule"), F.col("__not_null").alias("rows")))
+    for i, (rule, _) in enumerate(checks):
+        entries.append(F.struct(F.lit(rule).alias("rule"), F.col(f"__check_{i}").alias("rows")))
+    exploded = per_key.select(_key_text(keys).alias("key_text"), F.inline(F.array(*entries)))
+    return exploded.where(F.col("rows") > 0).select("rule", F.lit(table_name).alias("table_name"), "key_text", "rows")
+
+
 def combine(parts: Iterable[DataFrame]) -> DataFrame:
     """One row per (rule, table_name, key_text), rows summed."""
     union = reduce(lambda a, b: a.unionByName(b), parts)

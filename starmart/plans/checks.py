@@ -9,6 +9,8 @@ by ``source_file``. Facility-file figures are three scalars computed once. Only
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -222,30 +224,37 @@ def constraint_violations(
     dim_facility: DataFrame, dim_measure: DataFrame, fact: DataFrame, include_types: bool = False
 ) -> DataFrame:
     """Rows of the star schema that break its keys, required columns, references or domains
-    (and, with ``include_types``, values that do not fit their declared types)."""
+    (and, with ``include_types``, values that do not fit their declared types).
+
+    Each table's row-level rules run as one grouped aggregate; references are anti-joins of the
+    fact's distinct keys against each dimension's keys.
+    """
     lo, hi = RATING_RANGE
     fact_keys = list(FACT_KEY)
+    rating = F.col("overall_rating")
+    fact_checks = []
+    if include_types:
+        fits = [F.col(c).isNotNull() & F.col(c).try_cast(t).isNull() for c, t in FACT_TYPES.items()]
+        fact_checks.append(("type_fit", reduce(lambda a, b: a | b, fits)))
     parts = [
-            K.primary_key_violations(dim_facility, "dim_facility", ["facility_id"]),
-            K.primary_key_violations(dim_measure, "dim_measure", ["measure_id"]),
-            K.primary_key_violations(fact, "fact_readmission", fact_keys),
-            K.not_null_violations(dim_facility, "dim_facility", ["facility_id"], DIM_FACILITY_REQUIRED),
-            K.not_null_violations(dim_measure, "dim_measure", ["measure_id"], DIM_MEASURE_REQUIRED),
-            K.not_null_violations(fact, "fact_readmission", fact_keys, FACT_REQUIRED),
-            K.unique_violations(dim_measure, "dim_measure", "measure_code", rule="unique_code"),
-            K.foreign_key_violations(
-                fact,
-                "fact_readmission",
-                fact_keys,
-                [("facility_id", dim_facility, "facility_id"), ("measure_id", dim_measure, "measure_id")],
-            ),
-            K.check_violations(
-                dim_facility, "dim_facility", ["facility_id"], ~F.col("overall_rating").between(lo, hi), "rating_range"
-            ),
-            K.check_violations(
-                dim_facility, "dim_facility", ["facility_id"], ~F.col("record_source").isin(*RECORD_SOURCES), "source_domain"
-            ),
+        K.table_violations(
+            dim_facility,
+            "dim_facility",
+            ["facility_id"],
+            required=DIM_FACILITY_REQUIRED,
+            checks=[
+                ("rating_range", ~rating.between(lo, hi)),
+                ("source_domain", ~F.col("record_source").isin(*RECORD_SOURCES)),
+            ],
+        ),
+        K.table_violations(dim_measure, "dim_measure", ["measure_id"], required=DIM_MEASURE_REQUIRED),
+        K.table_violations(fact, "fact_readmission", fact_keys, required=FACT_REQUIRED, checks=fact_checks),
+        K.unique_violations(dim_measure, "dim_measure", "measure_code", rule="unique_code"),
+        K.foreign_key_violations(
+            fact,
+            "fact_readmission",
+            fact_keys,
+            [("facility_id", dim_facility, "facility_id"), ("measure_id", dim_measure, "measure_id")],
+        ),
     ]
-    if include_types:
-        parts.append(K.type_fit_violations(fact, "fact_readmission", fact_keys, FACT_TYPES))
     return K.combine(parts)
