@@ -15,7 +15,7 @@ from starmart.operators import profile as P
 from starmart.plans import audits, dashboard, trends, views
 from starmart.plans.checks import constraint_violations, quality_check_report, quality_gate
 from starmart.plans.cleaning import clean_facilities, clean_results, write_clean
-from starmart.plans.publish import export_views, publish_warehouse, read_published, register_views
+from starmart.plans.publish import export_views, publish_warehouse, published_fact_rows, read_published, register_views
 from starmart.plans.refresh import run_full_refresh
 from starmart.plans.upsert import STORE_COLUMNS, read_store, upsert_files
 from starmart.plans.warehouse import (
@@ -376,7 +376,8 @@ def view_csv_export(spark: SparkSession, root: str) -> DataFrame:
     published, _, message = publish_warehouse(spark, load_warehouse(spark, root), target)
     print(f"view_csv_export: {message}")
     names = register_views(spark, read_published(spark, target)) if published else []
-    return export_views(spark, {n: spark.table(n) for n in names}, f"{target}/exports")
+    bound = published_fact_rows(spark, target)
+    return export_views(spark, {n: spark.table(n) for n in names}, f"{target}/exports", row_bound=bound)
 
 
 def full_refresh_run(spark: SparkSession, root: str) -> DataFrame:

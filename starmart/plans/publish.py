@@ -13,7 +13,7 @@ import json
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,11 +48,15 @@ def current_manifest(spark: SparkSession, root: str) -> dict | None:
     return json.loads(fs.read_text(spark, f"{root}/_published/{max(runs)}.json"))
 
 
-def read_published(spark: SparkSession, root: str) -> Warehouse:
-    """The warehouse of the newest publish, every table read from the same run."""
-    manifest = current_manifest(spark, root)
-    if manifest is None:
-        raise FileNotFoundError(f"nothing published under {root}")
+def read_published(spark: SparkSession, root: str, run_id: str | None = None) -> Warehouse:
+    """The warehouse of the newest publish (or of the published run ``run_id``), every table read
+    from the same run."""
+    if run_id is None:
+        manifest = current_manifest(spark, root)
+        if manifest is None:
+            raise FileNotFoundError(f"nothing published under {root}")
+    else:
+        manifest = json.loads(fs.read_text(spark, f"{root}/_published/{run_id}.json"))
     t = manifest["tables"]
     return Warehouse(
         fact=spark.read.parquet(t["fact_readmission"]["path"]),
@@ -61,12 +65,14 @@ def read_published(spark: SparkSession, root: str) -> Warehouse:
     )
 
 
-def publish_warehouse(spark: SparkSession, w: Warehouse, root: str) -> tuple[bool, DataFrame, str]:
+def publish_warehouse(spark: SparkSession, w: Warehouse, root: str, run_id: str | None = None) -> tuple[bool, DataFrame, str]:
     """Write, validate, audit and publish the three tables; returns (published, counts, message).
 
     ``counts`` has one row per table with its row count, or no rows when the run was rejected.
+    Readers take the greatest published ``run_id``; by default it is the time of the run, and a
+    caller publishing several runs at once passes ids that sort in the order they should win.
     """
-    run_id = _run_id()
+    run_id = run_id or _run_id()
     run = f"{root}/runs/{run_id}"
     inputs = {"dim_facility": w.dim_facility, "dim_measure": w.dim_measure, "fact_readmission": w.fact.select(*FACT_COLUMNS)}
     written = {name: write_parquet_counted(df, f"{run}/{name}") for name, df in inputs.items()}
@@ -108,18 +114,22 @@ def _render(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def export_view_csv(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> int:
-    """Write one view as a headed CSV sorted by every column (typed, ascending, nulls last).
+def export_view_csv(spark: SparkSession, df: DataFrame, out_dir: str, name: str, row_bound: int | None = None) -> int:
+    """Write one view as a headed CSV sorted by every column (typed, ascending, nulls last); return its rows.
 
     Up to ``SINGLE_FILE_MAX_ROWS`` rows it becomes ``<out_dir>/<name>.csv``; beyond that, a folder
-    of that name holding range-partitioned part files in order. Unchanged data gives identical bytes.
+    of that name holding range-partitioned part files in order. ``row_bound``, when given, is an
+    upper bound on the view's rows (for views over a published fact, the fact's row count) and
+    saves counting the view before writing it; the rows are then counted by the write itself.
+    Unchanged data gives identical bytes.
     """
-    rows = df.count()
+    bound = df.count() if row_bound is None else row_bound
     ordered = df.orderBy(*[F.col(f"`{c}`").asc_nulls_last() for c in df.columns])
-    text = _render(ordered)
+    obs = Observation(f"export_{name}_{uuid.uuid4().hex[:8]}")
+    text = _render(ordered).observe(obs, F.count(F.lit(1)).alias("rows"))
     writer_opts = {**CSV_OPTIONS, "nullValue": "", "emptyValue": ""}
     target = f"{out_dir}/{name}.csv"
-    if rows <= SINGLE_FILE_MAX_ROWS:
+    if bound <= SINGLE_FILE_MAX_ROWS:
         staging = f"{out_dir}/_staging-{uuid.uuid4().hex[:8]}"
         text.coalesce(1).write.options(**writer_opts).csv(staging)
         parts = fs.part_files(spark, staging, ".csv")
@@ -127,10 +137,16 @@ def export_view_csv(spark: SparkSession, df: DataFrame, out_dir: str, name: str)
         fs.delete_own(spark, staging)
     else:
         text.write.options(**writer_opts).csv(target)
-    return rows
+    return int(obs.get["rows"])
 
 
-def export_views(spark: SparkSession, views: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def export_views(spark: SparkSession, views: dict[str, DataFrame], out_dir: str, row_bound: int | None = None) -> DataFrame:
     """Export every given view; one row per view with its row count."""
-    counts = [(name, export_view_csv(spark, views[name], out_dir, name)) for name in sorted(views)]
+    counts = [(name, export_view_csv(spark, views[name], out_dir, name, row_bound)) for name in sorted(views)]
     return spark.createDataFrame(counts, EXPORT_SCHEMA)
+
+
+def published_fact_rows(spark: SparkSession, root: str) -> int | None:
+    """Row count of the newest published fact (an upper bound on every view's rows), if any."""
+    manifest = current_manifest(spark, root)
+    return None if manifest is None else int(manifest["tables"]["fact_readmission"]["rows"])

@@ -3,8 +3,10 @@
 1. Clean both inputs once, in parallel for all files: the cleaned results are written partitioned
    by delivered file, the facilities as one table.
 2. Run the fifteen checks for all files at once, store the report, and gate each file.
-3. For each accepted file, in receipt order: build the dimensions and the fact from that file's rows
-   alone, publish them all or nothing, register the views and export them.
+3. For each accepted file: build the dimensions and the fact from that file's rows alone, publish
+   them all or nothing and export the views. Files run side by side; each publish carries a run id
+   that sorts in receipt order, so the newest accepted file is the one readers bind to, and the
+   views are registered over it at the end.
 
 Reruns repeat the same steps into a new run folder: inputs are never modified and each published
 warehouse and export is complete or absent.
@@ -12,13 +14,16 @@ warehouse and export is complete or absent.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.plans.checks import quality_check_report, quality_gate
 from starmart.plans.cleaning import clean_facilities, clean_results
-from starmart.plans.publish import export_views, publish_warehouse, read_published, register_views
+from starmart.plans.publish import current_manifest, export_views, publish_warehouse, read_published, register_views
+from starmart.plans.views import VIEWS
 from starmart.plans.warehouse import (
     RawInputs,
     Warehouse,
@@ -29,6 +34,9 @@ from starmart.plans.warehouse import (
 )
 from starmart.sources.parquet import write_parquet_counted
 
+# Accepted files published and exported at the same time (Spark runs their jobs side by side).
+PARALLEL_BATCHES = 4
+
 OUTCOME_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
@@ -40,7 +48,7 @@ OUTCOME_SCHEMA = T.StructType(
 )
 
 
-def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str) -> DataFrame:
+def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str, parallel_batches: int = PARALLEL_BATCHES) -> DataFrame:
     """Run the refresh below ``out_root``; one outcome row per delivered file."""
     clean_path = f"{out_root}/clean/results"
     facilities_path = f"{out_root}/clean/facilities"
@@ -54,30 +62,39 @@ def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str) -> D
     gate = quality_gate(spark.read.parquet(report_path))
     receipt = inputs.results.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
     decisions = gate.join(receipt, "source_file").orderBy("received_at", "source_file").collect()
+    warehouse = f"{out_root}/warehouse"
 
-    outcomes = []
-    for d in decisions:
-        name = d["source_file"]
-        if not d["accepted"]:
-            outcomes.append((name, False, None, None, None))
-            continue
+    def process(seq: int, name: str) -> tuple:
         batch = clean.where(F.col("source_file") == name)
         w = Warehouse(
             fact=merge_releases(build_fact(batch, with_version=True)),
             dim_facility=build_dim_facility(facilities, batch),
             dim_measure=build_dim_measure(batch, inputs.conditions),
         )
-        published, counts, message = publish_warehouse(spark, w, f"{out_root}/warehouse")
+        run_id = f"{seq:06d}-{_safe(name)}"
+        published, counts, message = publish_warehouse(spark, w, warehouse, run_id=run_id)
         print(f"{name}: {message}")
         if not published:
-            outcomes.append((name, True, None, None, None))
-            continue
+            return (name, True, None, None, None)
         n = {r["table_name"]: r["row_count"] for r in counts.collect()}
-        current = read_published(spark, f"{out_root}/warehouse")
-        registered = register_views(spark, current)
-        export_views(spark, {v: spark.table(v) for v in registered}, f"{out_root}/exports/{_safe(name)}")
-        outcomes.append((name, True, n["fact_readmission"], n["dim_facility"], n["dim_measure"]))
-    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+        current = read_published(spark, warehouse, run_id)
+        export_views(
+            spark,
+            {view: build(current) for view, build in VIEWS.items()},
+            f"{out_root}/exports/{_safe(name)}",
+            row_bound=n["fact_readmission"],
+        )
+        return (name, True, n["fact_readmission"], n["dim_facility"], n["dim_measure"])
+
+    accepted = [(i, d["source_file"]) for i, d in enumerate(decisions) if d["accepted"]]
+    done: dict[str, tuple] = {d["source_file"]: (d["source_file"], False, None, None, None) for d in decisions if not d["accepted"]}
+    if accepted:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_batches, len(accepted)))) as pool:
+            for outcome in pool.map(lambda item: process(*item), accepted):
+                done[outcome[0]] = outcome
+        if current_manifest(spark, warehouse) is not None:
+            register_views(spark, read_published(spark, warehouse))
+    return spark.createDataFrame([done[d["source_file"]] for d in decisions], OUTCOME_SCHEMA)
 
 
 def _safe(name: str) -> str:
