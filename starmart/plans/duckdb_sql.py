@@ -91,7 +91,8 @@ dim_measure AS (
   JOIN measure_conditions c USING (measure_code)
 ),
 clean_fac AS (
-  SELECT {_nt('facility_id')} AS facility_id, {_nt('facility_name')} AS facility_name, {_nt('city_town')} AS city_town,
+  SELECT {_nt('facility_id')} AS facility_id, {_nt('facility_name')} AS facility_name, {_nt('address')} AS address,
+         {_nt('city_town')} AS city_town,
          {_nt('state')} AS state, {_nt('zip_code')} AS zip_code, {_nt('county_parish')} AS county_parish,
          {_nt('hospital_type')} AS hospital_type, {_nt('hospital_ownership')} AS hospital_ownership,
          {_nt('emergency_services')} AS emergency_services, {_nt('hospital_overall_rating')} AS hospital_overall_rating
@@ -391,3 +392,196 @@ REFERENCE_SQL = {
     "null_token_census": NULL_TOKEN_CENSUS_SQL,
     "profile_preview_rows": PROFILE_PREVIEW_ROWS_SQL,
 }
+
+
+CLEAN_RESULTS_SQL = _with(
+    """SELECT facility_id, facility_name, state, measure_name, number_of_discharges, footnote, excess_readmission_ratio,
+       predicted_readmission_rate, expected_readmission_rate, number_of_readmissions, start_date, end_date,
+       source_file, row_seq, received_at, is_suppressed, is_reported
+FROM clean"""
+)
+
+CLEAN_FACILITIES_SQL = _with("SELECT * FROM clean_fac")
+
+BUILD_FACT_READMISSION_SQL = _with("SELECT * EXCLUDE (source_file, row_seq, received_at) FROM versions")
+
+RAW_FEED_LANDING_SQL = "SELECT * FROM readmission_results"
+
+CSV_ROUNDTRIP_TEXT_SQL = "SELECT * EXCLUDE (received_at) FROM readmission_results"
+
+STREAM_RESULTS_LANDING_SQL = """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_seq ORDER BY source_file) AS rn FROM readmission_results) WHERE rn = 1"""
+
+STREAM_LATEST_RESULTS_SQL = RELEASE_MERGE_UPSERT_SQL
+
+STREAM_STATE_RELEASE_COUNTS_SQL = f"""SELECT state, start_date, count(*) AS result_rows,
+       count(*) FILTER (WHERE excess_readmission_ratio IS NOT NULL AND excess_readmission_ratio NOT IN {_TOKENS}) AS reported_rows
+FROM (SELECT DISTINCT ON (row_seq) * FROM readmission_results) GROUP BY 1, 2"""
+
+WAREHOUSE_PUBLISH_SQL = _with(
+    """SELECT 'dim_facility' AS table_name, count(*) AS row_count FROM dim_facility
+UNION ALL SELECT 'dim_measure', count(*) FROM dim_measure
+UNION ALL SELECT 'fact_readmission', count(*) FROM fact"""
+)
+
+MEASURE_SPREAD_SQL = _with(
+    f"""SELECT m.measure_code, count(*) AS reported, {_mean4('f.expected_readmission_rate')} AS avg_expected_rate,
+       min(f.excess_readmission_ratio) AS min_ratio, max(f.excess_readmission_ratio) AS max_ratio,
+       stddev_samp(CAST(f.excess_readmission_ratio AS DOUBLE)) AS ratio_stddev
+FROM fact f JOIN dim_measure m USING (measure_id) WHERE f.is_reported GROUP BY 1"""
+)
+
+STATE_RANKING_SQL = (
+    "WITH summary AS (" + STATE_SUMMARY_SQL + ")\n"
+    + """SELECT CAST(row_number() OVER (ORDER BY penalty_rate DESC NULLS LAST, state ASC NULLS LAST) AS BIGINT) AS state_rank,
+       state, reported_results, penalized_results, penalty_rate, reported_results < 50 AS thin_coverage
+FROM summary"""
+)
+
+WORST_CONDITION_MIX_SQL = (
+    "WITH worst AS (" + WORST_FACILITIES_SQL + ")\nSELECT worst_condition, count(*) AS facilities FROM worst GROUP BY 1"
+)
+
+PENALIZED_DRILLDOWN_SQL = (
+    "WITH penalized AS (" + PENALIZED_FACILITIES_SQL + ")\n"
+    + "SELECT * FROM penalized WHERE condition_name IN ('Hip/knee replacement', 'Heart failure') AND state IN ('CA', 'NY', 'TX')"
+)
+
+FACILITY_MEASURE_WIDE_SQL = _with(
+    """SELECT facility_id, start_date,
+       max(excess_readmission_ratio) FILTER (WHERE measure_code = 'AMI' AND is_reported) AS ratio_ami,
+       max(excess_readmission_ratio) FILTER (WHERE measure_code = 'CABG' AND is_reported) AS ratio_cabg,
+       max(excess_readmission_ratio) FILTER (WHERE measure_code = 'COPD' AND is_reported) AS ratio_copd,
+       max(excess_readmission_ratio) FILTER (WHERE measure_code = 'HF' AND is_reported) AS ratio_hf,
+       max(excess_readmission_ratio) FILTER (WHERE measure_code = 'HIP-KNEE' AND is_reported) AS ratio_hip_knee,
+       max(excess_readmission_ratio) FILTER (WHERE measure_code = 'PN' AND is_reported) AS ratio_pn,
+       CAST(count(DISTINCT measure_code) FILTER (WHERE is_reported AND excess_readmission_ratio IS NOT NULL
+            AND measure_code IN ('AMI', 'CABG', 'COPD', 'HF', 'HIP-KNEE', 'PN')) AS INTEGER) AS reported_measures
+FROM fact f JOIN dim_measure m USING (measure_id) GROUP BY 1, 2"""
+)
+
+PERSISTENT_PENALIZED_FACILITIES_SQL = _with(
+    """, windows AS (SELECT start_date, row_number() OVER (ORDER BY start_date) AS idx FROM (SELECT DISTINCT start_date FROM fact)),
+hits AS (SELECT f.facility_id, f.measure_id, f.start_date, w.idx,
+                w.idx - row_number() OVER (PARTITION BY f.facility_id, f.measure_id ORDER BY w.idx) AS island
+         FROM fact f JOIN windows w USING (start_date) WHERE f.excess_readmission_ratio > 1.0)
+SELECT h.facility_id, m.measure_code, min(h.start_date) AS first_start_date, max(h.start_date) AS last_start_date,
+       count(*) AS windows
+FROM hits h JOIN dim_measure m USING (measure_id)
+GROUP BY h.facility_id, m.measure_code, h.measure_id, h.island HAVING count(*) >= 3"""
+)
+
+FACILITY_NAME_HISTORY_SQL = _with(
+    """, per_window AS (
+  SELECT facility_id, start_date, facility_name FROM (
+    SELECT facility_id, start_date, facility_name,
+           row_number() OVER (PARTITION BY facility_id, start_date ORDER BY received_at DESC, row_seq DESC) AS rn
+    FROM clean) WHERE rn = 1),
+marked AS (
+  SELECT *, CASE WHEN lag(start_date) OVER w IS NULL OR facility_name IS DISTINCT FROM lag(facility_name) OVER w
+                 THEN 1 ELSE 0 END AS is_new
+  FROM per_window WINDOW w AS (PARTITION BY facility_id ORDER BY start_date)),
+numbered AS (SELECT *, sum(is_new) OVER (PARTITION BY facility_id ORDER BY start_date) AS version FROM marked),
+name_versions AS (SELECT facility_id, version, min(facility_name) AS facility_name, min(start_date) AS valid_from,
+                         count(*) AS windows FROM numbered GROUP BY 1, 2)
+SELECT facility_id, facility_name, valid_from,
+       lead(valid_from) OVER (PARTITION BY facility_id ORDER BY valid_from) AS valid_to, windows
+FROM name_versions"""
+)
+
+FACT_REVISION_DIFF_SQL = _with(
+    """, ordered AS (
+  SELECT *, row_number() OVER k_asc AS first_rn, row_number() OVER k_desc AS last_rn FROM versions
+  WINDOW k_asc AS (PARTITION BY facility_id, measure_id, start_date ORDER BY received_at, row_seq),
+         k_desc AS (PARTITION BY facility_id, measure_id, start_date ORDER BY received_at DESC, row_seq DESC))
+SELECT a.facility_id, a.measure_id, a.start_date, a.source_file AS first_source_file, b.source_file AS latest_source_file,
+       a.excess_readmission_ratio AS first_ratio, b.excess_readmission_ratio AS latest_ratio,
+       a.number_of_readmissions AS first_readmissions, b.number_of_readmissions AS latest_readmissions
+FROM (SELECT * FROM ordered WHERE first_rn = 1) a
+JOIN (SELECT * FROM ordered WHERE last_rn = 1) b USING (facility_id, measure_id, start_date)
+WHERE a.end_date IS DISTINCT FROM b.end_date
+   OR a.number_of_discharges IS DISTINCT FROM b.number_of_discharges
+   OR a.number_of_readmissions IS DISTINCT FROM b.number_of_readmissions
+   OR a.excess_readmission_ratio IS DISTINCT FROM b.excess_readmission_ratio
+   OR a.predicted_readmission_rate IS DISTINCT FROM b.predicted_readmission_rate
+   OR a.expected_readmission_rate IS DISTINCT FROM b.expected_readmission_rate
+   OR a.footnote IS DISTINCT FROM b.footnote
+   OR a.is_suppressed IS DISTINCT FROM b.is_suppressed
+   OR a.is_reported IS DISTINCT FROM b.is_reported"""
+)
+
+RESULT_ROW_VALIDATION_SQL = _with(
+    """, rules AS (
+  SELECT row_seq, source_file, 'one_state' AS rule FROM clean
+    WHERE CAST(number_of_readmissions IS NOT NULL AS INT) + CAST(is_suppressed AS INT) + CAST(NOT is_reported AS INT) <> 1
+  UNION ALL SELECT row_seq, source_file, 'reported_without_rate' FROM clean
+    WHERE is_reported AND (predicted_readmission_rate IS NULL OR expected_readmission_rate IS NULL)
+  UNION ALL SELECT row_seq, source_file, 'ratio_not_positive' FROM clean WHERE excess_readmission_ratio <= 0
+  UNION ALL SELECT row_seq, source_file, 'predicted_out_of_range' FROM clean WHERE NOT (predicted_readmission_rate BETWEEN 0 AND 100)
+  UNION ALL SELECT row_seq, source_file, 'expected_out_of_range' FROM clean WHERE NOT (expected_readmission_rate BETWEEN 0 AND 100)
+  UNION ALL SELECT row_seq, source_file, 'discharges_negative' FROM clean WHERE number_of_discharges < 0
+  UNION ALL SELECT row_seq, source_file, 'readmissions_over_discharges' FROM clean WHERE number_of_readmissions > number_of_discharges)
+SELECT DISTINCT row_seq, source_file, rule FROM rules"""
+)
+
+FILE_DELIVERY_AUDIT_SQL = """WITH parsed AS (
+  SELECT facility_id, measure_name, CAST(strptime(start_date, '%m/%d/%Y') AS DATE) AS start_date, source_file, row_seq,
+         received_at FROM readmission_results),
+files AS (SELECT source_file, min(received_at) AS received_at, min(start_date) AS start_date, count(*) AS rows,
+                 count(DISTINCT row_seq) AS distinct_lines FROM parsed GROUP BY 1),
+key_files AS (SELECT DISTINCT p.facility_id, p.measure_name, p.start_date, p.source_file, f.received_at AS file_at
+              FROM parsed p JOIN files f USING (source_file)),
+revised AS (SELECT k.source_file, count(*) AS revised_keys FROM key_files k
+            WHERE EXISTS (SELECT 1 FROM key_files e WHERE e.facility_id = k.facility_id AND e.measure_name = k.measure_name
+                          AND e.start_date = k.start_date AND e.file_at < k.file_at) GROUP BY 1)
+SELECT f.source_file, f.received_at, f.start_date, f.rows, f.distinct_lines, coalesce(r.revised_keys, 0) AS revised_keys,
+       EXISTS (SELECT 1 FROM files g WHERE g.start_date > f.start_date AND g.received_at < f.received_at) AS after_newer_release
+FROM files f LEFT JOIN revised r USING (source_file)"""
+
+PROFILE_TOP_VALUES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (SELECT '{c}' AS column_name,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, {c} ASC) AS INTEGER) AS value_rank, {c} AS value, count(*) AS rows
+  FROM readmission_results WHERE {c} IS NOT NULL GROUP BY {c}) WHERE value_rank <= 10"""
+    for c in _RESULT_TEXT_COLUMNS
+)
+
+_NUMBER_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+PROFILE_NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM (SELECT CASE WHEN regexp_full_match({c}, '{_NUMBER_PATTERN}') THEN CAST({c} AS DOUBLE) END AS v FROM readmission_results)"""
+    for c in (
+        "number_of_discharges",
+        "number_of_readmissions",
+        "excess_readmission_ratio",
+        "predicted_readmission_rate",
+        "expected_readmission_rate",
+    )
+)
+
+REFERENCE_SQL.update(
+    {
+        "clean_results": CLEAN_RESULTS_SQL,
+        "clean_facilities": CLEAN_FACILITIES_SQL,
+        "build_fact_readmission": BUILD_FACT_READMISSION_SQL,
+        "raw_feed_landing": RAW_FEED_LANDING_SQL,
+        "csv_roundtrip_text": CSV_ROUNDTRIP_TEXT_SQL,
+        "stream_results_landing": STREAM_RESULTS_LANDING_SQL,
+        "stream_latest_results": STREAM_LATEST_RESULTS_SQL,
+        "stream_state_release_counts": STREAM_STATE_RELEASE_COUNTS_SQL,
+        "warehouse_publish": WAREHOUSE_PUBLISH_SQL,
+        "measure_spread": MEASURE_SPREAD_SQL,
+        "state_ranking": STATE_RANKING_SQL,
+        "worst_condition_mix": WORST_CONDITION_MIX_SQL,
+        "penalized_drilldown": PENALIZED_DRILLDOWN_SQL,
+        "facility_measure_wide": FACILITY_MEASURE_WIDE_SQL,
+        "persistent_penalized_facilities": PERSISTENT_PENALIZED_FACILITIES_SQL,
+        "facility_name_history": FACILITY_NAME_HISTORY_SQL,
+        "fact_revision_diff": FACT_REVISION_DIFF_SQL,
+        "result_row_validation": RESULT_ROW_VALIDATION_SQL,
+        "file_delivery_audit": FILE_DELIVERY_AUDIT_SQL,
+        "profile_top_values": PROFILE_TOP_VALUES_SQL,
+        "profile_numeric_summary": PROFILE_NUMERIC_SUMMARY_SQL,
+    }
+)

@@ -40,14 +40,36 @@ JOB_FOR = {
     "leading_zero_audit": jobs.leading_zero_audit,
     "null_token_census": jobs.null_token_census,
     "profile_preview_rows": jobs.profile_preview_rows,
+    "clean_results": jobs.clean_results_table,
+    "clean_facilities": jobs.clean_facilities_table,
+    "build_fact_readmission": jobs.fact_readmission,
+    "raw_feed_landing": jobs.raw_feed_landing,
+    "csv_roundtrip_text": jobs.csv_roundtrip_text,
+    "warehouse_publish": jobs.warehouse_publish,
+    "measure_spread": jobs.measure_spread,
+    "state_ranking": jobs.state_ranking,
+    "worst_condition_mix": jobs.worst_condition_mix,
+    "penalized_drilldown": jobs.penalized_drilldown,
+    "facility_measure_wide": jobs.facility_measure_wide,
+    "persistent_penalized_facilities": jobs.persistent_penalized_facilities,
+    "facility_name_history": jobs.facility_name_history,
+    "fact_revision_diff": jobs.fact_revision_diff,
+    "result_row_validation": jobs.result_row_validation,
+    "file_delivery_audit": jobs.file_delivery_audit,
+    "profile_top_values": jobs.profile_top_values,
+    "profile_numeric_summary": jobs.profile_numeric_summary,
 }
 
+# Queries whose jobs live outside the library (they need a feed folder built first); their reference
+# SQL is checked from the entry module's own tests.
+OUTSIDE_LIBRARY = {"stream_results_landing", "stream_latest_results", "stream_state_release_counts"}
+
 
 def test_every_reference_query_has_a_job():
-    assert set(REFERENCE_SQL) == set(JOB_FOR)
+    assert set(REFERENCE_SQL) == set(JOB_FOR) | OUTSIDE_LIBRARY
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(JOB_FOR))
 def test_matches_reference_sql(spark, sf001, name):
     got = JOB_FOR[name](spark, sf001).collect()
     want = duckdb_rows(sf001, REFERENCE_SQL[name])
