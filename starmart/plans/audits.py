@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions import strict_date
+from starmart.functions import half_away_quotient, strict_date, unscaled
 from starmart.operators.joins import broadcast_if_at_most
 from starmart.plans.warehouse import (
     CONDITION_LOOKUP_MAX_ROWS,
@@ -176,3 +176,41 @@ def result_state_buckets(clean: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_reported")).alias("unreported"),
         F.count_if(state_bucket_count() != 1).alias("misfit"),
     )
+
+
+# One unit in the last place of a four-place ratio.
+RATIO_TOLERANCE_UNITS = 1
+
+
+def ratio_consistency_audit(w, tolerance_units: int = RATIO_TOLERANCE_UNITS) -> DataFrame:
+    """Reported results whose published excess ratio differs from predicted / expected rate.
+
+    The implied ratio is the exact quotient of the two published rates rounded half away from zero to
+    four places (integer arithmetic); rows differing by more than ``tolerance_units`` in the fourth
+    place are listed. A zero expected rate gives no implied ratio and is listed.
+    """
+    ratio = F.col("excess_readmission_ratio")
+    implied = half_away_quotient(
+        unscaled(F.col("predicted_readmission_rate")), unscaled(F.col("expected_readmission_rate")), scale=4
+    )
+    rows = w.fact.where("is_reported").select(
+        "facility_id", "measure_id", "start_date", "excess_readmission_ratio",
+        "predicted_readmission_rate", "expected_readmission_rate", implied.alias("implied_ratio"),
+    )
+    difference = (ratio - F.col("implied_ratio")).cast("decimal(8,4)")
+    off = F.col("implied_ratio").isNull() | (F.abs(difference) > F.lit(tolerance_units) / F.lit(10_000))
+    return (
+        rows.withColumn("difference", difference)
+        .where(off)
+        .join(w.measures(), "measure_id")
+        .select(
+            "facility_id",
+            "measure_code",
+            "start_date",
+            "excess_readmission_ratio",
+            "predicted_readmission_rate",
+            "expected_readmission_rate",
+            "implied_ratio",
+            "difference",
+        )
+    )

@@ -560,6 +560,25 @@ FROM (SELECT CASE WHEN regexp_full_match({c}, '{_NUMBER_PATTERN}') THEN CAST({c}
     )
 )
 
+RATIO_CONSISTENCY_AUDIT_SQL = _with(
+    f""", checked AS (
+  SELECT f.facility_id, m.measure_code, f.start_date, f.excess_readmission_ratio, f.predicted_readmission_rate,
+         f.expected_readmission_rate,
+         {_round4('CAST(f.predicted_readmission_rate * 10000 AS BIGINT) * 10000', 'CAST(f.expected_readmission_rate * 10000 AS BIGINT)')}
+           AS implied_ratio
+  FROM fact f JOIN dim_measure m USING (measure_id) WHERE f.is_reported)
+SELECT *, CAST(excess_readmission_ratio - implied_ratio AS DECIMAL(8,4)) AS difference FROM checked
+WHERE implied_ratio IS NULL OR abs(excess_readmission_ratio - implied_ratio) > 0.0001"""
+)
+
+STATE_PENALTY_TREND_SQL = (
+    "WITH by_release AS (" + STATE_SUMMARY_BY_RELEASE_SQL + ")\n"
+    + """SELECT state, start_date, reported_results, penalty_rate,
+       lag(penalty_rate) OVER (PARTITION BY state ORDER BY start_date) AS previous_penalty_rate,
+       CAST(penalty_rate - lag(penalty_rate) OVER (PARTITION BY state ORDER BY start_date) AS DECIMAL(8,4)) AS change
+FROM by_release"""
+)
+
 REFERENCE_SQL.update(
     {
         "clean_results": CLEAN_RESULTS_SQL,
@@ -583,5 +602,7 @@ REFERENCE_SQL.update(
         "file_delivery_audit": FILE_DELIVERY_AUDIT_SQL,
         "profile_top_values": PROFILE_TOP_VALUES_SQL,
         "profile_numeric_summary": PROFILE_NUMERIC_SUMMARY_SQL,
+        "ratio_consistency_audit": RATIO_CONSISTENCY_AUDIT_SQL,
+        "state_penalty_trend": STATE_PENALTY_TREND_SQL,
     }
 )

@@ -212,9 +212,17 @@ def peer_median_penalty(spark: SparkSession, root: str) -> DataFrame:
     return trends.peer_median_penalty(load_warehouse(spark, root))
 
 
+def state_penalty_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.state_penalty_trend(load_warehouse(spark, root))
+
+
 # Audits ----------------------------------------------------------------------------------------------
 
 
+def ratio_consistency_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.ratio_consistency_audit(load_warehouse(spark, root))
+
+
 def orphan_facilities(spark: SparkSession, root: str) -> DataFrame:
     return audits.orphan_facilities(read_results(spark, root), read_facilities(spark, root))
 

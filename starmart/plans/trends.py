@@ -295,3 +295,19 @@ def peer_median_penalty(w: Warehouse, threshold: Decimal = PENALTY_THRESHOLD) ->
             penalized(threshold).alias("above_threshold"),
         )
     )
+
+
+def state_penalty_trend(w: Warehouse, threshold: Decimal = PENALTY_THRESHOLD) -> DataFrame:
+    """Per state and window: reported results, penalty rate, and the change since the state's previous
+    window with reported results (null for its first)."""
+    per = state_summary_by_release(w, threshold).select("state", "start_date", "reported_results", "penalty_rate")
+    earlier = Window.partitionBy("state").orderBy("start_date")
+    previous = F.lag("penalty_rate").over(earlier)
+    return per.select(
+        "state",
+        "start_date",
+        "reported_results",
+        "penalty_rate",
+        previous.alias("previous_penalty_rate"),
+        (F.col("penalty_rate") - previous).cast("decimal(8,4)").alias("change"),
+    )

@@ -58,6 +58,8 @@ JOB_FOR = {
     "file_delivery_audit": jobs.file_delivery_audit,
     "profile_top_values": jobs.profile_top_values,
     "profile_numeric_summary": jobs.profile_numeric_summary,
+    "ratio_consistency_audit": jobs.ratio_consistency_audit,
+    "state_penalty_trend": jobs.state_penalty_trend,
 }
 
 # Queries whose jobs live outside the library (they need a feed folder built first); their reference
