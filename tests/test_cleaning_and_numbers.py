@@ -1,4 +1,7 @@
-"""Cleaning, strict parsing, exact rounding and tie-breaks on small hand-built rows."""
+"""Cleaning, strict parsing, exact rounding and tie-breaks on small hand-built rows.
+
+Every facility, name, state and value in these rows is made up for the tests.
+"""
 
 from __future__ import annotations
 

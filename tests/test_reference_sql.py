@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from starmart.plans import jobs
@@ -80,9 +82,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["state_summary", "worst_facilities", "penalized_facilities", "orphan_facilities"])
 def test_matches_reference_sql_on_odd_tables(spark, data_root, name):
-    import os
-
-    root = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    """The tables with nulls, repeated rows and repeated keys."""
+    root = os.path.join(data_root, "odd")
     if not os.path.isdir(root):
         pytest.skip("no odd tables")
     got = JOB_FOR[name](spark, root).collect()
