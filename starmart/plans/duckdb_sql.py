@@ -579,6 +579,27 @@ STATE_PENALTY_TREND_SQL = (
 FROM by_release"""
 )
 
+PROFILE_SHAPE_TYPES_SQL = """SELECT CAST(ordinal_position AS INTEGER) AS ordinal, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint'
+                      WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END AS data_type,
+       (SELECT count(*) FROM readmission_results) AS row_count,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'readmission_results') AS INTEGER) AS column_count
+FROM information_schema.columns WHERE table_name = 'readmission_results'"""
+
+_CSV_COLUMNS = (*_RESULT_TEXT_COLUMNS[:12], "source_file", "row_seq")
+
+CSV_INFERRED_TYPES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name,
+       CASE WHEN count(v) = 0 THEN 'string'
+            WHEN count(*) FILTER (WHERE regexp_full_match(v, '[+-]?[0-9]+')) = count(v) THEN 'bigint'
+            WHEN count(*) FILTER (WHERE regexp_full_match(v, '{_NUMBER_PATTERN}')) = count(v) THEN 'double'
+            ELSE 'string' END AS inferred_type,
+       CASE WHEN count(v) > 0 AND count(*) FILTER (WHERE regexp_full_match(v, '[+-]?[0-9]+')) = count(v)
+            THEN count(*) FILTER (WHERE regexp_full_match(v, '0[0-9]+') OR starts_with(v, '+')) END AS changed_values
+FROM (SELECT {_nt(f"CAST({c} AS VARCHAR)")} AS v FROM readmission_results)"""
+    for c in _CSV_COLUMNS
+)
+
 REFERENCE_SQL.update(
     {
         "clean_results": CLEAN_RESULTS_SQL,
@@ -604,5 +625,7 @@ REFERENCE_SQL.update(
         "profile_numeric_summary": PROFILE_NUMERIC_SUMMARY_SQL,
         "ratio_consistency_audit": RATIO_CONSISTENCY_AUDIT_SQL,
         "state_penalty_trend": STATE_PENALTY_TREND_SQL,
+        "profile_shape_types": PROFILE_SHAPE_TYPES_SQL,
+        "csv_inferred_types": CSV_INFERRED_TYPES_SQL,
     }
 )
