@@ -600,6 +600,55 @@ FROM (SELECT {_nt(f"CAST({c} AS VARCHAR)")} AS v FROM readmission_results)"""
     for c in _CSV_COLUMNS
 )
 
+QUALITY_GATE_SQL = _with(
+    f""", raw_stats AS (
+  SELECT source_file, count(*) AS raw_rows,
+         count(*) FILTER (WHERE number_of_readmissions = {_quote(SUPPRESSED_TOKEN)}) AS raw_suppressed
+  FROM readmission_results GROUP BY 1),
+clean_stats AS (
+  SELECT source_file, count(*) AS clean_rows, count(*) FILTER (WHERE is_suppressed) AS suppressed,
+         count(*) FILTER (WHERE CAST(number_of_readmissions IS NOT NULL AS INT) + CAST(is_suppressed AS INT)
+                                + CAST(NOT is_reported AS INT) <> 1) AS misfit,
+         count(*) FILTER (WHERE facility_id IS NULL) AS null_ids,
+         count(*) FILTER (WHERE is_reported AND (predicted_readmission_rate IS NULL OR expected_readmission_rate IS NULL)) AS missing_rates,
+         count(*) FILTER (WHERE excess_readmission_ratio <= 0) AS ratio_bad,
+         count(*) FILTER (WHERE NOT predicted_readmission_rate BETWEEN 0 AND 100) AS predicted_bad,
+         count(*) FILTER (WHERE NOT expected_readmission_rate BETWEEN 0 AND 100) AS expected_bad,
+         count(*) FILTER (WHERE number_of_discharges < 0) AS discharges_bad,
+         count(*) FILTER (WHERE number_of_readmissions > number_of_discharges) AS readmissions_bad,
+         count(DISTINCT (start_date, end_date)) AS windows,
+         count(*) FILTER (WHERE NOT coalesce(start_date < end_date, false)) AS window_order_bad
+  FROM clean GROUP BY 1),
+surplus AS (
+  SELECT source_file, sum(n - 1) AS key_surplus
+  FROM (SELECT source_file, facility_id, measure_name, count(*) AS n FROM clean GROUP BY 1, 2, 3) GROUP BY 1),
+unknown AS (
+  SELECT source_file, count(DISTINCT facility_id) AS unknown_ids FROM clean
+  WHERE facility_id NOT IN (SELECT facility_id FROM clean_fac WHERE facility_id IS NOT NULL) GROUP BY 1),
+fac AS (
+  SELECT (SELECT count(*) FROM hospital_info) AS raw_rows, count(*) AS clean_rows,
+         count(*) FILTER (WHERE facility_id IS NULL) AS null_ids,
+         count(*) - count(DISTINCT facility_id) - CASE WHEN count(*) FILTER (WHERE facility_id IS NULL) > 0 THEN 1 ELSE 0 END AS surplus
+  FROM clean_fac),
+checks AS (
+  SELECT r.source_file,
+         [abs(r.raw_rows - coalesce(c.clean_rows, 0)), abs(fac.raw_rows - fac.clean_rows),
+          abs(r.raw_suppressed - c.suppressed), c.misfit, c.null_ids + fac.null_ids, coalesce(s.key_surplus, 0),
+          fac.surplus, c.missing_rates, coalesce(u.unknown_ids, 0), c.ratio_bad, c.predicted_bad, c.expected_bad,
+          c.discharges_bad, c.readmissions_bad,
+          c.window_order_bad + CASE WHEN c.windows > 1 THEN c.windows - 1 ELSE 0 END
+            + CASE WHEN coalesce(c.clean_rows, 0) = 0 THEN 1 ELSE 0 END] AS v
+  FROM raw_stats r LEFT JOIN clean_stats c USING (source_file) LEFT JOIN surplus s USING (source_file)
+  LEFT JOIN unknown u USING (source_file), fac),
+statuses AS (
+  SELECT source_file, i,
+         CASE WHEN coalesce(v[i], 0) = 0 THEN 'PASS' WHEN i = 9 THEN 'WARN' ELSE 'FAIL' END AS status
+  FROM checks, range(1, 16) t(i))
+SELECT source_file, count(*) FILTER (WHERE status = 'PASS') AS passed, count(*) FILTER (WHERE status = 'FAIL') AS failed,
+       count(*) FILTER (WHERE status = 'WARN') AS warned, count(*) FILTER (WHERE status = 'FAIL') = 0 AS accepted
+FROM statuses GROUP BY 1"""
+)
+
 REFERENCE_SQL.update(
     {
         "clean_results": CLEAN_RESULTS_SQL,
@@ -627,5 +676,6 @@ REFERENCE_SQL.update(
         "state_penalty_trend": STATE_PENALTY_TREND_SQL,
         "profile_shape_types": PROFILE_SHAPE_TYPES_SQL,
         "csv_inferred_types": CSV_INFERRED_TYPES_SQL,
+        "quality_gate": QUALITY_GATE_SQL,
     }
 )
