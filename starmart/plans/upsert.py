@@ -1,12 +1,14 @@
 """An upsert store for the readmission fact: merge delivered files (or stream micro-batches) one at a
 time, keeping each key's latest version, resumable after a stop.
 
-The fact key contains the reporting window, so a delivery only touches the windows it carries.
-Each merge rewrites just those windows: it reads their current rows, merges them with the new
-versions (latest received_at, then greatest row_seq) and writes them to a fresh folder. A small
-JSON commit written last (``_log/<version>.json``) names the folder of every window and lists the
-merged files or batches; readers use the newest commit only, so a stop at any point leaves the
-previous state readable and the rerun repeats the unfinished merge.
+The table is split into units of (reporting window, key bucket), the bucket being a hash of the
+facility and measure. A delivery only touches the units its keys fall in: a yearly release touches
+the buckets of one window, a small correction file a few buckets. Each merge rewrites just those
+units: it reads their current rows, merges them with the new versions (latest received_at, then
+greatest row_seq) and writes them to a fresh folder. A small JSON commit written last
+(``_log/<version>.json``) names the folder of every unit and lists the merged files or batches;
+readers use the newest commit only, so a stop at any point leaves the previous state readable and
+the rerun repeats the unfinished merge.
 """
 
 from __future__ import annotations
@@ -17,20 +19,30 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.operators.latest import latest_per_key
 from starmart.plans.warehouse import FACT_COLUMNS, FACT_KEY, VERSION_ORDER
 from starmart.sources import fs
 
 STORE_COLUMNS = (*FACT_COLUMNS, "source_file", "row_seq", "received_at")
+# Key buckets per reporting window: the unit a merge rewrites is one (window, bucket).
+DEFAULT_BUCKETS = 16
+BUCKET = "key_bucket"
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("facility_id", "measure_id"), F.lit(buckets)).cast("int")
 
 
 @dataclass
 class StoreState:
     version: int = 0
+    # "<start_date>/<bucket>" -> folder holding that unit's current rows
     windows: dict[str, str] = field(default_factory=dict)
     merged_files: list[str] = field(default_factory=list)
     last_batch: int = -1
+    buckets: int = DEFAULT_BUCKETS
 
 
 def _log_dir(root: str) -> str:
@@ -42,7 +54,7 @@ def read_state(spark: SparkSession, root: str) -> StoreState:
     if not names:
         return StoreState()
     doc = json.loads(fs.read_text(spark, f"{_log_dir(root)}/{max(names)}"))
-    return StoreState(doc["version"], doc["windows"], doc["merged_files"], doc["last_batch"])
+    return StoreState(doc["version"], doc["windows"], doc["merged_files"], doc["last_batch"], doc["buckets"])
 
 
 def _commit(spark: SparkSession, root: str, state: StoreState) -> None:
@@ -51,19 +63,24 @@ def _commit(spark: SparkSession, root: str, state: StoreState) -> None:
         "windows": state.windows,
         "merged_files": state.merged_files,
         "last_batch": state.last_batch,
+        "buckets": state.buckets,
     }
     fs.write_text(spark, f"{_log_dir(root)}/{state.version:012d}.json", json.dumps(doc, sort_keys=True))
 
 
-def _read_windows(spark: SparkSession, state: StoreState, windows: list[str], schema) -> DataFrame | None:
-    """Rows of the given windows; each window lives in a ``start_date=`` partition of some merge folder."""
+def _read_windows(spark: SparkSession, state: StoreState, units: list[str], schema) -> DataFrame | None:
+    """Rows of the given units; each lives in a ``start_date=/key_bucket=`` partition of some merge folder."""
     by_folder: dict[str, list[str]] = {}
-    for w in windows:
-        by_folder.setdefault(state.windows[w], []).append(w)
-    parts = [
-        spark.read.schema(schema).option("basePath", folder).parquet(*[f"{folder}/start_date={w}" for w in sorted(ws)])
-        for folder, ws in sorted(by_folder.items())
-    ]
+    for unit in units:
+        by_folder.setdefault(state.windows[unit], []).append(unit)
+    read_schema = T.StructType([f for f in schema.fields if f.name != BUCKET] + [T.StructField(BUCKET, T.IntegerType())])
+    parts = []
+    for folder, us in sorted(by_folder.items()):
+        paths = []
+        for unit in sorted(us):
+            window, bucket = unit.split("/")
+            paths.append(f"{folder}/start_date={window}/{BUCKET}={bucket}")
+        parts.append(spark.read.schema(read_schema).option("basePath", folder).parquet(*paths))
     if not parts:
         return None
     out = parts[0]
@@ -92,15 +109,18 @@ def merge_versions(spark: SparkSession, root: str, versions: DataFrame, label: s
     if batch_id is not None and batch_id <= state.last_batch:
         return False
     versions = versions.select(*STORE_COLUMNS)
-    touched = sorted(str(r["start_date"]) for r in versions.select("start_date").distinct().collect())
+    with_unit = versions.withColumn(BUCKET, _bucket(state.buckets))
+    touched = sorted(
+        f"{r['start_date']}/{r[BUCKET]}" for r in with_unit.select("start_date", BUCKET).distinct().collect()
+    )
     if touched:
-        current = _read_windows(spark, state, [w for w in touched if w in state.windows], versions.schema)
+        current = _read_windows(spark, state, [u for u in touched if u in state.windows], versions.schema)
         incoming = versions if current is None else current.unionByName(versions)
-        merged = latest_per_key(incoming, FACT_KEY, VERSION_ORDER)
+        merged = latest_per_key(incoming, FACT_KEY, VERSION_ORDER).withColumn(BUCKET, _bucket(state.buckets))
         folder = f"{root}/data/{state.version + 1:012d}-{uuid.uuid4().hex[:8]}"
-        merged.write.partitionBy("start_date").parquet(folder)
-        for w in touched:
-            state.windows[w] = folder
+        merged.write.partitionBy("start_date", BUCKET).parquet(folder)
+        for unit in touched:
+            state.windows[unit] = folder
     state.version += 1
     if label is not None:
         state.merged_files = [*state.merged_files, label]
