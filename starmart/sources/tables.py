@@ -7,6 +7,7 @@ The raw tables keep every value as delivered text, so they are read as stored wi
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 RESULTS = "readmission_results"
 FACILITIES = "hospital_info"
@@ -47,24 +48,38 @@ FACILITY_COLUMNS = (
 )
 
 
+def _text_schema(columns, typed: dict[str, T.DataType] | None = None) -> T.StructType:
+    typed = typed or {}
+    return T.StructType([T.StructField(c, typed.get(c, T.StringType())) for c in columns])
+
+
+# Declared schemas: every delivered value is text; the landing process adds row_seq and received_at.
+RESULTS_SCHEMA = _text_schema(RESULT_COLUMNS, {"row_seq": T.LongType(), "received_at": T.TimestampType()})
+FACILITIES_SCHEMA = _text_schema(FACILITY_COLUMNS)
+CONDITIONS_SCHEMA = _text_schema(("measure_code", "condition_name"))
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """One table; with ``schema`` the columns are bound by name to the declared types and no
+    schema-inference job runs."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def read_results(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, RESULTS).select(*RESULT_COLUMNS)
+    return read_table(spark, root, RESULTS, RESULTS_SCHEMA).select(*RESULT_COLUMNS)
 
 
 def read_facilities(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, FACILITIES).select(*FACILITY_COLUMNS)
+    return read_table(spark, root, FACILITIES, FACILITIES_SCHEMA).select(*FACILITY_COLUMNS)
 
 
 def read_conditions(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, CONDITIONS).select("measure_code", "condition_name")
+    return read_table(spark, root, CONDITIONS, CONDITIONS_SCHEMA).select("measure_code", "condition_name")
 
 
 def read_inputs_schema(results: DataFrame):
