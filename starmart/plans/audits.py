@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import half_away_quotient, strict_date, unscaled
-from starmart.operators.joins import broadcast_if_at_most
 from starmart.plans.warehouse import (
-    CONDITION_LOOKUP_MAX_ROWS,
     FACT_KEY,
     FACT_COLUMNS,
     measure_code,
@@ -56,7 +54,7 @@ def unknown_measure_codes(results: DataFrame, conditions: DataFrame) -> DataFram
     """Measure codes without a condition label, with the result rows that carry them."""
     per_name = results.groupBy("measure_name").agg(F.count(F.lit(1)).alias("n"))
     coded = per_name.withColumn("measure_code", measure_code(F.col("measure_name")))
-    known = broadcast_if_at_most(conditions.select("measure_code").distinct(), CONDITION_LOOKUP_MAX_ROWS)
+    known = conditions.select("measure_code").distinct()
     return coded.join(known, "measure_code", "left_anti").groupBy("measure_code").agg(F.sum("n").alias("rows"))
 
 

@@ -19,7 +19,6 @@ from starmart.functions import (
     strict_whole_number,
     strip_affixes,
 )
-from starmart.operators.joins import broadcast_if_at_most
 from starmart.operators.latest import latest_per_key
 from starmart.plans.cleaning import clean_facilities, clean_results
 from starmart.sources.tables import read_conditions, read_facilities, read_results
@@ -27,11 +26,10 @@ from starmart.sources.tables import read_conditions, read_facilities, read_resul
 MEASURE_PREFIX = "READM-30-"
 MEASURE_SUFFIX = "-HRRP"
 
-# The condition lookup is a fixed list; beyond this many rows it is not treated as a lookup.
-CONDITION_LOOKUP_MAX_ROWS = 10_000
-# Each known code can be spelled at most four ways (with or without the prefix and the suffix),
-# which bounds the measure dimension once every code is known.
-MEASURE_DIM_MAX_ROWS = 4 * CONDITION_LOOKUP_MAX_ROWS
+# The measure dimension is materialized (and broadcast) only up to this many rows, checked by a
+# bounded collect. Each known code can be spelled at most four ways (with or without the prefix
+# and the suffix), so a lookup of up to 10,000 conditions always fits.
+MEASURE_DIM_MAX_ROWS = 40_000
 # How many unknown codes an error message lists.
 UNKNOWN_CODES_SHOWN = 1000
 
@@ -125,7 +123,9 @@ def labelled_measures(results: DataFrame, conditions: DataFrame) -> DataFrame:
     """Distinct measure names with their code and condition label (null label for an unknown code)."""
     ids = results.select(F.col("measure_name").alias("measure_id")).distinct()
     coded = ids.withColumn("measure_code", measure_code(F.col("measure_id")))
-    lookup = broadcast_if_at_most(conditions.select("measure_code", "condition_name"), CONDITION_LOOKUP_MAX_ROWS)
+    # No hint: the planner broadcasts the lookup when its size statistics are under the broadcast
+    # threshold, and falls back to a shuffle join otherwise.
+    lookup = conditions.select("measure_code", "condition_name")
     return coded.join(lookup, "measure_code", "left").select("measure_id", "measure_code", "condition_name")
 
 
