@@ -19,8 +19,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
-        # Wide projections (the cleaning step) generate large methods; above this bytecode size Spark
-        # splits them up instead of leaving one method too big for the JVM to compile.
+        # Wide projections (the cleaning step) can generate a fused method too large for the JVM to
+        # compile; above this bytecode size Spark runs that stage without whole-stage fusion instead.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .getOrCreate()
     )
