@@ -649,6 +649,49 @@ SELECT source_file, count(*) FILTER (WHERE status = 'PASS') AS passed, count(*)
 FROM statuses GROUP BY 1"""
 )
 
+def _key(*parts: str) -> str:
+    return " || '|' || ".join(f"coalesce(CAST({p} AS VARCHAR), '')" for p in parts)
+
+
+CONSTRAINT_VIOLATIONS_SQL = _with(
+    f""", unmerged AS (SELECT * EXCLUDE (source_file, row_seq, received_at) FROM versions),
+found AS (
+  SELECT 'primary_key' AS rule, 'dim_facility' AS table_name, {_key('facility_id')} AS key_text, count(*) AS rows
+  FROM dim_facility GROUP BY facility_id HAVING count(*) > 1 OR facility_id IS NULL
+  UNION ALL
+  SELECT 'primary_key', 'dim_measure', {_key('measure_id')}, count(*)
+  FROM dim_measure GROUP BY measure_id HAVING count(*) > 1 OR measure_id IS NULL
+  UNION ALL
+  SELECT 'primary_key', 'fact_readmission', {_key('facility_id', 'measure_id', 'start_date')}, count(*)
+  FROM unmerged GROUP BY facility_id, measure_id, start_date
+  HAVING count(*) > 1 OR facility_id IS NULL OR measure_id IS NULL OR start_date IS NULL
+  UNION ALL
+  SELECT 'not_null', 'dim_facility', {_key('facility_id')}, count(*) FROM dim_facility
+  WHERE facility_name IS NULL OR state IS NULL OR record_source IS NULL GROUP BY 3
+  UNION ALL
+  SELECT 'not_null', 'dim_measure', {_key('measure_id')}, count(*) FROM dim_measure
+  WHERE measure_code IS NULL OR condition_name IS NULL GROUP BY 3
+  UNION ALL
+  SELECT 'not_null', 'fact_readmission', {_key('facility_id', 'measure_id', 'start_date')}, count(*) FROM unmerged
+  WHERE facility_id IS NULL OR measure_id IS NULL OR start_date IS NULL OR end_date IS NULL
+     OR is_suppressed IS NULL OR is_reported IS NULL GROUP BY 3
+  UNION ALL
+  SELECT 'unique_code', 'dim_measure', measure_code, count(*) FROM dim_measure
+  WHERE measure_code IS NOT NULL GROUP BY measure_code HAVING count(*) > 1
+  UNION ALL
+  SELECT 'foreign_key', 'fact_readmission', {_key('facility_id', 'measure_id', 'start_date')}, count(*) FROM unmerged
+  WHERE (facility_id IS NOT NULL AND facility_id NOT IN (SELECT facility_id FROM dim_facility WHERE facility_id IS NOT NULL))
+     OR (measure_id IS NOT NULL AND measure_id NOT IN (SELECT measure_id FROM dim_measure WHERE measure_id IS NOT NULL))
+  GROUP BY 3
+  UNION ALL
+  SELECT 'rating_range', 'dim_facility', {_key('facility_id')}, count(*) FROM dim_facility
+  WHERE NOT (overall_rating BETWEEN 1 AND 5) GROUP BY 3
+  UNION ALL
+  SELECT 'source_domain', 'dim_facility', {_key('facility_id')}, count(*) FROM dim_facility
+  WHERE record_source NOT IN ('hospital_info', 'hrrp_fallback') GROUP BY 3)
+SELECT rule, table_name, key_text, CAST(sum(rows) AS BIGINT) AS rows FROM found GROUP BY 1, 2, 3"""
+)
+
 REFERENCE_SQL.update(
     {
         "clean_results": CLEAN_RESULTS_SQL,
@@ -677,5 +720,6 @@ REFERENCE_SQL.update(
         "profile_shape_types": PROFILE_SHAPE_TYPES_SQL,
         "csv_inferred_types": CSV_INFERRED_TYPES_SQL,
         "quality_gate": QUALITY_GATE_SQL,
+        "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
     }
 )

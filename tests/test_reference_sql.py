@@ -65,6 +65,7 @@ JOB_FOR = {
     "profile_shape_types": jobs.profile_shape_types,
     "csv_inferred_types": jobs.csv_inferred_types,
     "quality_gate": jobs.check_gate,
+    "constraint_violations": jobs.star_constraint_violations,
 }
 
 # Queries whose jobs live outside the library (they need a feed folder built first); their reference
@@ -83,7 +84,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same_rows(got, want, name)
 
 
-@pytest.mark.parametrize("name", ["state_summary", "worst_facilities", "penalized_facilities", "orphan_facilities", "quality_gate"])
+@pytest.mark.parametrize("name", ["state_summary", "worst_facilities", "penalized_facilities", "orphan_facilities", "quality_gate", "constraint_violations"])
 def test_matches_reference_sql_on_odd_tables(spark, data_root, name):
     """The tables with nulls, repeated rows and repeated keys."""
     root = os.path.join(data_root, "odd")
