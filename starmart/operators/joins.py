@@ -1,4 +1,4 @@
-"""Join helpers: broadcasting only behind a size check, and membership marks that never multiply rows."""
+"""Join helpers: membership marks that never multiply rows."""
 
 from __future__ import annotations
 
@@ -6,17 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Reads no more than ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_at_most(df: DataFrame, max_rows: int) -> DataFrame:
-    """``F.broadcast(df)`` when its row count is proven to be at most ``max_rows``; otherwise ``df`` unchanged,
-    leaving the join strategy to the planner and AQE."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def mark_membership(df: DataFrame, key: str, other: DataFrame, other_key: str, mark: str) -> DataFrame:
     """``df`` plus a boolean ``mark``: whether ``df[key]`` occurs among ``other[other_key]``.
 
