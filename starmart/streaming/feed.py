@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions import is_null_token
@@ -27,7 +26,3 @@ def distinct_lines(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFra
 def reported_text(ratio_text: Column) -> Column:
     """A raw ratio cell that holds a value (not null and not a null token)."""
     return ratio_text.isNotNull() & ~is_null_token(ratio_text)
-
-
-def file_order_key() -> Column:
-    return F.col("received_at")

@@ -104,3 +104,42 @@ def test_scan_prunes_columns(spark, sf0001):
     plan = _plan(jobs.orphan_facilities(spark, sf0001))
     assert "FileScan parquet" in plan
     assert "number_of_discharges" not in plan
+
+
+def test_fused_rules_equal_one_rule_per_query(spark, data_root):
+    """On the tables with nulls and repeats, the one-pass form gives exactly the per-rule results."""
+    import os
+
+    from starmart.operators import constraints as K
+    from starmart.plans.checks import DIM_FACILITY_REQUIRED, DIM_MEASURE_REQUIRED, FACT_REQUIRED, FACT_TYPES, RECORD_SOURCES
+    from starmart.plans.warehouse import build_dim_facility, build_dim_measure, build_fact
+    from starmart.sources.tables import read_conditions
+    from tests.compare import assert_same_rows
+
+    root = os.path.join(data_root, "odd")
+    clean = clean_results(jobs.read_results(spark, root))
+    dim_f = build_dim_facility(clean_facilities(jobs.read_facilities(spark, root)), clean)
+    dim_m = build_dim_measure(clean, read_conditions(spark, root))
+    fact = build_fact(clean)
+    key = ["facility_id", "measure_id", "start_date"]
+    per_rule = K.combine(
+        [
+            K.primary_key_violations(dim_f, "dim_facility", ["facility_id"]),
+            K.primary_key_violations(dim_m, "dim_measure", ["measure_id"]),
+            K.primary_key_violations(fact, "fact_readmission", key),
+            K.not_null_violations(dim_f, "dim_facility", ["facility_id"], DIM_FACILITY_REQUIRED),
+            K.not_null_violations(dim_m, "dim_measure", ["measure_id"], DIM_MEASURE_REQUIRED),
+            K.not_null_violations(fact, "fact_readmission", key, FACT_REQUIRED),
+            K.unique_violations(dim_m, "dim_measure", "measure_code", rule="unique_code"),
+            K.foreign_key_violations(
+                fact, "fact_readmission", key, [("facility_id", dim_f, "facility_id"), ("measure_id", dim_m, "measure_id")]
+            ),
+            K.check_violations(dim_f, "dim_facility", ["facility_id"], ~F.col("overall_rating").between(1, 5), "rating_range"),
+            K.check_violations(
+                dim_f, "dim_facility", ["facility_id"], ~F.col("record_source").isin(*RECORD_SOURCES), "source_domain"
+            ),
+            K.type_fit_violations(fact, "fact_readmission", key, FACT_TYPES),
+        ]
+    )
+    fused = constraint_violations(dim_f, dim_m, fact, include_types=True)
+    assert_same_rows(fused.collect(), per_rule.collect(), "constraint rules")
