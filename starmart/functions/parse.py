@@ -2,6 +2,10 @@
 
 Strict parsers fail the Spark job on text they cannot read, whatever ``spark.sql.ansi.enabled`` says:
 the check is a ``raise_error`` inside the value expression, so the optimizer cannot drop it.
+
+Each parser takes its input as a SQL expression (a column name in backticks, see :func:`col`, or
+any expression text) and returns a ``Column`` built from one SQL expression, so a wide projection
+costs one call into the JVM per output column.
 """
 
 from __future__ import annotations
@@ -18,48 +22,52 @@ DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 MONTH_DAY_YEAR = "M/d/yyyy"
 
 
-def _fail(what: str, c: Column) -> Column:
-    return F.raise_error(F.concat(F.lit(f"cannot parse {what}: '"), c, F.lit("'")))
+def col(name: str) -> str:
+    """A column name as SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _checked(x: str, value: str, what: str) -> str:
+    """``value``, or a job failure naming the text of ``x`` when ``x`` is present but ``value`` is null."""
+    message = f"concat({sql_text(f'cannot parse {what}: ')}, CAST({x} AS STRING))"
+    return f"CASE WHEN ({x}) IS NOT NULL AND ({value}) IS NULL THEN raise_error({message}) ELSE ({value}) END"
+
+
+def whole_number_sql(x: str, what: str) -> str:
+    """SQL text: text to bigint; ``'137'`` and ``'137.0'`` give 137; ``'1.5'`` or ``'abc'`` fail; null stays null."""
+    d = f"try_cast({x} AS DOUBLE)"
+    whole = f"{d} IS NOT NULL AND NOT isnan({d}) AND abs({d}) < 9.2e18 AND {d} = floor({d})"
+    value = f"coalesce(try_cast({x} AS BIGINT), CASE WHEN {whole} THEN CAST({d} AS BIGINT) END)"
+    return _checked(x, value, what)
 
 
-def strict_whole_number(c: Column, what: str) -> Column:
-    """Text to bigint. ``'137'`` and ``'137.0'`` give 137; ``'1.5'`` or ``'abc'`` fail; null stays null."""
-    as_long = c.try_cast("bigint")
-    as_double = c.try_cast("double")
-    whole = (
-        as_double.isNotNull()
-        & ~F.isnan(as_double)
-        & (F.abs(as_double) < F.lit(9.2e18))
-        & (as_double == F.floor(as_double))
-    )
-    value = F.coalesce(as_long, F.when(whole, as_double.cast("bigint")))
-    return F.when(c.isNotNull() & value.isNull(), _fail(what, c)).otherwise(value)
+def strict_whole_number(x: str, what: str) -> Column:
+    return F.expr(whole_number_sql(x, what))
 
 
-def strict_double(c: Column, what: str) -> Column:
+def strict_double(x: str, what: str) -> Column:
     """Text to double; unreadable text fails; null stays null."""
-    value = c.try_cast("double")
-    return F.when(c.isNotNull() & value.isNull(), _fail(what, c)).otherwise(value)
+    return F.expr(_checked(x, f"try_cast({x} AS DOUBLE)", what))
 
 
-def strict_date(c: Column, what: str, pattern: str = MONTH_DAY_YEAR) -> Column:
+def strict_date(x: str, what: str, pattern: str = MONTH_DAY_YEAR) -> Column:
     """Month/day/year text to date (``7/1/2021`` and ``07/01/2021`` both read); a bad or impossible date fails."""
-    value = F.try_to_date(c, pattern)
-    return F.when(c.isNotNull() & value.isNull(), _fail(what, c)).otherwise(value)
+    return F.expr(_checked(x, f"try_to_date({x}, {sql_text(pattern)})", what))
 
 
-def strict_fixed_point(c: Column, what: str, precision: int = 7, scale: int = 4) -> Column:
+def strict_fixed_point(x: str, what: str, precision: int = 7, scale: int = 4) -> Column:
     """Number to ``decimal(precision, scale)``, rounding half away from zero; a value that does not fit fails."""
-    value = c.try_cast(f"decimal({precision},{scale})")
-    return F.when(c.isNotNull() & value.isNull(), _fail(f"{what} as decimal({precision},{scale})", c.cast("string"))).otherwise(
-        value
-    )
+    return F.expr(_checked(x, f"try_cast({x} AS DECIMAL({precision},{scale}))", f"{what} as decimal({precision},{scale})"))
 
 
-def strict_narrow_int(c: Column, what: str, type_name: str = "int") -> Column:
+def strict_narrow_int(x: str, what: str, type_name: str = "int") -> Column:
     """Whole number to a narrower integer type (``int``, ``smallint``); overflow fails."""
-    value = c.try_cast(type_name)
-    return F.when(c.isNotNull() & value.isNull(), _fail(f"{what} as {type_name}", c.cast("string"))).otherwise(value)
+    return F.expr(_checked(x, f"try_cast({x} AS {type_name.upper()})", f"{what} as {type_name}"))
 
 
 def lenient_number(c: Column, pattern: str = DECIMAL_NUMBER_PATTERN) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmart.functions.parse import sql_text
+
 # Cell texts read as missing: the empty string and the usual spreadsheet/CSV null spellings.
 # Matching is exact: no trimming and no case folding.
 NULL_TOKENS: tuple[str, ...] = (
@@ -46,12 +48,8 @@ def null_if_token(c: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     return F.when(~c.isin(*tokens), c)
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def null_if_token_named(name: str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """:func:`null_if_token` for a column given by name, built as one SQL expression (one call into
     the JVM instead of one per token); the planner turns the list into a hash-set lookup."""
-    listed = ", ".join(_sql_text(t) for t in tokens)
+    listed = ", ".join(sql_text(t) for t in tokens)
     return F.expr(f"CASE WHEN `{name}` IN ({listed}) THEN NULL ELSE `{name}` END")

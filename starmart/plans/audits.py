@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import half_away_quotient, strict_date, unscaled
+from starmart.functions.parse import col
 from starmart.plans.warehouse import (
     FACT_KEY,
     FACT_COLUMNS,
@@ -33,7 +34,7 @@ def orphan_facilities(results: DataFrame, facilities: DataFrame) -> DataFrame:
 
 def with_parsed_start(results: DataFrame) -> DataFrame:
     """Raw results with ``start_date`` read as clean results read it (month/day/year, strict)."""
-    return results.withColumn("start_date", strict_date(F.col("start_date"), "start_date"))
+    return results.withColumn("start_date", strict_date(col("start_date"), "start_date"))
 
 
 def duplicate_result_keys(results: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from starmart.functions import (
     strict_double,
     strict_whole_number,
 )
+from starmart.functions.parse import col, sql_text
 from starmart.sources.parquet import write_parquet_counted
 from starmart.sources.tables import FACILITY_COLUMNS
 
@@ -58,16 +59,18 @@ def clean_results(raw: DataFrame) -> DataFrame:
     text_columns = [name for name in raw.columns if name not in ("row_seq", "received_at")]
     tokened = raw.select(*[null_if_token_named(name).alias(name) for name in text_columns], "row_seq", "received_at")
     c = {name: F.col(name) for name in text_columns}
+    x = {name: col(name) for name in text_columns}
     is_suppressed = c["number_of_readmissions"].eqNullSafe(SUPPRESSED_TOKEN)
-    readmissions = F.when(~is_suppressed, c["number_of_readmissions"])
+    counted = x["number_of_readmissions"]
+    readmissions = f"CASE WHEN {counted} <=> {sql_text(SUPPRESSED_TOKEN)} THEN NULL ELSE {counted} END"
     return tokened.select(
         *[c[name].alias(name) for name in _RESULT_TEXT],
-        strict_whole_number(c["number_of_discharges"], "number_of_discharges").alias("number_of_discharges"),
-        strict_whole_number(c["footnote"], "footnote").alias("footnote"),
-        *[strict_double(c[name], name).alias(name) for name in _RATES],
+        strict_whole_number(x["number_of_discharges"], "number_of_discharges").alias("number_of_discharges"),
+        strict_whole_number(x["footnote"], "footnote").alias("footnote"),
+        *[strict_double(x[name], name).alias(name) for name in _RATES],
         strict_whole_number(readmissions, "number_of_readmissions").alias("number_of_readmissions"),
-        strict_date(c["start_date"], "start_date").alias("start_date"),
-        strict_date(c["end_date"], "end_date").alias("end_date"),
+        strict_date(x["start_date"], "start_date").alias("start_date"),
+        strict_date(x["end_date"], "end_date").alias("end_date"),
         c["source_file"].alias("source_file"),
         F.col("row_seq"),
         F.col("received_at"),

@@ -12,13 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions import (
-    NOT_AVAILABLE_TOKEN,
-    strict_fixed_point,
-    strict_narrow_int,
-    strict_whole_number,
-    strip_affixes,
-)
+from starmart.functions import NOT_AVAILABLE_TOKEN, strict_fixed_point, strict_narrow_int, strip_affixes
+from starmart.functions.parse import col, sql_text, whole_number_sql
 from starmart.operators.latest import latest_per_key
 from starmart.plans.cleaning import clean_facilities, clean_results
 from starmart.sources.tables import read_conditions, read_facilities, read_results
@@ -83,8 +78,10 @@ def build_dim_facility(facilities: DataFrame, results: DataFrame) -> DataFrame:
     received_at and row_seq. Results are reduced to one row per facility before the anti-join, so a
     facility with a huge number of rows costs no more than any other after the map-side combine.
     """
-    rating = F.col("hospital_overall_rating")
-    rating_number = F.when(~rating.eqNullSafe(NOT_AVAILABLE_TOKEN), strict_whole_number(rating, "hospital_overall_rating"))
+    rating = col("hospital_overall_rating")
+    rating_number = whole_number_sql(
+        f"CASE WHEN {rating} <=> {sql_text(NOT_AVAILABLE_TOKEN)} THEN NULL ELSE {rating} END", "hospital_overall_rating"
+    )
     master = facilities.select(
         "facility_id",
         "facility_name",
@@ -95,7 +92,7 @@ def build_dim_facility(facilities: DataFrame, results: DataFrame) -> DataFrame:
         "hospital_type",
         "hospital_ownership",
         F.col("emergency_services").eqNullSafe("Yes").alias("emergency_services"),
-        strict_narrow_int(rating_number, "hospital_overall_rating", "smallint").alias("overall_rating"),
+        strict_narrow_int(f"({rating_number})", "hospital_overall_rating", "smallint").alias("overall_rating"),
         F.lit(MASTER_SOURCE).alias("record_source"),
     )
     first_rows = results.groupBy("facility_id").agg(
@@ -167,16 +164,16 @@ def build_fact(clean: DataFrame, with_version: bool = False) -> DataFrame:
         F.col("measure_name").alias("measure_id"),
         F.col("start_date"),
         F.col("end_date"),
-        strict_narrow_int(F.col("number_of_discharges"), "number_of_discharges").alias("number_of_discharges"),
-        strict_narrow_int(F.col("number_of_readmissions"), "number_of_readmissions").alias("number_of_readmissions"),
-        strict_fixed_point(F.col("excess_readmission_ratio"), "excess_readmission_ratio").alias("excess_readmission_ratio"),
-        strict_fixed_point(F.col("predicted_readmission_rate"), "predicted_readmission_rate").alias(
+        strict_narrow_int(col("number_of_discharges"), "number_of_discharges").alias("number_of_discharges"),
+        strict_narrow_int(col("number_of_readmissions"), "number_of_readmissions").alias("number_of_readmissions"),
+        strict_fixed_point(col("excess_readmission_ratio"), "excess_readmission_ratio").alias("excess_readmission_ratio"),
+        strict_fixed_point(col("predicted_readmission_rate"), "predicted_readmission_rate").alias(
             "predicted_readmission_rate"
         ),
-        strict_fixed_point(F.col("expected_readmission_rate"), "expected_readmission_rate").alias(
+        strict_fixed_point(col("expected_readmission_rate"), "expected_readmission_rate").alias(
             "expected_readmission_rate"
         ),
-        strict_narrow_int(F.col("footnote"), "footnote", "smallint").alias("footnote"),
+        strict_narrow_int(col("footnote"), "footnote", "smallint").alias("footnote"),
         F.col("is_suppressed"),
         F.col("is_reported"),
     ]
