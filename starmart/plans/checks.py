@@ -43,17 +43,18 @@ CHECKS = (
 
 
 def _facility_figures(raw_facilities: DataFrame, clean_facilities: DataFrame) -> dict[str, int]:
+    """Row counts of both facility tables, null IDs, and rows beyond the first per ID (null IDs
+    counted as one key), from one aggregate over each table."""
     raw_rows = raw_facilities.count()
+    fid = F.col("facility_id")
     clean = clean_facilities.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("facility_id").isNull()).alias("null_ids")
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(fid.isNull()).alias("null_ids"),
+        F.count_distinct(fid).alias("distinct_ids"),
     ).first()
-    surplus = (
-        clean_facilities.groupBy("facility_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("surplus"))
-        .first()
-    )
-    return {"raw_rows": raw_rows, "clean_rows": clean["rows"], "null_ids": clean["null_ids"], "surplus": surplus["surplus"]}
+    null_key = 1 if clean["null_ids"] > 0 else 0
+    surplus = clean["rows"] - clean["distinct_ids"] - null_key
+    return {"raw_rows": raw_rows, "clean_rows": clean["rows"], "null_ids": clean["null_ids"], "surplus": surplus}
 
 
 def _fmt(pattern: str, *cols: Column) -> Column:
