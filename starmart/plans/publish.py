@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -140,10 +141,14 @@ def export_view_csv(spark: SparkSession, df: DataFrame, out_dir: str, name: str,
     return int(obs.get["rows"])
 
 
-def export_views(spark: SparkSession, views: dict[str, DataFrame], out_dir: str, row_bound: int | None = None) -> DataFrame:
-    """Export every given view; one row per view with its row count."""
-    counts = [(name, export_view_csv(spark, views[name], out_dir, name, row_bound)) for name in sorted(views)]
-    return spark.createDataFrame(counts, EXPORT_SCHEMA)
+def export_views(
+    spark: SparkSession, views: dict[str, DataFrame], out_dir: str, row_bound: int | None = None, parallel: int = 4
+) -> DataFrame:
+    """Export every given view, up to ``parallel`` at a time; one row per view with its row count."""
+    names = sorted(views)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names) or 1))) as pool:
+        rows = list(pool.map(lambda name: export_view_csv(spark, views[name], out_dir, name, row_bound), names))
+    return spark.createDataFrame(list(zip(names, rows)), EXPORT_SCHEMA)
 
 
 def published_fact_rows(spark: SparkSession, root: str) -> int | None:
