@@ -133,12 +133,19 @@ def merge_versions(spark: SparkSession, root: str, versions: DataFrame, label: s
 def upsert_files(spark: SparkSession, versions: DataFrame, root: str) -> list[str]:
     """Merge every delivered file of ``versions`` not merged yet, one at a time in received_at order.
 
-    Returns the files merged by this call. The file list has one entry per delivered file.
+    ``versions`` is computed once: it is staged below ``root`` partitioned by delivered file, so each
+    merge reads only its own file's partition instead of recomputing the input. Returns the files
+    merged by this call (the file list has one entry per delivered file).
     """
-    order = versions.groupBy("source_file").agg(F.min("received_at").alias("received_at"), F.min("row_seq").alias("first_seq"))
+    staged = f"{root}/_incoming/{uuid.uuid4().hex[:12]}"
+    schema = versions.select(*STORE_COLUMNS).schema
+    versions.select(*STORE_COLUMNS).write.partitionBy("source_file").parquet(staged)
+    incoming = spark.read.schema(schema).parquet(staged)
+    order = incoming.groupBy("source_file").agg(F.min("received_at").alias("received_at"), F.min("row_seq").alias("first_seq"))
     files = [r["source_file"] for r in order.orderBy("received_at", "first_seq", "source_file").collect()]
     done = []
     for f in files:
-        if merge_versions(spark, root, versions.where(F.col("source_file") == f), label=f):
+        if merge_versions(spark, root, incoming.where(F.col("source_file") == f), label=f):
             done.append(f)
+    fs.delete_own(spark, staged)
     return done
