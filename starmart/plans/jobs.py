@@ -72,14 +72,17 @@ def clean_facilities_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_facility(spark: SparkSession, root: str) -> DataFrame:
+    """The facility dimension: every facility-file row plus a fallback row per unknown result facility."""
     return build_dim_facility(_clean_facilities(spark, root), _clean(spark, root))
 
 
 def dim_measure(spark: SparkSession, root: str) -> DataFrame:
+    """The measure dimension: one row per measure seen, with code and condition label; unknown codes stop the job."""
     return build_dim_measure(_clean(spark, root), read_conditions(spark, root))
 
 
 def fact_readmission(spark: SparkSession, root: str) -> DataFrame:
+    """The typed twelve-column fact, one row per delivered row (repeats and revisions kept)."""
     return build_fact(_clean(spark, root))
 
 
@@ -288,27 +291,33 @@ def check_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_shape_types(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, column count and each column's type of the raw results table."""
     return P.shape_types(read_results(spark, root))
 
 
 def profile_top_values(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent non-null values of each raw text column (exposes sentinels and null tokens)."""
     raw = read_results(spark, root)
     return P.top_values(raw, P.string_columns(raw))
 
 
 def profile_value_counts_with_null(spark: SparkSession, root: str) -> DataFrame:
+    """Full frequency tables, null counted as a value, for the low-cardinality raw columns."""
     return P.value_counts(read_results(spark, root), LOW_CARDINALITY_COLUMNS)
 
 
 def profile_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of each numeric-looking raw column, read leniently."""
     return P.numeric_summary(read_results(spark, root), NUMERIC_TEXT_COLUMNS)
 
 
 def profile_key_match_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file, the share of rows whose facility ID (as text) is in the facility file."""
     return P.key_match_rate(read_results(spark, root), "facility_id", read_facilities(spark, root), "facility_id", ["source_file"])
 
 
 def profile_reporting_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct reporting windows as delivered text, with their rows and files."""
     return read_results(spark, root).groupBy("start_date", "end_date").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("source_file").alias("source_files")
     )
@@ -320,6 +329,7 @@ def profile_preview_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leading_zero_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Identifiers and ZIP codes that a numeric read would corrupt by dropping leading zeros."""
     results = read_results(spark, root)
     facilities = read_facilities(spark, root)
     return (
@@ -330,6 +340,7 @@ def leading_zero_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_token_census(spark: SparkSession, root: str) -> DataFrame:
+    """Raw cells equal to each null token, per column: what cleaning will turn into nulls."""
     raw = read_results(spark, root)
     return P.token_census(raw, P.string_columns(raw))
 
