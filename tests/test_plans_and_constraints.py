@@ -143,3 +143,16 @@ def test_fused_rules_equal_one_rule_per_query(spark, data_root):
     )
     fused = constraint_violations(dim_f, dim_m, fact, include_types=True)
     assert_same_rows(fused.collect(), per_rule.collect(), "constraint rules")
+
+
+def test_gate_signals_rejection_to_the_caller(spark):
+    import pytest
+
+    from starmart.plans.checks import BatchRejected, enforce_gate
+
+    raw = spark.createDataFrame([raw_row(seq=0, file="raw/good.csv"), raw_row(seq=1, file="raw/bad.csv", ratio="0.0000")], RAW_SCHEMA)
+    fac_raw = spark.createDataFrame([fac_row()], FAC_SCHEMA)
+    gate = quality_gate(quality_check_report(raw, clean_results(raw), fac_raw, clean_facilities(fac_raw)))
+    with pytest.raises(BatchRejected, match="raw/bad.csv"):
+        enforce_gate(gate)
+    enforce_gate(gate.where("source_file = 'raw/good.csv'"))
