@@ -23,7 +23,7 @@ from starmart.llm.text import WHITE, staged
 #: Words in a shingle, and the least share of common shingles (Jaccard) of near duplicates.
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Trees, and hash values in a tree's signature.
-TREES, DEPTH = 10, 8
+TREES, DEPTH = 10, 6
 #: Documents compared in one place; a fuller node of a tree is split by the signature's next value.
 MOST_TOGETHER = 3000
 BLOCK = 1 << 20
@@ -58,8 +58,8 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     return sets
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest of each text's shingle set, and for each tree the hashes of its prefixes of every length."""
+def _signed(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
+    """Digest of each text's shingle set, and for each tree the hashes of its prefixes from ``shortest`` on."""
     for batch in bounded(batches, "text", BLOCK):
         digests, trees = [], []
         for shingles in shingle_sets(texts_of(batch, "text")):
@@ -71,7 +71,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 prefixes = (prefixes ^ (value >> np.uint64(3))) * np.uint64(0x94D049BB133111EB)
                 prefixes ^= prefixes >> np.uint64(32)
                 levels.append(prefixes.view(np.int64).tolist())
-            trees.append(list(map(list, zip(*levels))))
+            trees.append(list(map(list, zip(*levels[shortest - 1 :]))))
         kind = pa.list_(pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "doc", "own")), pa.array(digests, pa.binary()), pa.array(trees, kind)], ["doc_id", "doc", "own", "digest", "trees"])
 
@@ -182,15 +182,18 @@ def join_similar(docs: DataFrame, target: float = 0.99) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), F.xxhash64(text).alias("own"), text.alias("text"))
-    signed = staged(rows.mapInArrow(_signed, "doc_id long, doc long, own long, digest binary, trees array<array<long>>"), "signatures")
+    length = prefix_length(SIMILARITY, target)
+    signed = staged(rows.mapInArrow(lambda batches: _signed(batches, length), "doc_id long, doc long, own long, digest binary, trees array<array<long>>"), "signatures")
     same = signed.where("digest is not null").groupBy("digest")
     same = staged(same.agg(F.min(F.struct("doc", "own", "trees")).alias("one"), F.count(F.lit(1)).alias("copies")).select("digest", "one.*", "copies"), "shingle-sets")
 
-    length = prefix_length(SIMILARITY, target)
     below = same.select("doc", "own", "copies", F.explode("trees").alias("tree"))
-    below = below.withColumn("node", F.get("tree", F.lit(length - 1)))
-    for deeper in range(length, DEPTH):
+    below = below.withColumn("node", F.get("tree", F.lit(0)))
+    for deeper in range(1, DEPTH - length + 1):
         full = below.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MOST_TOGETHER).select("node", F.lit(True).alias("full"))
+        full = staged(full, "full-nodes")
+        if full.isEmpty():
+            break
         below = below.join(full, "node", "left").withColumn("node", F.when(F.col("full"), F.get("tree", F.lit(deeper))).otherwise(F.col("node"))).drop("full")
     below = staged(below.drop("tree"), "forest")
     nodes = below.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(doc, own))").alias("members")).where("n > 1")

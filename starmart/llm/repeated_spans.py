@@ -25,7 +25,7 @@ from starmart.llm.text import staged
 #: Length of the strings that count as repeats, and of their anchors, in bytes.
 LENGTH, ANCHOR = 100, 32
 #: Anchors occurring more often than this are handled string by string, over all tasks.
-MOST_IN_A_TASK = 20_000
+MOST_IN_A_TASK = 60_000
 #: Bytes hashed or sorted at once.
 BLOCK = 1 << 20
 
@@ -225,7 +225,8 @@ def remove_repeats(docs: DataFrame, most_in_a_task: int = MOST_IN_A_TASK) -> Dat
     runs = repeated.groupBy("doc", "own").agg(F.collect_set(F.struct("anchor", "run", "hot")).alias("runs"))
     contexts = rows.join(runs, ["doc", "own"]).select("doc", "own", "runs", "text")
     contexts = contexts.mapInArrow(_contexts, "anchor long, doc long, own long, first long, place long, hot boolean, context binary")
-    found = contexts.where("not hot").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sort_anchors, "doc long, own long, begin long, end long")
+    few = contexts.where("not hot").repartition("anchor").sortWithinPartitions("anchor")
+    found = few.mapInArrow(_sort_anchors, "doc long, own long, begin long, end long")
     if not repeated.where("hot").isEmpty():
         found = found.unionByName(_frequent_repeats(contexts.where("hot")))
     spans = found.groupBy("doc", "own").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
