@@ -29,12 +29,17 @@ MOST_IN_A_TASK = 60_000
 #: Bytes hashed or sorted at once.
 BLOCK = 1 << 20
 
-def anchored_runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of neighbouring strings with a common anchor: anchor hash, first start, number, anchor's place."""
+def anchored_runs(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of neighbouring strings with a common anchor.
+
+    Gives the anchor's hash, the first start, the number of strings, the anchor's offset, and a hash of the
+    bytes that the run covers.
+    """
     places = LENGTH - ANCHOR + 1
     for begin in range(0, len(text) - LENGTH + 1, BLOCK):
         data = np.frombuffer(text, np.uint8, min(BLOCK + LENGTH - 1, len(text) - begin), begin)
-        grams = PrefixHashes(data).all(ANCHOR)
+        hashes = PrefixHashes(data)
+        grams = hashes.all(ANCHOR)
         least, width = grams & ~np.uint64(127), 1  # the last seven bits hold the distance to the smallest
         while width < places:
             step = min(width, places - width)
@@ -42,19 +47,42 @@ def anchored_runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
             width += step
         at = np.arange(len(least)) + (least & np.uint64(127)).astype(np.int64)
         first = np.flatnonzero(np.diff(at, prepend=-1))
-        yield grams[at[first]].view(np.int64), first + begin, np.diff(first, append=len(at)), at[first] + begin
+        number = np.diff(first, append=len(at))
+        yield grams[at[first]].view(np.int64), first + begin, number, at[first] + begin, hashes.of(first, number + LENGTH - 1)
+
+
+def new_runs(text: bytes) -> tuple[np.ndarray, ...]:
+    """Runs whose bytes the text has not had before, and the spans of those it has.
+
+    Monotonous text has an anchor every few bytes, nearly all of them repeats of its first ones, which need
+    no look at other documents. Returns the spans as begin and end, then anchor, first, number and offset.
+    """
+    begins, ends, kept = [], [], []
+    for anchor, first, number, at, covered in anchored_runs(text):
+        _, earliest, which = np.unique(covered, return_index=True, return_inverse=True)
+        repeats = np.flatnonzero(earliest[which] != np.arange(len(first)))
+        size, source = number + LENGTH - 1, first[earliest[which]]
+        sure = [i for i in repeats.tolist() if text[first[i] : first[i] + size[i]] == text[source[i] : source[i] + size[i]]]
+        for i in sure:
+            if ends and first[i] <= ends[-1]:
+                ends[-1] = int(first[i] + size[i])
+            else:
+                begins.append(int(first[i]))
+                ends.append(int(first[i] + size[i]))
+        kept.append(np.delete(np.stack([anchor, first, number, at]), sure, axis=1))
+    return np.array(begins, np.int64), np.array(ends, np.int64), *(np.concatenate(kept, axis=1) if kept else np.zeros((4, 0), np.int64))
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text"):
         docs, owns, parts = (batch.column("doc").to_pylist(), batch.column("own").to_pylist(), [])
         for doc, own, text in zip(docs, owns, texts_of(batch, "text")):
-            for runs in anchored_runs(text.encode()):
-                parts.append((*runs, np.full(len(runs[0]), doc), np.full(len(runs[0]), own)))
+            begin, end, anchor, first, number, at = new_runs(text.encode())
+            run = np.concatenate([first << 14 | number << 7 | (at - first), begin])
+            apart = begin * 0x5851F42D4C957F2D ^ own  # spreads the spans over the tasks
+            parts.append((np.concatenate([anchor, apart]), np.full(len(run), doc), np.full(len(run), own), run, np.concatenate([np.zeros(len(first), np.int64), end])))
         if parts:
-            anchor, first, number, at, doc, own = map(np.concatenate, zip(*parts))
-            run = first << 14 | number << 7 | (at - first)
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, (anchor, doc, own, run))), ["anchor", "doc", "own", "run"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], ["anchor", "doc", "own", "run", "end"])
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,15 +246,17 @@ def remove_repeats(docs: DataFrame, most_in_a_task: int = MOST_IN_A_TASK) -> Dat
     fully repeated row takes nothing from its twin. An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), F.xxhash64(text).alias("own"), text.alias("text"))
-    anchors = rows.select("doc", "own", "text").mapInArrow(_anchors, "anchor long, doc long, own long, run long")
-    often = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeated = staged(anchors.join(often, "anchor").withColumn("hot", F.col("n") > most_in_a_task).drop("n"), "repeated-anchors")
-    runs = repeated.groupBy("doc", "own").agg(F.collect_set(F.struct("anchor", "run", "hot")).alias("runs"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), F.shiftrightunsigned(F.xxhash64(text), 33).alias("own"), text.alias("text"))
+    anchors = rows.select("doc", "own", "text").mapInArrow(_anchors, "anchor long, doc long, own long, run long, end long")
+    often = anchors.where("end = 0").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = anchors.join(often, "anchor", "left").where("n > 1 or end > 0").withColumn("hot", F.col("n") > most_in_a_task).drop("n")
+    repeated = staged(repeated, "repeated-anchors")
+    runs = repeated.where("end = 0").groupBy("doc", "own").agg(F.collect_set(F.struct("anchor", "run", "hot")).alias("runs"))
     contexts = rows.join(runs, ["doc", "own"]).select("doc", "own", "runs", "text")
     contexts = contexts.mapInArrow(_contexts, "anchor long, doc long, own long, first long, place long, hot boolean, context binary")
     few = contexts.where("not hot").repartition("anchor").sortWithinPartitions("anchor")
     found = few.mapInArrow(_sort_anchors, "doc long, own long, begin long, end long")
+    found = found.unionByName(repeated.where("end > 0").select("doc", "own", F.col("run").alias("begin"), "end"))
     if not repeated.where("hot").isEmpty():
         found = found.unionByName(_frequent_repeats(contexts.where("hot")))
     spans = found.groupBy("doc", "own").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))

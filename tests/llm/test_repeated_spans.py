@@ -58,5 +58,5 @@ def test_empty_table(spark):
 def test_long_text_is_read_in_blocks(monkeypatch, spark):
     monkeypatch.setattr(rs, "BLOCK", 256)
     text = "".join(map(str, range(400))).encode()
-    covered = [start + i for _, first, number, _ in rs.anchored_runs(text) for start, n in zip(first, number) for i in range(n)]
+    covered = [start + i for _, first, number, *_ in rs.anchored_runs(text) for start, n in zip(first, number) for i in range(n)]
     assert covered == list(range(len(text) - rs.LENGTH + 1))
