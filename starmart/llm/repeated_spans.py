@@ -246,13 +246,13 @@ def remove_repeats(docs: DataFrame, most_in_a_task: int = MOST_IN_A_TASK) -> Dat
     fully repeated row takes nothing from its twin. An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), F.shiftrightunsigned(F.xxhash64(text), 33).alias("own"), text.alias("text"))
-    anchors = rows.select("doc", "own", "text").mapInArrow(_anchors, "anchor long, doc long, own long, run long, end long")
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), F.shiftrightunsigned(F.xxhash64(text), 33).alias("own"), text.alias("text"))
+    anchors = rows.mapInArrow(_anchors, "anchor long, doc long, own long, run long, end long")
     often = anchors.where("end = 0").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     repeated = anchors.join(often, "anchor", "left").where("n > 1 or end > 0").withColumn("hot", F.col("n") > most_in_a_task).drop("n")
     repeated = staged(repeated, "repeated-anchors")
     runs = repeated.where("end = 0").groupBy("doc", "own").agg(F.collect_set(F.struct("anchor", "run", "hot")).alias("runs"))
-    contexts = rows.join(runs, ["doc", "own"]).select("doc", "own", "runs", "text")
+    contexts = rows.join(runs, ["doc", "own"])  # both joins of the texts share one shuffle of them
     contexts = contexts.mapInArrow(_contexts, "anchor long, doc long, own long, first long, place long, hot boolean, context binary")
     few = contexts.where("not hot").repartition("anchor").sortWithinPartitions("anchor")
     found = few.mapInArrow(_sort_anchors, "doc long, own long, begin long, end long")
@@ -260,7 +260,7 @@ def remove_repeats(docs: DataFrame, most_in_a_task: int = MOST_IN_A_TASK) -> Dat
     if not repeated.where("hot").isEmpty():
         found = found.unionByName(_frequent_repeats(contexts.where("hot")))
     spans = found.groupBy("doc", "own").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    cut = rows.join(spans, ["doc", "own"], "left").select("doc_id", "text", "spans")
+    cut = rows.join(spans, ["doc", "own"], "left").select(F.nullif("doc", F.lit(2**63 - 1)).alias("doc_id"), "text", "spans")
     return cut.mapInArrow(_cut, "doc_id long, kept binary, n_bytes long, removed array<struct<begin:long,end:long>>")
 
 
