@@ -63,7 +63,7 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     """
     sizes = docs.select("doc_id", "source", F.size(words_of(F.col("text"))).cast("long").alias("size"))
     sizes = staged(sizes.withColumn("shuffled", F.xxhash64("doc_id", F.lit(seed))), "document-sizes")
-    slices = 2 ** max(4, (sizes.count() // SLICE_ROWS).bit_length())
+    slices = 2 ** max(8, (sizes.count() // SLICE_ROWS).bit_length())
     sizes = sizes.withColumn("slice", F.shiftright("shuffled", 64 - slices.bit_length() + 1))
     offsets = sizes.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     earlier = "order by slice rows between unbounded preceding and 1 preceding"  # one row per slice
