@@ -57,4 +57,4 @@ def exact_rate(hits: Column, total: Column, scale: int = 4, precision: int = 7)
 def strip_affixes(c: Column, prefix: str, suffix: str) -> Column:
     """Remove one leading ``prefix`` and one trailing ``suffix``, each only if present."""
     without_prefix = F.regexp_replace(c, "^" + re.escape(prefix), "")
-    return F.regexp_replace(without_prefix, re.escape(suffix) + "$", "")
+    return F.regexp_replace(without_prefix, re.escape(suffix) + r"\z", "")

@@ -14,9 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optionally signed run of ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Optionally signed decimal number: digits with an optional fraction, or a bare fraction.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# A whole number, perhaps with a fraction of zeros.
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
+# A decimal number, perhaps with an exponent; words such as NaN and type suffixes are not numbers.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Month/day/year, with or without zero padding.
 MONTH_DAY_YEAR = "M/d/yyyy"
@@ -40,9 +44,7 @@ def _checked(x: str, value: str, what: str) -> str:
 
 def whole_number_sql(x: str, what: str) -> str:
     """SQL text: text to bigint; ``'137'`` and ``'137.0'`` give 137; ``'1.5'`` or ``'abc'`` fail; null stays null."""
-    d = f"try_cast({x} AS DOUBLE)"
-    whole = f"{d} IS NOT NULL AND NOT isnan({d}) AND abs({d}) < 9.2e18 AND {d} = floor({d})"
-    value = f"coalesce(try_cast({x} AS BIGINT), CASE WHEN {whole} THEN CAST({d} AS BIGINT) END)"
+    value = f"CASE WHEN trim({x}) RLIKE {sql_text(WHOLE_NUMBER_PATTERN)} THEN try_cast(split_part(trim({x}), '.', 1) AS BIGINT) END"
     return _checked(x, value, what)
 
 
@@ -52,7 +54,7 @@ def strict_whole_number(x: str, what: str) -> Column:
 
 def strict_double(x: str, what: str) -> Column:
     """Text to double; unreadable text fails; null stays null."""
-    return F.expr(_checked(x, f"try_cast({x} AS DOUBLE)", what))
+    return F.expr(_checked(x, f"CASE WHEN trim({x}) RLIKE {sql_text(NUMBER_PATTERN)} THEN try_cast({x} AS DOUBLE) END", what))
 
 
 def strict_date(x: str, what: str, pattern: str = MONTH_DAY_YEAR) -> Column:
