@@ -7,22 +7,12 @@ from pyspark.sql import types as T
 
 from starmart.functions import is_null_token
 
-# Copies of a delivered line carry the same receipt time, so de-duplication state only needs to
-# outlive the receipt times still arriving; files older than this behind the newest are late.
-DEFAULT_LATENESS = "30 days"
-
 
 def read_feed(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
     """A streaming DataFrame over the Parquet files landing in ``folder``, oldest first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
-def distinct_lines(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Each delivered line once: repeated lines (same row_seq) are dropped, with state bounded by the
-    receipt-time watermark."""
-    return feed.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["row_seq"])
-
-
 def reported_text(ratio_text: Column) -> Column:
     """A raw ratio cell that holds a value (not null and not a null token)."""
     return ratio_text.isNotNull() & ~is_null_token(ratio_text)

@@ -1,12 +1,12 @@
 """Structured Streaming jobs over the results feed.
 
-* :func:`land_results_stream` appends each delivered line once to a Parquet table. The file sink's
-  commit log and the query checkpoint make the output exactly-once across restarts.
+* :func:`land_results_stream` appends each delivered line once to a Parquet table, whatever order files
+  arrive in: a micro-batch keeps only lines not landed before for the same delivered file. A batch replayed
+  after a stop adds just what is missing.
 * :func:`maintain_latest_results` cleans and shapes every micro-batch and upserts it into the fact
-  store (:mod:`starmart.plans.upsert`); the store skips batch ids it has committed, so a replayed
-  batch after a restart changes nothing.
-* :func:`running_state_counts` keeps per (state, window) counts of distinct lines and reported lines:
-  each micro-batch's counts are added to the running table, versioned by batch id.
+  store (:mod:`starmart.plans.upsert`); merging a replayed batch again changes nothing.
+* :func:`running_state_counts` lands the few columns it counts in the same way; reading the counts adds
+  up the landed lines.
 
 All run with ``availableNow`` triggers by default: they process what has landed and stop, and a
 later run continues from the checkpoint.
@@ -14,8 +14,6 @@ later run continues from the checkpoint.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,16 +23,10 @@ from starmart.plans.cleaning import clean_results
 from starmart.plans.upsert import STORE_COLUMNS, merge_versions
 from starmart.plans.warehouse import build_fact
 from starmart.sources import fs
-from starmart.streaming.feed import DEFAULT_LATENESS, distinct_lines, reported_text
-
-COUNT_KEYS = ("state", "start_date")
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("state", T.StringType()),
-        T.StructField("start_date", T.StringType()),
-        T.StructField("result_rows", T.LongType()),
-        T.StructField("reported_rows", T.LongType()),
-    ]
+from starmart.streaming.feed import reported_text
+
+COUNTED_LINES = (
+    T.StructType().add("source_file", "string").add("row_seq", "long").add("state", "string").add("start_date", "string").add("reported", "boolean")
 )
 
 
@@ -42,18 +34,26 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
-def land_results_stream(
-    feed: DataFrame, table: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, available_now: bool = True
-) -> StreamingQuery:
-    """Append each distinct delivered line of ``feed`` to the Parquet table at ``table``."""
-    writer = (
-        distinct_lines(feed, lateness)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _start(writer, available_now)
+LINE = ["source_file", "row_seq"]
+
+
+def read_landed(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The landed lines, with the columns of ``schema`` (no rows before the first batch)."""
+    if not fs.exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).select(*schema.names)
+
+
+def land_results_stream(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each distinct delivered line of ``feed`` to the Parquet table at ``table``, one folder per file."""
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        landed = read_landed(batch.sparkSession, table, batch.schema).select(*LINE)
+        keys = [F.col(f"batch.{c}").eqNullSafe(F.col(f"landed.{c}")) for c in LINE]
+        new = batch.dropDuplicates(LINE).alias("batch").join(landed.alias("landed"), keys, "left_anti")
+        new.write.mode("append").partitionBy("source_file").parquet(table)
+
+    return _start(feed.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), available_now)
 
 
 def maintain_latest_results(feed: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -61,50 +61,19 @@ def maintain_latest_results(feed: DataFrame, store: str, checkpoint: str, availa
     versions = build_fact(clean_results(feed), with_version=True).select(*STORE_COLUMNS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_versions(batch.sparkSession, store, batch, batch_id=batch_id)
+        merge_versions(batch.sparkSession, store, batch)
 
     writer = versions.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
-def _counts_log(table: str) -> str:
-    return f"{table}/_log"
+def running_state_counts(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Land what the running counts need: each distinct line's state, window and whether it is reported."""
+    lines = feed.select(*LINE, "state", "start_date", reported_text(F.col("excess_readmission_ratio")).alias("reported"))
+    return land_results_stream(lines, table, checkpoint, available_now)
 
 
 def read_running_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed running counts (empty before the first batch)."""
-    names = [n for n in fs.list_names(spark, _counts_log(table)) if n.endswith(".json")]
-    if not names:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    doc = json.loads(fs.read_text(spark, f"{_counts_log(table)}/{max(names)}"))
-    return spark.read.schema(COUNTS_SCHEMA).parquet(doc["path"])
-
-
-def running_state_counts(
-    feed: DataFrame, table: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, available_now: bool = True
-) -> StreamingQuery:
-    """Running counts per (state, window) as delivered text: distinct lines and reported lines."""
-    lines = distinct_lines(feed, lateness).select(
-        "state", "start_date", reported_text(F.col("excess_readmission_ratio")).alias("reported")
-    )
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{_counts_log(table)}/{batch_id:012d}.json"
-        if fs.exists(spark, target):
-            return
-        delta = batch.groupBy(*COUNT_KEYS).agg(
-            F.count(F.lit(1)).alias("result_rows"), F.count_if("reported").alias("reported_rows")
-        )
-        total = (
-            read_running_counts(spark, table)
-            .unionByName(delta)
-            .groupBy(*COUNT_KEYS)
-            .agg(F.sum("result_rows").alias("result_rows"), F.sum("reported_rows").alias("reported_rows"))
-        )
-        path = f"{table}/versions/{batch_id:012d}"
-        total.write.mode("overwrite").parquet(path)
-        fs.write_text(spark, target, json.dumps({"batch_id": batch_id, "path": path}))
-
-    writer = lines.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now)
+    """Distinct and reported lines landed so far, per (state, window) as delivered text."""
+    landed = read_landed(spark, table, COUNTED_LINES)
+    return landed.groupBy("state", "start_date").agg(F.count(F.lit(1)).alias("result_rows"), F.count_if("reported").alias("reported_rows"))
