@@ -190,13 +190,13 @@ def ratio_consistency_audit(w, tolerance_units: int = RATIO_TOLERANCE_UNITS) ->
     """
     ratio = F.col("excess_readmission_ratio")
     implied = half_away_quotient(
-        unscaled(F.col("predicted_readmission_rate")), unscaled(F.col("expected_readmission_rate")), scale=4
+        unscaled(F.col("predicted_readmission_rate")), unscaled(F.col("expected_readmission_rate")), scale=4, precision=18
     )
     rows = w.fact.where("is_reported").select(
         "facility_id", "measure_id", "start_date", "excess_readmission_ratio",
         "predicted_readmission_rate", "expected_readmission_rate", implied.alias("implied_ratio"),
     )
-    difference = (ratio - F.col("implied_ratio")).cast("decimal(8,4)")
+    difference = (ratio - F.col("implied_ratio")).cast("decimal(18,4)")
     off = F.col("implied_ratio").isNull() | (F.abs(difference) > F.lit(tolerance_units) / F.lit(10_000))
     return (
         rows.withColumn("difference", difference)

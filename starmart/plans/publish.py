@@ -9,6 +9,8 @@ readable. One writer at a time is assumed.
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -29,9 +31,8 @@ from starmart.sources.parquet import write_parquet_counted
 TABLES = ("dim_facility", "dim_measure", "fact_readmission")
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 EXPORT_SCHEMA = T.StructType([T.StructField("view_name", T.StringType()), T.StructField("row_count", T.LongType())])
-# Views up to this many rows export as one file; larger ones as ordered part files in a folder.
-SINGLE_FILE_MAX_ROWS = 2_000_000
-VIOLATION_SAMPLE = 20
+# Violations quoted in a rejection's message; all of them are stored.
+VIOLATIONS_QUOTED = 20
 
 
 def _run_id() -> str:
@@ -79,10 +80,16 @@ def publish_warehouse(spark: SparkSession, w: Warehouse, root: str, run_id: str
     written = {name: write_parquet_counted(df, f"{run}/{name}") for name, df in inputs.items()}
     back = {name: spark.read.parquet(f"{run}/{name}") for name in TABLES}
     violations = constraint_violations(back["dim_facility"], back["dim_measure"], back["fact_readmission"], include_types=True)
-    sample = violations.limit(VIOLATION_SAMPLE).collect()
+    refused = f"{root}/rejected/{run_id}"
+    found = write_parquet_counted(violations, refused)
+    sample = spark.read.schema(violations.schema).parquet(refused).limit(VIOLATIONS_QUOTED).collect()
     audit = {name: back[name].count() for name in TABLES}
     problems = [f"{r['rule']} {r['table_name']} {r['key_text']!r} x{r['rows']}" for r in sample]
     problems += [f"{n}: wrote {written[n]:,}, read back {audit[n]:,}" for n in TABLES if written[n] != audit[n]]
+    if found > len(sample):
+        problems.append(f"{found:,} violations in all, see {refused}")
+    if not found:
+        fs.delete_own(spark, refused)
     if problems:
         fs.delete_own(spark, run)
         return False, spark.createDataFrame([], COUNT_SCHEMA), "rejected: " + "; ".join(problems)
@@ -115,43 +122,29 @@ def _render(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def export_view_csv(spark: SparkSession, df: DataFrame, out_dir: str, name: str, row_bound: int | None = None) -> int:
-    """Write one view as a headed CSV sorted by every column (typed, ascending, nulls last); return its rows.
+def export_view_csv(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> int:
+    """Write one view as ``<out_dir>/<name>.csv``, headed and sorted by every column (typed, ascending, nulls last).
 
-    Up to ``SINGLE_FILE_MAX_ROWS`` rows it becomes ``<out_dir>/<name>.csv``; beyond that, a folder
-    of that name holding range-partitioned part files in order. ``row_bound``, when given, is an
-    upper bound on the view's rows (for views over a published fact, the fact's row count) and
-    saves counting the view before writing it; the rows are then counted by the write itself.
-    Unchanged data gives identical bytes.
+    Tasks write the sorted parts side by side; their bytes are then appended in order. Returns the view's
+    rows. Unchanged data gives identical bytes.
     """
-    bound = df.count() if row_bound is None else row_bound
     ordered = df.orderBy(*[F.col(f"`{c}`").asc_nulls_last() for c in df.columns])
     obs = Observation(f"export_{name}_{uuid.uuid4().hex[:8]}")
     text = _render(ordered).observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer_opts = {**CSV_OPTIONS, "nullValue": "", "emptyValue": ""}
-    target = f"{out_dir}/{name}.csv"
-    if bound <= SINGLE_FILE_MAX_ROWS:
-        staging = f"{out_dir}/_staging-{uuid.uuid4().hex[:8]}"
-        text.coalesce(1).write.options(**writer_opts).csv(staging)
-        parts = fs.part_files(spark, staging, ".csv")
-        fs.rename(spark, parts[0], target)
-        fs.delete_own(spark, staging)
-    else:
-        text.write.options(**writer_opts).csv(target)
+    staging = f"{out_dir}/_staging-{uuid.uuid4().hex[:8]}"
+    text.write.options(**{**CSV_OPTIONS, "header": "false", "nullValue": "", "emptyValue": ""}).csv(staging)
+    head = io.StringIO()
+    csv.writer(head, lineterminator="\n").writerow(df.columns)
+    fs.write_parts(spark, f"{out_dir}/{name}.csv", head.getvalue(), fs.part_files(spark, staging, ".csv"))
+    fs.delete_own(spark, staging)
     return int(obs.get["rows"])
 
 
 def export_views(
-    spark: SparkSession, views: dict[str, DataFrame], out_dir: str, row_bound: int | None = None, parallel: int = 4
+    spark: SparkSession, views: dict[str, DataFrame], out_dir: str, parallel: int = 4
 ) -> DataFrame:
     """Export every given view, up to ``parallel`` at a time; one row per view with its row count."""
     names = sorted(views)
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names) or 1))) as pool:
-        rows = list(pool.map(lambda name: export_view_csv(spark, views[name], out_dir, name, row_bound), names))
+        rows = list(pool.map(lambda name: export_view_csv(spark, views[name], out_dir, name), names))
     return spark.createDataFrame(list(zip(names, rows)), EXPORT_SCHEMA)
-
-
-def published_fact_rows(spark: SparkSession, root: str) -> int | None:
-    """Row count of the newest published fact (an upper bound on every view's rows), if any."""
-    manifest = current_manifest(spark, root)
-    return None if manifest is None else int(manifest["tables"]["fact_readmission"]["rows"])

@@ -8,14 +8,20 @@
    that sorts in receipt order, so the newest accepted file is the one readers bind to, and the
    views are registered over it at the end.
 
+A file that cannot be read, has a measure without a label or fails its checks is rejected by itself: the
+others go on, and ``rejections.json`` in the run's folder says why.
+
 Reruns repeat the same steps into a new run folder: inputs are never modified and each published
 warehouse and export is complete or absent.
 """
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,12 +32,14 @@ from starmart.plans.publish import current_manifest, export_views, publish_wareh
 from starmart.plans.views import VIEWS
 from starmart.plans.warehouse import (
     RawInputs,
+    UnknownMeasureCodes,
     Warehouse,
     build_dim_facility,
     build_dim_measure,
     build_fact,
     merge_releases,
 )
+from starmart.sources import fs
 from starmart.sources.parquet import write_parquet_counted
 
 # Accepted files published and exported at the same time (Spark runs their jobs side by side).
@@ -52,9 +60,11 @@ def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str, para
     """Run the refresh below ``out_root``; one outcome row per delivered file."""
     clean_path = f"{out_root}/clean/results"
     facilities_path = f"{out_root}/clean/facilities"
-    write_parquet_counted(clean_results(inputs.results), clean_path, partition_by=["source_file"])
+    unreadable = _clean_by_file(inputs.results, clean_path)
+    inputs = replace(inputs, results=inputs.results.where(~F.coalesce(F.col("source_file").isin(list(unreadable)), F.lit(False))))
     write_parquet_counted(clean_facilities(inputs.facilities), facilities_path)
-    clean = spark.read.parquet(clean_path)
+    schema = clean_results(inputs.results).schema
+    clean = spark.read.schema(schema).parquet(clean_path) if fs.exists(spark, clean_path) else spark.createDataFrame([], schema)
     facilities = spark.read.parquet(facilities_path)
 
     report_path = f"{out_root}/checks/report"
@@ -63,13 +73,17 @@ def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str, para
     receipt = inputs.results.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
     decisions = gate.join(receipt, "source_file").orderBy("received_at", "source_file").collect()
     warehouse = f"{out_root}/warehouse"
+    reasons = dict(unreadable) | {d["source_file"]: "failed its quality checks" for d in decisions if not d["accepted"]}
 
     def process(seq: int, name: str) -> tuple:
         batch = clean.where(F.col("source_file") == name)
+        try:
+            measures = build_dim_measure(batch, inputs.conditions)
+        except UnknownMeasureCodes as error:
+            reasons[name] = str(error)
+            return (name, False, None, None, None)
         w = Warehouse(
-            fact=merge_releases(build_fact(batch, with_version=True)),
-            dim_facility=build_dim_facility(facilities, batch),
-            dim_measure=build_dim_measure(batch, inputs.conditions),
+            fact=merge_releases(build_fact(batch, with_version=True)), dim_facility=build_dim_facility(facilities, batch), dim_measure=measures
         )
         run_id = f"{seq:06d}-{_safe(name)}"
         published, counts, message = publish_warehouse(spark, w, warehouse, run_id=run_id)
@@ -82,7 +96,6 @@ def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str, para
             spark,
             {view: build(current) for view, build in VIEWS.items()},
             f"{out_root}/exports/{_safe(name)}",
-            row_bound=n["fact_readmission"],
         )
         return (name, True, n["fact_readmission"], n["dim_facility"], n["dim_measure"])
 
@@ -94,7 +107,31 @@ def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str, para
                 done[outcome[0]] = outcome
         if current_manifest(spark, warehouse) is not None:
             register_views(spark, read_published(spark, warehouse))
-    return spark.createDataFrame([done[d["source_file"]] for d in decisions], OUTCOME_SCHEMA)
+    if reasons:
+        fs.write_text(spark, f"{out_root}/rejections.json", json.dumps(reasons, sort_keys=True))
+    outcomes = [done[d["source_file"]] for d in decisions] + [(name, False, None, None, None) for name in sorted(unreadable)]
+    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+
+
+def _clean_by_file(results: DataFrame, path: str) -> dict[str, str]:
+    """Write the cleaned results by delivered file; returns the files that cannot be read, with the reason.
+
+    All files are cleaned at once. Only when that fails is each tried alone, to set the bad ones apart.
+    """
+    spark = results.sparkSession
+    try:
+        write_parquet_counted(clean_results(results), path, partition_by=["source_file"])
+        return {}
+    except PySparkException:
+        unreadable = {}
+    for row in results.select("source_file").distinct().collect():  # one row per delivered file
+        name = row["source_file"]
+        try:
+            own = results.where(F.col("source_file").eqNullSafe(F.lit(name)))
+            write_parquet_counted(clean_results(own), path, mode="append", partition_by=["source_file"])
+        except PySparkException as error:
+            unreadable[name] = str(error).split("\n")[0]
+    return unreadable
 
 
 def _safe(name: str) -> str:

@@ -41,7 +41,6 @@ class StoreState:
     # "<start_date>/<bucket>" -> folder holding that unit's current rows
     windows: dict[str, str] = field(default_factory=dict)
     merged_files: list[str] = field(default_factory=list)
-    last_batch: int = -1
     buckets: int = DEFAULT_BUCKETS
 
 
@@ -54,7 +53,7 @@ def read_state(spark: SparkSession, root: str) -> StoreState:
     if not names:
         return StoreState()
     doc = json.loads(fs.read_text(spark, f"{_log_dir(root)}/{max(names)}"))
-    return StoreState(doc["version"], doc["windows"], doc["merged_files"], doc["last_batch"], doc["buckets"])
+    return StoreState(doc["version"], doc["windows"], doc["merged_files"], doc["buckets"])
 
 
 def _commit(spark: SparkSession, root: str, state: StoreState) -> None:
@@ -62,7 +61,6 @@ def _commit(spark: SparkSession, root: str, state: StoreState) -> None:
         "version": state.version,
         "windows": state.windows,
         "merged_files": state.merged_files,
-        "last_batch": state.last_batch,
         "buckets": state.buckets,
     }
     fs.write_text(spark, f"{_log_dir(root)}/{state.version:012d}.json", json.dumps(doc, sort_keys=True))
@@ -96,18 +94,15 @@ def read_store(spark: SparkSession, root: str, schema) -> DataFrame:
     return out if out is not None else spark.createDataFrame([], schema).select(*STORE_COLUMNS)
 
 
-def merge_versions(spark: SparkSession, root: str, versions: DataFrame, label: str | None = None, batch_id: int | None = None) -> bool:
+def merge_versions(spark: SparkSession, root: str, versions: DataFrame, label: str | None = None) -> bool:
     """Merge ``versions`` (fact rows with source_file, row_seq, received_at) into the store.
 
-    ``label`` names a delivered file and ``batch_id`` a stream micro-batch; either one already
-    committed is skipped, which makes reruns and replayed batches idempotent. Returns whether a
-    merge was committed.
+    ``label`` names a delivered file; one already merged is skipped. Merging the same versions again
+    changes nothing, so replayed stream batches need no record. Returns whether a merge was committed.
     """
     state = read_state(spark, root)
     if label is not None and label in state.merged_files:
         return False
-    if batch_id is not None and batch_id <= state.last_batch:
-        return False
     versions = versions.select(*STORE_COLUMNS)
     with_unit = versions.withColumn(BUCKET, _bucket(state.buckets))
     touched = sorted(
@@ -124,8 +119,6 @@ def merge_versions(spark: SparkSession, root: str, versions: DataFrame, label: s
     state.version += 1
     if label is not None:
         state.merged_files = [*state.merged_files, label]
-    if batch_id is not None:
-        state.last_batch = batch_id
     _commit(spark, root, state)
     return True
 

@@ -21,13 +21,6 @@ from starmart.sources.tables import read_conditions, read_facilities, read_resul
 MEASURE_PREFIX = "READM-30-"
 MEASURE_SUFFIX = "-HRRP"
 
-# The measure dimension is materialized (and broadcast) only up to this many rows, checked by a
-# bounded collect. Each known code can be spelled at most four ways (with or without the prefix
-# and the suffix), so a lookup of up to 10,000 conditions always fits.
-MEASURE_DIM_MAX_ROWS = 40_000
-# How many unknown codes an error message lists.
-UNKNOWN_CODES_SHOWN = 1000
-
 FACT_KEY = ("facility_id", "measure_id", "start_date")
 VERSION_ORDER = ("received_at", "row_seq")
 FACT_COLUMNS = (
@@ -129,28 +122,16 @@ def labelled_measures(results: DataFrame, conditions: DataFrame) -> DataFrame:
 def build_dim_measure(results: DataFrame, conditions: DataFrame) -> DataFrame:
     """One row per measure name seen, with its code and condition label.
 
-    Raises :class:`UnknownMeasureCodes` naming the unknown codes (up to ``UNKNOWN_CODES_SHOWN`` of them,
-    with the total) when any code has no label, so nothing downstream runs on an unlabelled measure.
-    One job validates and, while the dimension is within its proven bound, also materializes it as
-    a small local table, so later joins neither rescan the results nor re-derive the measures.
+    Raises :class:`UnknownMeasureCodes` naming every code without a label, so nothing downstream runs on
+    an unlabelled measure. What remains has at most four spellings of each code in the lookup (with or
+    without prefix and suffix), so it is kept as a small local table.
     """
     labelled = labelled_measures(results, conditions)
-    rows = labelled.limit(MEASURE_DIM_MAX_ROWS + 1).collect()
-    if len(rows) <= MEASURE_DIM_MAX_ROWS:
-        unknown = sorted({r["measure_code"] for r in rows if r["condition_name"] is None}, key=lambda c: (c is None, c))
-        if unknown:
-            _raise_unknown(unknown[:UNKNOWN_CODES_SHOWN], len(unknown))
-        return results.sparkSession.createDataFrame(rows, labelled.schema)
-    missing = labelled.where(F.col("condition_name").isNull()).select("measure_code").distinct()
-    shown = [r["measure_code"] for r in missing.orderBy("measure_code").limit(UNKNOWN_CODES_SHOWN).collect()]
-    if shown:
-        _raise_unknown(shown, missing.count())
-    return labelled
-
-
-def _raise_unknown(shown: list, total: int) -> None:
-    more = f" (and {total - len(shown)} more)" if total > len(shown) else ""
-    raise UnknownMeasureCodes("no condition name for measure codes: " + ", ".join(repr(s) for s in shown) + more)
+    rows = labelled.collect()
+    unknown = sorted({r["measure_code"] for r in rows if r["condition_name"] is None}, key=lambda c: (c is None, c))
+    if unknown:
+        raise UnknownMeasureCodes(f"{len(unknown)} measure codes have no label: " + ", ".join(map(repr, unknown)))
+    return results.sparkSession.createDataFrame(rows, labelled.schema)
 
 
 def build_fact(clean: DataFrame, with_version: bool = False) -> DataFrame:

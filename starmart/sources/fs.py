@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -25,13 +27,32 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file holding ``text``; fails when the file already exists."""
+    """Create a small file holding ``text``; fails when the file already exists.
+
+    The text is written under a temporary name and renamed, so a stop never leaves half a file at ``path``.
+    """
+    write_parts(spark, path, text, [])
+
+
+def write_parts(spark: SparkSession, path: str, head: str, parts: list[str]) -> None:
+    """Create a file from ``head`` and the bytes of the files ``parts`` in order, visible only when complete."""
     hpath, fs = _path(spark, path)
-    out = fs.create(hpath, False)
+    if fs.exists(hpath):
+        raise FileExistsError(path)
+    staging = f"{path}.{uuid.uuid4().hex[:12]}.tmp"
+    out = fs.create(_path(spark, staging)[0], False)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(head.encode("utf-8")))
+        for part in parts:
+            source = fs.open(_path(spark, part)[0])
+            try:
+                spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+            finally:
+                source.close()
     finally:
         out.close()
+    if not rename(spark, staging, path):
+        raise OSError(f"cannot rename {staging} to {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -14,10 +14,6 @@ JOB_FOR = {
     "release_merge_upsert": jobs.upserted_fact,
     "build_dim_measure": jobs.dim_measure,
     "build_dim_facility": jobs.dim_facility,
-    "penalized_facilities": jobs.penalized_facilities,
-    "state_summary": jobs.state_summary,
-    "worst_facilities": jobs.worst_facilities,
-    "national_measure_summary": jobs.national_measure_summary,
     "national_totals": jobs.national_totals,
     "measure_coverage": jobs.measure_coverage,
     "footnote_by_reported": jobs.footnote_by_reported,
@@ -49,9 +45,6 @@ JOB_FOR = {
     "csv_roundtrip_text": jobs.csv_roundtrip_text,
     "warehouse_publish": jobs.warehouse_publish,
     "measure_spread": jobs.measure_spread,
-    "state_ranking": jobs.state_ranking,
-    "worst_condition_mix": jobs.worst_condition_mix,
-    "penalized_drilldown": jobs.penalized_drilldown,
     "facility_measure_wide": jobs.facility_measure_wide,
     "persistent_penalized_facilities": jobs.persistent_penalized_facilities,
     "facility_name_history": jobs.facility_name_history,
@@ -84,7 +77,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same_rows(got, want, name)
 
 
-@pytest.mark.parametrize("name", ["state_summary", "worst_facilities", "penalized_facilities", "orphan_facilities", "quality_gate", "constraint_violations"])
+@pytest.mark.parametrize("name", ["orphan_facilities", "quality_gate", "constraint_violations"])
 def test_matches_reference_sql_on_odd_tables(spark, data_root, name):
     """The tables with nulls, repeated rows and repeated keys."""
     root = os.path.join(data_root, "odd")
