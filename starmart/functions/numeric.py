@@ -9,6 +9,7 @@ hash aggregate with partial (map-side) aggregation.
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,3 +59,12 @@ def strip_affixes(c: Column, prefix: str, suffix: str) -> Column:
     """Remove one leading ``prefix`` and one trailing ``suffix``, each only if present."""
     without_prefix = F.regexp_replace(c, "^" + re.escape(prefix), "")
     return F.regexp_replace(without_prefix, re.escape(suffix) + r"\z", "")
+
+
+def wide_quotient(num: Column, den: Column) -> Column:
+    """``num / den`` rounded half away from zero to four places as ``decimal(7,4)``, for whole numbers beyond
+    the range of a long (up to 33 digits); a zero or null denominator gives null."""
+    n, d = num.cast("decimal(33,0)"), den.cast("decimal(33,0)")
+    doubled = (F.abs(n) * F.lit(20_000)).cast("decimal(38,0)") + d
+    units = _div(doubled.cast("decimal(38,0)"), (d * 2).cast("decimal(38,0)"))
+    return F.when(d != 0, (F.when(n < 0, -units).otherwise(units) * F.lit(Decimal("0.0001"))).cast("decimal(7,4)"))

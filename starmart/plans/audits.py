@@ -83,9 +83,8 @@ def file_delivery_audit(results: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("row_seq").alias("distinct_lines"),
     )
-    key_files = parsed.select(*RESULT_KEY, "source_file").distinct().join(
-        files.select("source_file", F.col("received_at").alias("file_received_at")), "source_file"
-    )
+    # A file has one receipt time, so its keys carry it along and need no join with the file table.
+    key_files = parsed.groupBy(*RESULT_KEY, "source_file").agg(F.min("received_at").alias("file_received_at"))
     by_key = Window.partitionBy(*RESULT_KEY)
     revised = (
         key_files.withColumn("first_received_at", F.min("file_received_at").over(by_key))

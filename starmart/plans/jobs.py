@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import profile as P
-from starmart.plans import audits, dashboard, trends, views
+from starmart.plans import audits, dashboard, name_match, penalties, releases, trends, type_fit, views
 from starmart.plans.checks import constraint_violations, quality_check_report, quality_gate
 from starmart.plans.cleaning import clean_facilities, clean_results, write_clean
 from starmart.plans.publish import export_views, publish_warehouse, read_published, register_views
@@ -29,7 +29,7 @@ from starmart.plans.warehouse import (
 from starmart.session import new_run_path
 from starmart.sources.csv import bind_by_name, infer_column_types, read_csv_text, write_csv_text
 from starmart.sources.landing import land_files, read_landed
-from starmart.sources.tables import RESULT_COLUMNS, read_conditions, read_facilities, read_inputs_schema, read_results
+from starmart.sources.tables import RESULT_COLUMNS, read_conditions, read_dual_stays, read_facilities, read_inputs_schema, read_results
 
 # Raw result columns with few distinct values, profiled as full frequency tables.
 LOW_CARDINALITY_COLUMNS = ("footnote", "measure_name", "state", "source_file")
@@ -212,7 +212,23 @@ def approx_distinct_facilities_by_state(spark: SparkSession, root: str) -> DataF
 
 
 def peer_median_penalty(spark: SparkSession, root: str) -> DataFrame:
-    return trends.peer_median_penalty(load_warehouse(spark, root))
+    return penalties.peer_median_penalty(load_warehouse(spark, root), read_dual_stays(spark, root))
+
+
+def payment_reduction_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return penalties.payment_reduction_estimate(load_warehouse(spark, root), read_dual_stays(spark, root))
+
+
+def excess_readmission_burden(spark: SparkSession, root: str) -> DataFrame:
+    return penalties.excess_readmission_burden(load_warehouse(spark, root))
+
+
+def release_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    return releases.release_drift_report(load_warehouse(spark, root))
+
+
+def result_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return releases.result_version_history(build_fact(_clean(spark, root), with_version=True))
 
 
 def state_penalty_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -250,6 +266,18 @@ def fact_revision_diff(spark: SparkSession, root: str) -> DataFrame:
     return audits.fact_revision_diff(build_fact(_clean(spark, root), with_version=True))
 
 
+def unlisted_facility_match(spark: SparkSession, root: str) -> DataFrame:
+    return name_match.unlisted_facility_match(dim_facility(spark, root))
+
+
+def type_fit_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Write misfit rows and cleaned rows apart, and return the misfits counted per file and column."""
+    raw, path = read_results(spark, root), new_run_path(spark, "type_fit")
+    quarantined, loaded = type_fit.split_by_fit(raw, path)
+    print(f"type_fit_quarantine: {quarantined:,} rows set aside, {loaded:,} cleaned, below {path}")
+    return type_fit.fit_report(raw)
+
+
 def result_row_validation(spark: SparkSession, root: str) -> DataFrame:
     return audits.result_row_validation(_clean(spark, root))
 

@@ -85,11 +85,6 @@ def facility_ratio_change(w: Warehouse) -> DataFrame:
     )
 
 
-def window_index(fact: DataFrame) -> DataFrame:
-    """The distinct reporting windows of the fact, numbered in date order (one row per window)."""
-    return fact.select("start_date").distinct().withColumn("window_index", F.row_number().over(Window.orderBy("start_date")))
-
-
 def persistent_penalized_facilities(
     w: Warehouse, min_windows: int = PERSISTENT_MIN_WINDOWS, threshold: Decimal = PENALTY_THRESHOLD
 ) -> DataFrame:
@@ -97,7 +92,9 @@ def persistent_penalized_facilities(
 
     Windows are numbered over the whole fact, so a missing, unreported or unpenalized window breaks a run.
     """
-    hits = w.fact.where(penalized(threshold)).select("facility_id", "measure_id", "start_date").join(window_index(w.fact), "start_date")
+    hits = w.fact.where(penalized(threshold)).select("facility_id", "measure_id", "start_date")
+    # One row per reporting window: sent to every task, so no window becomes a hot join key.
+    hits = hits.join(F.broadcast(w.windows()), "start_date")
     runs = consecutive_runs(hits, ["facility_id", "measure_id"], "window_index", "start_date")
     return (
         runs.where(F.col("run_length") >= min_windows)
@@ -271,32 +268,6 @@ def approx_distinct_facilities_by_state(results: DataFrame, rsd: float = DISTINC
     return results.groupBy("state").agg(F.approx_count_distinct("facility_id", rsd).alias("estimated_facilities"))
 
 
-def peer_median_penalty(w: Warehouse, threshold: Decimal = PENALTY_THRESHOLD) -> DataFrame:
-    """Each reported result against its peer group's exact median ratio.
-
-    The peer group is the reporting window and measure. ``above_peer_median`` applies the relative
-    rule; ``above_threshold`` is the flat proxy used by the views, for comparison.
-    """
-    reported = w.fact.where("is_reported").select("facility_id", "measure_id", "start_date", RATIO)
-    medians = reported.groupBy("start_date", "measure_id").agg(
-        exact_median(_ratio()).alias("peer_median_ratio"), F.count(F.lit(1)).alias("peer_results")
-    )
-    return (
-        reported.join(medians, ["start_date", "measure_id"])
-        .join(w.measures(), "measure_id")
-        .select(
-            "facility_id",
-            "measure_code",
-            "start_date",
-            RATIO,
-            "peer_median_ratio",
-            "peer_results",
-            (_ratio() > F.col("peer_median_ratio")).alias("above_peer_median"),
-            penalized(threshold).alias("above_threshold"),
-        )
-    )
-
-
 def state_penalty_trend(w: Warehouse, threshold: Decimal = PENALTY_THRESHOLD) -> DataFrame:
     """Per state and window: reported results, penalty rate, and the change since the state's previous
     window with reported results (null for its first)."""

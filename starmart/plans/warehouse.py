@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import NOT_AVAILABLE_TOKEN, strict_fixed_point, strict_narrow_int, strip_affixes
@@ -180,6 +180,13 @@ class Warehouse:
     fact: DataFrame
     dim_facility: DataFrame
     dim_measure: DataFrame
+    # Rows with the fact's start dates that are cheaper to read than the merged fact, if there are any.
+    dated_rows: DataFrame | None = None
+
+    def windows(self) -> DataFrame:
+        """The distinct reporting windows, numbered from 1 in date order."""
+        dates = (self.fact if self.dated_rows is None else self.dated_rows).select("start_date").distinct()
+        return dates.withColumn("window_index", F.row_number().over(Window.orderBy("start_date")))
 
     def measures(self) -> DataFrame:
         """The measure dimension, broadcast: its size is bounded once every code is known."""
@@ -204,7 +211,7 @@ def build_warehouse(inputs: RawInputs) -> Warehouse:
     dim_measure = build_dim_measure(clean, inputs.conditions)
     dim_facility = build_dim_facility(facilities, clean)
     fact = merge_releases(build_fact(clean, with_version=True))
-    return Warehouse(fact=fact, dim_facility=dim_facility, dim_measure=dim_measure)
+    return Warehouse(fact=fact, dim_facility=dim_facility, dim_measure=dim_measure, dated_rows=clean)
 
 
 def load_warehouse(spark: SparkSession, root: str) -> Warehouse:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 RESULTS = "readmission_results"
 FACILITIES = "hospital_info"
 CONDITIONS = "measure_conditions"
+DUAL_STAYS = "dual_eligible_stays"
 
 # Column order of the delivered results table.
 RESULT_COLUMNS = (
@@ -82,6 +83,11 @@ def read_conditions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CONDITIONS, CONDITIONS_SCHEMA).select("measure_code", "condition_name")
 
 
+def read_dual_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Stays per facility and window, with those of dual-eligible patients."""
+    return read_table(spark, root, DUAL_STAYS).select("record_id", "facility_id", "start_date", "stays", "dual_stays")
+
+
 def read_inputs_schema(results: DataFrame):
     """The stored schema of the results table (used to type landed copies of it)."""
     return results.schema

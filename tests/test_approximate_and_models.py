@@ -47,14 +47,17 @@ def test_peer_median_flags_match_brute_force(spark, sf0001):
     rows = jobs.peer_median_penalty(spark, sf0001).collect()
     groups = defaultdict(list)
     for r in rows:
-        groups[(r["start_date"], r["measure_code"])].append(r)
-    for members in groups.values():
+        groups[(r["start_date"], r["measure_code"], r["peer_group"])].append(r)
+    for (_, _, group), members in groups.items():
+        if group is None:
+            assert all(m["peer_median"] is None and m["above_median"] is None for m in members)
+            continue
         xs = sorted(m["excess_readmission_ratio"] for m in members)
         n = len(xs)
         median = xs[n // 2] if n % 2 else (xs[n // 2 - 1] + xs[n // 2]) / 2
         for m in members:
-            assert m["peer_median_ratio"] == median
-            assert m["above_peer_median"] == (m["excess_readmission_ratio"] > median)
+            assert m["peer_median"] == median
+            assert m["above_median"] == (m["excess_readmission_ratio"] > median)
             assert m["peer_results"] == n
 
 
