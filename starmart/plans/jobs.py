@@ -15,6 +15,7 @@ from starmart.operators import profile as P
 from starmart.plans import audits, dashboard, name_match, penalties, releases, trends, type_fit, views
 from starmart.plans.checks import constraint_violations, quality_check_report, quality_gate
 from starmart.plans.cleaning import clean_facilities, clean_results, write_clean
+from starmart.plans.history import run_history_refresh
 from starmart.plans.publish import export_views, publish_warehouse, read_published, register_views
 from starmart.plans.refresh import run_full_refresh
 from starmart.plans.upsert import STORE_COLUMNS, read_store, upsert_files
@@ -431,6 +432,11 @@ def full_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     return run_full_refresh(spark, read_inputs(spark, root), new_run_path(spark, "full_refresh"))
 
 
+def history_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every accepted file, in order of receipt, into one published warehouse of all releases."""
+    return run_history_refresh(spark, read_inputs(spark, root), new_run_path(spark, "history_refresh"))
+
+
 # Models ------------------------------------------------------------------------------------------------
 
 

@@ -35,7 +35,8 @@ EXPORT_SCHEMA = T.StructType([T.StructField("view_name", T.StringType()), T.Stru
 VIOLATIONS_QUOTED = 20
 
 
-def _run_id() -> str:
+def new_run_id() -> str:
+    """An id that sorts after those of earlier runs."""
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
@@ -74,7 +75,7 @@ def publish_warehouse(spark: SparkSession, w: Warehouse, root: str, run_id: str
     Readers take the greatest published ``run_id``; by default it is the time of the run, and a
     caller publishing several runs at once passes ids that sort in the order they should win.
     """
-    run_id = run_id or _run_id()
+    run_id = run_id or new_run_id()
     run = f"{root}/runs/{run_id}"
     inputs = {"dim_facility": w.dim_facility, "dim_measure": w.dim_measure, "fact_readmission": w.fact.select(*FACT_COLUMNS)}
     written = {name: write_parquet_counted(df, f"{run}/{name}") for name, df in inputs.items()}

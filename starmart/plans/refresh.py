@@ -60,7 +60,7 @@ def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str, para
     """Run the refresh below ``out_root``; one outcome row per delivered file."""
     clean_path = f"{out_root}/clean/results"
     facilities_path = f"{out_root}/clean/facilities"
-    unreadable = _clean_by_file(inputs.results, clean_path)
+    unreadable = clean_by_file(inputs.results, clean_path)
     inputs = replace(inputs, results=inputs.results.where(~F.coalesce(F.col("source_file").isin(list(unreadable)), F.lit(False))))
     write_parquet_counted(clean_facilities(inputs.facilities), facilities_path)
     schema = clean_results(inputs.results).schema
@@ -113,7 +113,15 @@ def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str, para
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
 
-def _clean_by_file(results: DataFrame, path: str) -> dict[str, str]:
+def bad_value(error: PySparkException) -> str:
+    """The message of a strict parser about a value it cannot read; any other failure, such as a lost
+    cluster, says nothing about the data and is raised again."""
+    if "USER_RAISED_EXCEPTION" not in str(error):
+        raise error
+    return str(error).split("\n")[0]
+
+
+def clean_by_file(results: DataFrame, path: str) -> dict[str, str]:
     """Write the cleaned results by delivered file; returns the files that cannot be read, with the reason.
 
     All files are cleaned at once. Only when that fails is each tried alone, to set the bad ones apart.
@@ -122,7 +130,8 @@ def _clean_by_file(results: DataFrame, path: str) -> dict[str, str]:
     try:
         write_parquet_counted(clean_results(results), path, partition_by=["source_file"])
         return {}
-    except PySparkException:
+    except PySparkException as error:
+        bad_value(error)
         unreadable = {}
     for row in results.select("source_file").distinct().collect():  # one row per delivered file
         name = row["source_file"]
@@ -130,7 +139,7 @@ def _clean_by_file(results: DataFrame, path: str) -> dict[str, str]:
             own = results.where(F.col("source_file").eqNullSafe(F.lit(name)))
             write_parquet_counted(clean_results(own), path, mode="append", partition_by=["source_file"])
         except PySparkException as error:
-            unreadable[name] = str(error).split("\n")[0]
+            unreadable[name] = bad_value(error)
     return unreadable
 
 
