@@ -22,10 +22,10 @@ from starmart.llm.text import WHITE, staged
 
 #: Words in a shingle, and the least share of common shingles (Jaccard) of near duplicates.
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-#: Trees, and hash values in a tree's signature.
+#: Trees, and hash values in a tree's signature before it is shortened.
 TREES, DEPTH = 10, 6
-#: Documents compared in one place; a fuller node of a tree is split by the signature's next value.
-MOST_TOGETHER = 3000
+#: Documents, and shingles of theirs, compared in one place. A fuller node of a tree is compared block by block.
+MOST_TOGETHER, MOST_SHINGLES = 3000, 1 << 23
 BLOCK = 1 << 20
 
 _IS_WHITE = np.isin(np.arange(256), list(WHITE.encode()))
@@ -58,32 +58,46 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     return sets
 
 
-def _signed(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
-    """Digest of each text's shingle set, and for each tree the hashes of its prefixes from ``shortest`` on."""
+def _signed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Digest and size of each text's shingle set, and its node in each tree: the hash of the first ``length`` values."""
+    keys = _KEYS.reshape(TREES, DEPTH, 2)[:, :length].reshape(-1, 2)
     for batch in bounded(batches, "text", BLOCK):
-        digests, trees = [], []
+        digests, sizes, nodes = [], [], []
         for shingles in shingle_sets(texts_of(batch, "text")):
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-            least = np.array([((shingles ^ b) * a).min() for a, b in _KEYS] if len(shingles) else [], np.uint64).reshape(-1, DEPTH)
+            sizes.append(len(shingles))
+            least = np.array([((shingles ^ b) * a).min() for a, b in keys] if len(shingles) else [], np.uint64).reshape(-1, length)
             prefixes = np.full(len(least), 7, np.uint64) + np.arange(len(least), dtype=np.uint64)
-            levels = []
             for value in least.T:
                 prefixes = (prefixes ^ (value >> np.uint64(3))) * np.uint64(0x94D049BB133111EB)
                 prefixes ^= prefixes >> np.uint64(32)
-                levels.append(prefixes.view(np.int64).tolist())
-            trees.append(list(map(list, zip(*levels[shortest - 1 :]))))
-        kind = pa.list_(pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "doc", "own")), pa.array(digests, pa.binary()), pa.array(trees, kind)], ["doc_id", "doc", "own", "digest", "trees"])
+            nodes.append(prefixes.view(np.int64).tolist())
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "doc", "own")), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.list_(pa.int64()))], ["doc_id", "doc", "own", "digest", "size", "nodes"])
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle set of each document, once for every node of the forest it is compared in."""
+    """The shingle set of each document, once for every place it is compared in.
+
+    A node in one block is one place. Otherwise each pair of its blocks is one, and so is each block by itself.
+    """
+
+    def written(out: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out))), ["node", "left", "right", "block", "doc", "copies", "nodes", "shingles"])
+
     for batch in bounded(batches, "text", BLOCK):
-        out = []
+        out, held = [], 0
         for doc, copies, nodes, shingles in zip(*(batch.column(c).to_pylist() for c in ("doc", "copies", "nodes")), shingle_sets(texts_of(batch, "text"))):
-            out += [(node, doc, copies, sorted(nodes), shingles.tobytes()) for node in nodes]
+            data, met, spread = shingles.tobytes(), sorted(n["node"] for n in nodes), xxhash.xxh64_intdigest(str(doc))
+            for node, blocks in ((n["node"], n["blocks"]) for n in nodes):
+                own = spread % blocks
+                for other in range(blocks):
+                    out.append((node, min(own, other), max(own, other), own, doc, copies, met, data))
+                    held += len(data)
+                    if held > 16 * BLOCK:
+                        yield written(out)
+                        out, held = [], 0
         if out:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out))), ["node", "doc", "copies", "nodes", "shingles"])
+            yield written(out)
 
 
 def similar(sets: list[np.ndarray], least: float) -> np.ndarray:
@@ -104,15 +118,18 @@ def similar(sets: list[np.ndarray], least: float) -> np.ndarray:
     return common >= np.float32(least) * (sizes[:, None] + sizes - common) - 1e-3
 
 
-def linked(group: list[tuple[int, int, list[int], bytes]], node: int) -> Iterator[tuple[int, int, int]]:
-    """For each document below a node: the first document it is connected to there, and its links.
+def linked(group: list[tuple[int, int, int, list[int], bytes]], node: int, across: bool = False) -> Iterator[tuple[int, int, int]]:
+    """For each document in one place of a node: the first document it is connected to there, and its links.
 
-    ``group`` holds doc, copies, the nodes it is compared in, and its shingles. A pair that also meets in a
-    lower-numbered node is counted there.
+    ``group`` holds block, doc, copies, the nodes it is compared in, and its shingles; ``across`` leaves out pairs
+    within a block. A pair that also meets in a lower-numbered node is counted there.
     """
-    group = sorted({g[0]: g for g in group}.values(), key=lambda g: g[0])
-    links = similar([np.frombuffer(g[3], np.uint64) for g in group], SIMILARITY)
+    group = sorted({g[1]: g for g in group}.values(), key=lambda g: g[1])
+    links = similar([np.frombuffer(g[4], np.uint64) for g in group], SIMILARITY)
     np.fill_diagonal(links, False)
+    if across:
+        block = np.array([g[0] for g in group])
+        links &= block[:, None] != block
     leader = np.arange(len(group))
     open_ = np.ones(len(group), bool)
     for first in range(len(group)):
@@ -124,31 +141,32 @@ def linked(group: list[tuple[int, int, list[int], bytes]], node: int) -> Iterato
             todo += found.tolist()
     met: dict[int, list[int]] = {}
     for i, g in enumerate(group):
-        for other in g[2]:
+        for other in g[3]:
             if other < node:
                 met.setdefault(other, []).append(i)
     for members in met.values():
         links[np.ix_(members, members)] = False
-    counts = links @ np.array([g[1] for g in group], np.int64)
-    return zip((g[0] for g in group), (group[i][0] for i in leader), counts.tolist())
+    counts = links @ np.array([g[2] for g in group], np.int64)
+    return zip((g[1] for g in group), (group[i][1] for i in leader), counts.tolist())
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links below each node, for a partition sorted by node."""
+    """Links in each place, for a partition sorted by place (node, left and right block)."""
 
-    def found(group: list, node: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*linked(group, node))], ["doc", "first", "links"])
+    def found(group: list, place: tuple[int, int, int]) -> pa.RecordBatch:
+        node, left, right = place
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*linked(group, node, left != right))], ["doc", "first", "links"])
 
-    node, group = None, []
+    place, group = None, []
     for batch in batches:
-        for own, *rest in zip(*(batch.column(c).to_pylist() for c in ("node", "doc", "copies", "nodes", "shingles"))):
-            if own != node and group:
-                yield found(group, node)
+        for node, left, right, *rest in zip(*(column.to_pylist() for column in batch.columns)):
+            if (node, left, right) != place and group:
+                yield found(group, place)
                 group = []
-            node = own
+            place = node, left, right
             group.append(tuple(rest))
     if group:
-        yield found(group, node)
+        yield found(group, place)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -183,25 +201,20 @@ def join_similar(docs: DataFrame, target: float = 0.99) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), F.xxhash64(text).alias("own"), text.alias("text"))
     length = prefix_length(SIMILARITY, target)
-    signed = staged(rows.mapInArrow(lambda batches: _signed(batches, length), "doc_id long, doc long, own long, digest binary, trees array<array<long>>"), "signatures")
+    signed = staged(rows.mapInArrow(lambda batches: _signed(batches, length), "doc_id long, doc long, own long, digest binary, size long, nodes array<long>"), "signatures")
     same = signed.where("digest is not null").groupBy("digest")
-    same = staged(same.agg(F.min(F.struct("doc", "own", "trees")).alias("one"), F.count(F.lit(1)).alias("copies")).select("digest", "one.*", "copies"), "shingle-sets")
-
-    below = same.select("doc", "own", "copies", F.explode("trees").alias("tree"))
-    below = below.withColumn("node", F.get("tree", F.lit(0)))
-    for deeper in range(1, DEPTH - length + 1):
-        full = below.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MOST_TOGETHER).select("node", F.lit(True).alias("full"))
-        full = staged(full, "full-nodes")
-        if full.isEmpty():
-            break
-        below = below.join(full, "node", "left").withColumn("node", F.when(F.col("full"), F.get("tree", F.lit(deeper))).otherwise(F.col("node"))).drop("full")
-    below = staged(below.drop("tree"), "forest")
-    nodes = below.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(doc, own))").alias("members")).where("n > 1")
-    nodes = nodes.groupBy("n", "members").agg(F.min("node").alias("node")).select("node")  # the same documents meet once
-    meeting = below.join(nodes, "node").groupBy("doc", "own").agg(F.first("copies").alias("copies"), F.collect_set("node").alias("nodes"))
+    same = staged(same.agg(F.min(F.struct("doc", "own", "size", "nodes")).alias("one"), F.count(F.lit(1)).alias("copies")).select("digest", "one.*", "copies"), "shingle-sets")
+
+    below = same.select("doc", "own", "copies", "size", F.explode("nodes").alias("node"))
+    nodes = below.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.expr("bit_xor(xxhash64(doc, own))").alias("members")).where("n > 1")
+    fullness = F.greatest(F.col("n") / MOST_TOGETHER, F.col("size") / MOST_SHINGLES)
+    nodes = nodes.withColumn("blocks", F.when(fullness <= 1, 1).otherwise(F.ceil(2 * fullness)).cast("long"))
+    nodes = nodes.groupBy("n", "members").agg(F.min(F.struct("node", "blocks")).alias("one")).select("one.*")  # the same documents meet once
+    meeting = below.join(nodes, "node").groupBy("doc", "own").agg(F.first("copies").alias("copies"), F.collect_set(F.struct("node", "blocks")).alias("nodes"))
     members = rows.select("doc", "own", "text").join(meeting, ["doc", "own"]).select("doc", "copies", "nodes", "text")
-    members = members.mapInArrow(_members, "node long, doc long, copies long, nodes array<long>, shingles binary")
-    found = members.repartition("node").sortWithinPartitions("node").mapInArrow(_joined, "doc long, first long, links long")
+    place = ["node", "left", "right"]
+    members = members.mapInArrow(_members, "node long, left long, right long, block long, doc long, copies long, nodes array<long>, shingles binary")
+    found = members.repartition(*place).sortWithinPartitions(*place).mapInArrow(_joined, "doc long, first long, links long")
     found = staged(found, "similar")
 
     classes = components(found.select(F.col("doc").alias("a"), F.col("first").alias("b"))).select(F.col("a").alias("doc"), F.col("b").alias("class"))

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from starmart.llm import near_duplicates as nd
 
 
@@ -45,6 +47,14 @@ def test_matches_all_pairs(spark):
     assert sorted(tuple(r) for r in found) == brute_force(rows)
 
 
+@pytest.mark.parametrize("limit", ["MOST_TOGETHER", "MOST_SHINGLES"])
+def test_full_nodes_are_compared_in_blocks(spark, monkeypatch, limit):
+    monkeypatch.setattr(nd, limit, 3)
+    rows = made_up_rows()
+    found = nd.join_similar(spark.createDataFrame(rows, "doc_id long, text string"), target=0.9999).collect()
+    assert sorted(tuple(r) for r in found) == brute_force(rows)
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 201), (300, 300)], "a long, b long")
     assert {r.a: r.b for r in nd.components(edges).collect()} == {**{i: 0 for i in range(1, 101)}, 201: 200}
