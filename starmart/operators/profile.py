@@ -103,9 +103,12 @@ def token_census(df: DataFrame, columns: Sequence[str], tokens: Sequence[str] =
 
 
 def leading_zero_exposure(df: DataFrame, column: str, table_name: str) -> DataFrame:
-    """Non-null cells, cells made only of ASCII digits that start with 0, and distinct such values."""
+    """Non-null cells, cells of two or more ASCII digits that start with 0, and distinct such values.
+
+    A single 0 survives a numeric read.
+    """
     c = F.col(column)
-    at_risk = c.rlike(r"^0[0-9]*\z")
+    at_risk = c.rlike(r"^0[0-9]+\z")
     counts = df.agg(
         F.count(c).alias("cells"),
         F.count_if(at_risk).alias("at_risk"),

@@ -2,7 +2,7 @@
 star-schema constraint validation.
 
 The checks run for every file at once: one grouped aggregate over the raw rows, one over the
-cleaned rows, one key-uniqueness aggregate and one anti-join for unknown facilities, each grouped
+cleaned rows, and one over rows per key for repeated keys and unknown facilities, each grouped
 by ``source_file``. Facility-file figures are three scalars computed once. Only the report rows
 (fifteen per file) are produced; nothing row-sized reaches the driver.
 """
@@ -106,36 +106,31 @@ def quality_check_report(
         F.min(start).alias("first_start"),
         F.max(end).alias("last_end"),
     )
-    surplus = (
+    # One row per file and facility, so that no facility's rows meet in one task.
+    per_facility = (
         clean_results.groupBy(BATCH, "facility_id", "measure_name")
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(BATCH)
-        .agg(F.sum(F.col("n") - 1).alias("key_surplus"))
+        .groupBy(BATCH, "facility_id")
+        .agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("surplus"))
     )
-    known_ids = clean_facilities.select("facility_id").where(F.col("facility_id").isNotNull()).distinct()
-    unknown = (
-        clean_results.select(BATCH, "facility_id")
-        .distinct()
-        .join(known_ids, "facility_id", "left_anti")
+    known = clean_facilities.select(F.col("facility_id").alias("known_id"), F.lit(True).alias("known")).distinct()
+    is_unknown = F.col("known").isNull()
+    key_stats = (
+        per_facility.join(known, F.col("facility_id").eqNullSafe(F.col("known_id")), "left")
         .groupBy(BATCH)
-        .agg(F.count(F.lit(1)).alias("unknown_ids"))
-    )
-    unknown_rows = (
-        clean_results.join(known_ids, "facility_id", "left_anti").groupBy(BATCH).agg(F.count(F.lit(1)).alias("unknown_rows"))
+        .agg(
+            F.sum("surplus").alias("key_surplus"),
+            F.count_if(is_unknown).alias("unknown_ids"),
+            F.coalesce(F.sum(F.when(is_unknown, F.col("n"))), F.lit(0)).alias("unknown_rows"),
+        )
     )
     s = (
         raw_stats.join(clean_stats, BATCH, "left")
-        .join(surplus, BATCH, "left")
-        .join(unknown, BATCH, "left")
-        .join(unknown_rows, BATCH, "left")
+        .join(key_stats, BATCH, "left")
         .fillna(0, subset=["clean_rows", "key_surplus", "unknown_ids", "unknown_rows"])
     )
     c = F.col
-    window_violations = (
-        c("window_order_bad")
-        + F.when(c("windows") > 1, c("windows") - 1).otherwise(F.lit(0))
-        + F.when(c("clean_rows") == 0, F.lit(1)).otherwise(F.lit(0))
-    )
+    window_violations = c("window_order_bad") + F.greatest(c("windows") - 1, F.lit(0))
     lit = F.lit
     entries = {
         1: (F.abs(c("raw_rows") - c("clean_rows")), _fmt("%s vs %s", _num(c("raw_rows")), _num(c("clean_rows")))),

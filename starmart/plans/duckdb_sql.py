@@ -273,18 +273,18 @@ PROFILE_KEY_MATCH_RATE_SQL = """SELECT source_file, count(*) AS rows,
 FROM readmission_results GROUP BY 1"""
 
 LEADING_ZERO_AUDIT_SQL = """SELECT 'readmission_results' AS table_name, 'facility_id' AS column_name, count(facility_id) AS cells,
-       count(*) FILTER (WHERE regexp_full_match(facility_id, '0[0-9]*')) AS at_risk,
-       count(DISTINCT facility_id) FILTER (WHERE regexp_full_match(facility_id, '0[0-9]*')) AS distinct_at_risk
+       count(*) FILTER (WHERE regexp_full_match(facility_id, '0[0-9]+')) AS at_risk,
+       count(DISTINCT facility_id) FILTER (WHERE regexp_full_match(facility_id, '0[0-9]+')) AS distinct_at_risk
 FROM readmission_results
 UNION ALL
 SELECT 'hospital_info', 'facility_id', count(facility_id),
-       count(*) FILTER (WHERE regexp_full_match(facility_id, '0[0-9]*')),
-       count(DISTINCT facility_id) FILTER (WHERE regexp_full_match(facility_id, '0[0-9]*'))
+       count(*) FILTER (WHERE regexp_full_match(facility_id, '0[0-9]+')),
+       count(DISTINCT facility_id) FILTER (WHERE regexp_full_match(facility_id, '0[0-9]+'))
 FROM hospital_info
 UNION ALL
 SELECT 'hospital_info', 'zip_code', count(zip_code),
-       count(*) FILTER (WHERE regexp_full_match(zip_code, '0[0-9]*')),
-       count(DISTINCT zip_code) FILTER (WHERE regexp_full_match(zip_code, '0[0-9]*'))
+       count(*) FILTER (WHERE regexp_full_match(zip_code, '0[0-9]+')),
+       count(DISTINCT zip_code) FILTER (WHERE regexp_full_match(zip_code, '0[0-9]+'))
 FROM hospital_info"""
 
 _RESULT_TEXT_COLUMNS = (
