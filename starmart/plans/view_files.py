@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.publish import EXPORT_SCHEMA, TABLES, read_published
+from starmart.plans.publish import EXPORT_SCHEMA, TABLES, export_views, read_published
 from starmart.sources import fs
 
 SUFFIX = ".sql"
@@ -47,3 +47,9 @@ def register_view_files(spark: SparkSession, published_root: str, folder: str, e
     for name in set(earlier) - set(files):
         spark.catalog.dropTempView(name)
     return spark.createDataFrame(counts, EXPORT_SCHEMA)
+
+
+def refresh_view_files(spark: SparkSession, published_root: str, folder: str, out_dir: str, earlier: Iterable[str] = ()) -> DataFrame:
+    """Create the views of ``folder``, all or none, and export each as a CSV file in ``out_dir``."""
+    made = register_view_files(spark, published_root, folder, earlier)
+    return export_views(spark, {r.view_name: spark.table(r.view_name) for r in made.collect()}, out_dir)
