@@ -88,5 +88,5 @@ def clean_facilities(raw: DataFrame) -> DataFrame:
 
 
 def write_clean(df: DataFrame, path: str) -> int:
-    """Replace the cleaned table at ``path`` and return its row count (parse errors surface here)."""
-    return write_parquet_counted(df, path, mode="overwrite")
+    """Write the cleaned table at ``path``, which must be new, and return its row count (parse errors surface here)."""
+    return write_parquet_counted(df, path)

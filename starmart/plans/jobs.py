@@ -3,7 +3,8 @@
 A job reads ``readmission_results``, ``hospital_info`` and ``measure_conditions`` below ``root`` and
 returns the query's DataFrame. Jobs whose work includes writing (cleaned tables, landed raw tables,
 check reports, published warehouses, exports) write below the session's shared folder
-(``spark.checkpoint.dir``) and return what they wrote, read back.
+(``spark.checkpoint.dir``) and return what they wrote, read back. Each run starts in a new folder unless ``out``
+names one; a run on the folder of an earlier one replaces its tables, skips landed files and resumes merges.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.operators import profile as P
 from starmart.plans import audits, dashboard, name_match, penalties, releases, trends, type_fit, views
 from starmart.plans.checks import constraint_violations, quality_check_report, quality_gate
-from starmart.plans.cleaning import clean_facilities, clean_results, write_clean
+from starmart.plans.cleaning import clean_facilities, clean_results
 from starmart.plans.history import run_history_refresh
 from starmart.plans.publish import export_views, publish_warehouse, read_published, register_views
 from starmart.plans.refresh import run_full_refresh
@@ -29,7 +30,9 @@ from starmart.plans.warehouse import (
 )
 from starmart.session import new_run_path
 from starmart.sources.csv import bind_by_name, infer_column_types, read_csv_text, write_csv_text
+from starmart.sources.fs import new_run_id
 from starmart.sources.landing import land_files, read_landed
+from starmart.sources.parquet import read_current, write_version
 from starmart.sources.tables import RESULT_COLUMNS, read_conditions, read_dual_stays, read_facilities, read_inputs_schema, read_results
 
 # Raw result columns with few distinct values, profiled as full frequency tables.
@@ -56,20 +59,20 @@ def _clean_facilities(spark: SparkSession, root: str) -> DataFrame:
 # Cleaning and building ----------------------------------------------------------------------
 
 
-def clean_results_table(spark: SparkSession, root: str) -> DataFrame:
+def clean_results_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean the raw results, replace the cleaned Parquet table, and return it (row count logged)."""
-    path = new_run_path(spark, "clean_results")
-    rows = write_clean(_clean(spark, root), path)
-    print(f"clean_results: wrote {rows:,} rows to {path}")
-    return spark.read.parquet(path)
+    table = out or new_run_path(spark, "clean_results")
+    rows = write_version(_clean(spark, root), table)
+    print(f"clean_results: wrote {rows:,} rows to {table}")
+    return read_current(spark, table)
 
 
-def clean_facilities_table(spark: SparkSession, root: str) -> DataFrame:
+def clean_facilities_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean the facility file, replace the cleaned Parquet table, and return it (row count logged)."""
-    path = new_run_path(spark, "clean_facilities")
-    rows = write_clean(_clean_facilities(spark, root), path)
-    print(f"clean_facilities: wrote {rows:,} rows to {path}")
-    return spark.read.parquet(path)
+    table = out or new_run_path(spark, "clean_facilities")
+    rows = write_version(_clean_facilities(spark, root), table)
+    print(f"clean_facilities: wrote {rows:,} rows to {table}")
+    return read_current(spark, table)
 
 
 def dim_facility(spark: SparkSession, root: str) -> DataFrame:
@@ -92,11 +95,11 @@ def merged_fact(spark: SparkSession, root: str) -> DataFrame:
     return merge_releases(build_fact(_clean(spark, root), with_version=True))
 
 
-def upserted_fact(spark: SparkSession, root: str) -> DataFrame:
+def upserted_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert every delivered file into a fact table, one file at a time in receipt order, and return
     the table's twelve fact columns with the winning source_file."""
     versions = build_fact(_clean(spark, root), with_version=True)
-    store = new_run_path(spark, "release_merge_upsert")
+    store = out or new_run_path(spark, "release_merge_upsert")
     merged = upsert_files(spark, versions, store)
     print(f"release_merge_upsert: merged {len(merged)} files into {store}")
     return read_store(spark, store, versions.select(*STORE_COLUMNS).schema).drop("row_seq", "received_at")
@@ -399,18 +402,18 @@ def csv_inferred_types(spark: SparkSession, root: str) -> DataFrame:
 # Landing, publishing, exporting, refreshing ------------------------------------------------------------------
 
 
-def raw_feed_landing(spark: SparkSession, root: str) -> DataFrame:
+def raw_feed_landing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land every delivered file into a raw table (file by file, skipping landed files) and return it."""
     raw = read_results(spark, root)
-    table = new_run_path(spark, "raw_landing")
+    table = out or new_run_path(spark, "raw_landing")
     landed = land_files(spark, raw, table)
     print(f"raw_feed_landing: landed {len(landed)} files into {table}")
     return read_landed(spark, table, read_inputs_schema(raw), list(RESULT_COLUMNS))
 
 
-def warehouse_publish(spark: SparkSession, root: str) -> DataFrame:
+def warehouse_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate and publish the star schema all or nothing; register the views over the published run."""
-    target = new_run_path(spark, "warehouse")
+    target = out or new_run_path(spark, "warehouse")
     published, counts, message = publish_warehouse(spark, load_warehouse(spark, root), target)
     print(f"warehouse_publish: {message}")
     if published:
@@ -418,23 +421,23 @@ def warehouse_publish(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
-def view_csv_export(spark: SparkSession, root: str) -> DataFrame:
+def view_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the warehouse, register its views and export each as a sorted, headed CSV file."""
-    target = new_run_path(spark, "warehouse")
+    target = out or new_run_path(spark, "warehouse")
     published, _, message = publish_warehouse(spark, load_warehouse(spark, root), target)
     print(f"view_csv_export: {message}")
     names = register_views(spark, read_published(spark, target)) if published else []
-    return export_views(spark, {n: spark.table(n) for n in names}, f"{target}/exports")
+    return export_views(spark, {n: spark.table(n) for n in names}, f"{target}/exports/{new_run_id()}")
 
 
-def full_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+def full_refresh_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per delivered file: clean, check, gate, build, publish, register views and export them."""
-    return run_full_refresh(spark, read_inputs(spark, root), new_run_path(spark, "full_refresh"))
+    return run_full_refresh(spark, read_inputs(spark, root), out or new_run_path(spark, "full_refresh"))
 
 
-def history_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+def history_refresh_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge every accepted file, in order of receipt, into one published warehouse of all releases."""
-    return run_history_refresh(spark, read_inputs(spark, root), new_run_path(spark, "history_refresh"))
+    return run_history_refresh(spark, read_inputs(spark, root), out or new_run_path(spark, "history_refresh"))
 
 
 # Models ------------------------------------------------------------------------------------------------

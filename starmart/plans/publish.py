@@ -14,7 +14,6 @@ import io
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from starmart.plans.views import VIEWS
 from starmart.plans.warehouse import FACT_COLUMNS, Warehouse
 from starmart.sources import fs
 from starmart.sources.csv import _COMMON as CSV_OPTIONS
+from starmart.sources.fs import new_run_id
 from starmart.sources.parquet import write_parquet_counted
 
 TABLES = ("dim_facility", "dim_measure", "fact_readmission")
@@ -35,11 +35,6 @@ EXPORT_SCHEMA = T.StructType([T.StructField("view_name", T.StringType()), T.Stru
 VIOLATIONS_QUOTED = 20
 
 
-def new_run_id() -> str:
-    """An id that sorts after those of earlier runs."""
-    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-
-
 def published_runs(spark: SparkSession, root: str) -> list[str]:
     return [n[: -len(".json")] for n in fs.list_names(spark, f"{root}/_published") if n.endswith(".json")]
 

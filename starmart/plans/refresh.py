@@ -40,6 +40,7 @@ from starmart.plans.warehouse import (
     merge_releases,
 )
 from starmart.sources import fs
+from starmart.sources.fs import new_run_id
 from starmart.sources.parquet import write_parquet_counted
 
 # Accepted files published and exported at the same time (Spark runs their jobs side by side).
@@ -57,9 +58,13 @@ OUTCOME_SCHEMA = T.StructType(
 
 
 def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str, parallel_batches: int = PARALLEL_BATCHES) -> DataFrame:
-    """Run the refresh below ``out_root``; one outcome row per delivered file."""
-    clean_path = f"{out_root}/clean/results"
-    facilities_path = f"{out_root}/clean/facilities"
+    """Run the refresh below ``out_root``; one outcome row per delivered file.
+
+    A rerun publishes every file again; whatever it replaces stays readable until then.
+    """
+    refresh = new_run_id()
+    run = f"{out_root}/refresh-{refresh}"
+    clean_path, facilities_path = f"{run}/clean/results", f"{run}/clean/facilities"
     unreadable = clean_by_file(inputs.results, clean_path)
     inputs = replace(inputs, results=inputs.results.where(~F.coalesce(F.col("source_file").isin(list(unreadable)), F.lit(False))))
     write_parquet_counted(clean_facilities(inputs.facilities), facilities_path)
@@ -67,7 +72,7 @@ def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str, para
     clean = spark.read.schema(schema).parquet(clean_path) if fs.exists(spark, clean_path) else spark.createDataFrame([], schema)
     facilities = spark.read.parquet(facilities_path)
 
-    report_path = f"{out_root}/checks/report"
+    report_path = f"{run}/checks/report"
     quality_check_report(inputs.results, clean, inputs.facilities, facilities).write.parquet(report_path)
     gate = quality_gate(spark.read.parquet(report_path))
     receipt = inputs.results.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
@@ -85,7 +90,7 @@ def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str, para
         w = Warehouse(
             fact=merge_releases(build_fact(batch, with_version=True)), dim_facility=build_dim_facility(facilities, batch), dim_measure=measures
         )
-        run_id = f"{seq:06d}-{_safe(name)}"
+        run_id = f"{refresh}-{seq:06d}-{_safe(name)}"
         published, counts, message = publish_warehouse(spark, w, warehouse, run_id=run_id)
         print(f"{name}: {message}")
         if not published:
@@ -95,7 +100,7 @@ def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str, para
         export_views(
             spark,
             {view: build(current) for view, build in VIEWS.items()},
-            f"{out_root}/exports/{_safe(name)}",
+            f"{run}/exports/{_safe(name)}",
         )
         return (name, True, n["fact_readmission"], n["dim_facility"], n["dim_measure"])
 
@@ -108,7 +113,7 @@ def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str, para
         if current_manifest(spark, warehouse) is not None:
             register_views(spark, read_published(spark, warehouse))
     if reasons:
-        fs.write_text(spark, f"{out_root}/rejections.json", json.dumps(reasons, sort_keys=True))
+        fs.write_text(spark, f"{run}/rejections.json", json.dumps(reasons, sort_keys=True))
     outcomes = [done[d["source_file"]] for d in decisions] + [(name, False, None, None, None) for name in sorted(unreadable)]
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
@@ -128,7 +133,7 @@ def clean_by_file(results: DataFrame, path: str) -> dict[str, str]:
     """
     spark = results.sparkSession
     try:
-        write_parquet_counted(clean_results(results), path, partition_by=["source_file"])
+        write_parquet_counted(clean_results(results), path, mode="append", partition_by=["source_file"])
         return {}
     except PySparkException as error:
         bad_value(error)

@@ -56,7 +56,8 @@ def test_bad_files_are_rejected_alone(spark, sf0001):
     out = new_run_path(spark, "refresh")
     found = {r.source_file: r for r in run_full_refresh(spark, RawInputs(results, read_facilities(spark, sf0001), read_conditions(spark, sf0001)), out).collect()}
     assert {f: r.accepted for f, r in found.items()} == {"raw/hrrp_fy2026.csv": True, "raw/hrrp_fy2025.csv": False, "raw/hrrp_fy2024.csv": False}
-    assert found["raw/hrrp_fy2026.csv"].fact_rows > 0 and "1.5d" in fs.read_text(spark, f"{out}/rejections.json")
+    refresh = next(name for name in fs.list_names(spark, out) if name.startswith("refresh-"))
+    assert found["raw/hrrp_fy2026.csv"].fact_rows > 0 and "1.5d" in fs.read_text(spark, f"{out}/{refresh}/rejections.json")
 
 
 def test_every_unknown_code_is_named(spark, sf0001):
