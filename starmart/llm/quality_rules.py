@@ -95,9 +95,8 @@ def certified_cutoffs(labelled: DataFrame, risk: float, error: float) -> DataFra
         f"sum(good) over ({whole}) as n_good", f"sum(bad) over ({whole}) as n_bad",
         f"coalesce(sum(good) over ({above}), 0) as good_lost", f"coalesce(sum(bad) over ({above}), 0) as bad_caught",
     )
-    sizes = bins.select("stratum", "n_good").distinct()
-    tests = sizes.agg((F.count(F.lit(1)) * len(MEASURES)).alias("tests"))
-    limits = sizes.crossJoin(F.broadcast(tests)).select("stratum", allowed_rejections(F.col("n_good"), risk / len(MEASURES), error / F.col("tests")).alias("most"))
+    sizes = bins.select("stratum", "n_good").distinct().selectExpr("*", f"count(*) over () * {len(MEASURES)} as tests")  # one row per stratum
+    limits = sizes.select("stratum", allowed_rejections(F.col("n_good"), risk / len(MEASURES), error / F.col("tests")).alias("most"))
     gain = F.try_divide("bad_caught", "n_bad") - 10 * F.try_divide("good_lost", "n_good")
     useful = bins.join(limits, "stratum").where((F.col("good_lost") <= F.col("most")) & (F.col("bad_caught") > 0)).withColumn("gain", gain).where("gain > 0")
     best = useful.groupBy("stratum", "measure").agg(F.max(F.struct("gain", "cutoff"))["cutoff"].alias("cutoff"))
