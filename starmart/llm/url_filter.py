@@ -1,7 +1,7 @@
 """URL filtering by host rules and by a path-template tree learned per host.
 
 Explicit rules decide first. Every other URL is judged by its template: below each host, path segments
-that carry much traffic and whose rule verdicts differ from their siblings' stay literal; all others
+whose rule verdicts differ from their siblings' stay literal; all others
 (identifiers, dates, branches that behave like the rest) merge into ``*``. A template is rejected when
 the smoothed share of blocked URLs among its labelled ones is high.
 """
@@ -53,29 +53,29 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return fitting if fitting is not None else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def path_templates(urls: DataFrame, depth: int = 3, min_urls: int = 20, min_share: float = 0.05, z: float = 3.0) -> DataFrame:
+def path_templates(urls: DataFrame, depth: int = 3, z: float = 3.0) -> DataFrame:
     """Template, labelled and blocked counts of each distinct (host, path) in ``urls``.
 
     ``urls`` has host, path and verdict (``allow``, ``block`` or null for unlabelled). Level by level, a
-    segment stays literal when it holds at least ``min_urls`` URLs and ``min_share`` of its parent's, and
-    its blocked or allowed share differs from its parent's by ``z`` standard errors. Segments below
-    ``depth`` merge into ``*``. Shares are of all URLs, so an unlabelled branch never merges into a
-    labelled one that differs from it. Returns host, path, template, labelled, blocked.
+    segment stays literal when its blocked or allowed share differs from its siblings' by more than chance
+    explains. The likelihood ratio of the two shares decides, which holds for branches of any size; its
+    bound is that of ``z`` standard errors, raised for the number of siblings, as among many identifiers
+    some differ by chance. Segments below ``depth`` merge into ``*``. Each path counts once however many
+    rows have it, and shares are of all paths, so an unlabelled branch never merges into a labelled one
+    that differs from it. Returns host, path, template, labelled, blocked.
     """
     totals = [F.sum(c).alias(c) for c in ("n", "blocked", "allowed")]
-    nodes = urls.groupBy("host", "path").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("verdict") == "block").alias("blocked"),
-        F.count_if(F.col("verdict") == "allow").alias("allowed"),
+    nodes = urls.groupBy("host", "path").agg(F.max("verdict").alias("verdict")).select(
+        "host", "path", F.lit(1).alias("n"), *[F.coalesce((F.col("verdict") == v).cast("int"), F.lit(0)).alias(f"{v}ed") for v in ("block", "allow")]
     )
     nodes = nodes.withColumns({"parts": F.filter(F.split("path", "/"), lambda s: s != ""), "template": F.lit("")})
     for level in range(1, depth + 1):
         nodes = staged(nodes.withColumn("segment", F.try_element_at("parts", F.lit(level))), "url-templates")
-        parents = nodes.groupBy("host", "template").agg(*totals)
-        branches = nodes.where("segment is not null").groupBy("host", "template", "segment").agg(*totals).where(F.col("n") >= min_urls)
-        both = branches.alias("b").join(parents.alias("p"), ["host", "template"])
-        differs = [F.abs(F.col(f"b.{c}") / F.col("b.n") - F.col(f"p.{c}") / F.col("p.n")) > z * _standard_error(c) for c in ("blocked", "allowed")]
-        literal = both.where((F.col("b.n") >= min_share * F.col("p.n")) & (differs[0] | differs[1]))
+        branches = nodes.groupBy("host", "template", "segment").agg(*totals)
+        parents = branches.groupBy("host", "template").agg(*totals, F.count(F.lit(1)).alias("siblings"))
+        both = branches.where("segment is not null").alias("b").join(parents.alias("p"), ["host", "template"])
+        bound = z * z + 2 * F.log("siblings")
+        literal = both.where((_likelihood_ratio("blocked") > bound) | (_likelihood_ratio("allowed") > bound))
         literal = literal.select("host", "template", "segment", F.lit(True).alias("literal"))
         step = F.when(F.col("segment").isNull(), "").when(F.col("literal"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         nodes = nodes.join(literal, ["host", "template", "segment"], "left")
@@ -86,9 +86,15 @@ def path_templates(urls: DataFrame, depth: int = 3, min_urls: int = 20, min_shar
     return nodes.select("host", "path", "template").join(purity, ["host", "template"])
 
 
-def _standard_error(count: str) -> Column:
-    share = F.col(f"p.{count}") / F.col("p.n")
-    return F.sqrt(share * (1 - share) / F.col("b.n"))
+def _likelihood_ratio(count: str) -> Column:
+    """Twice the log-likelihood gained by giving branch ``b`` and the rest of its parent ``p`` shares of their own."""
+    own, whole, n, most = (F.col(c) for c in (f"b.{count}", f"p.{count}", "b.n", "p.n"))
+    return 2 * (_surprise(whole, most) - _surprise(own, n) - _surprise(whole - own, most - n))
+
+
+def _surprise(some: Column, n: Column) -> Column:
+    """Negative log-likelihood of ``some`` hits among ``n`` at their own share."""
+    return F.when((some > 0) & (some < n), -some * F.log(some / n) - (n - some) * F.log((n - some) / n)).otherwise(0.0)
 
 
 def filter_urls(
@@ -107,7 +113,8 @@ def filter_urls(
     urls = urls.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     urls = staged(urls.select("page_id", "host", "path", "found.rule", "found.verdict"), "url-rules")
     templates = path_templates(urls, **tree)
-    overall = urls.where("verdict is not null").agg(F.coalesce(F.avg((F.col("verdict") == "block").cast("double")), F.lit(0.0)).alias("prior"))
+    labelled = urls.where("verdict is not null").select("host", "path", "verdict").distinct()
+    overall = labelled.agg(F.coalesce(F.avg((F.col("verdict") == "block").cast("double")), F.lit(0.0)).alias("prior"))
     templates = templates.join(F.broadcast(overall))  # one row
     share = (F.col("blocked") + prior_weight * F.col("prior")) / (F.col("labelled") + prior_weight)
     judged = urls.join(templates.withColumn("blocked_share", share), ["host", "path"])

@@ -34,3 +34,11 @@ def test_template_spreads_labels(spark):
     found = judged(spark, [*urls, "http://s.org/ads/x/deep/er/still"], rules=rules)
     assert {found[i].template for i in range(100)} == {"/ads/*"} and {found[i].template for i in range(100, 200)} == {"/news/*"}
     assert found[0].rule is None and found[0].verdict == "block" and {found[i].verdict for i in range(100, 200)} == {"allow"}
+
+
+def test_clean_branch_of_a_small_host_stays_allowed(spark):
+    """Made-up site: the rules block two of its languages; repeated rows change nothing."""
+    urls = [f"http://small.net/{lang}/{i}" for lang, n in (("en", 12), ("de", 3), ("es", 19), ("fr", 19)) for i in range(n)]
+    for times in (1, 10):
+        found = judged(spark, urls * times)
+        assert [found[i].verdict for i in range(len(urls) * times)] == (["allow"] * 15 + ["block"] * 38) * times
