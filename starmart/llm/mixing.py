@@ -55,8 +55,9 @@ def position_at(done: Column, opening: Column, closing: Column) -> Column:
 def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     """How many words of each row of ``docs`` the mix takes, and when.
 
-    Returns doc_id, source, size, source_size, target, taken, copies and position, sorted by position
-    (rows not taken last). ``taken`` counts repeats; the document on which a source's target falls
+    Returns doc_id, source, size, source_size, target, taken, copies, position and positions, sorted by
+    position (rows not taken last). ``positions`` has one training position for each copy, as every pass
+    through a source goes on where the one before ended; ``position`` is the first. ``taken`` counts repeats; the document on which a source's target falls
     contributes only its part, so each source meets its target to the word. ``copies`` rounds taken to
     whole documents, at least one where anything is taken. A null text has no words and is never taken. Null sources form one source.
     Rows that repeat a doc_id each count. An empty table gives no rows.
@@ -77,21 +78,20 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     goal = F.round("target").cast("long")
     taken = lambda begin: F.greatest(F.lit(0).cast("long"), F.least(F.col("size"), goal - begin))
     placed = placed.withColumn("start", start).withColumn("taken", taken(F.col("start")) + taken(F.col("start") + F.col("source_size")))
-    placed = placed.withColumns({
-        "copies": F.when(F.col("taken") > 0, F.greatest(F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))).otherwise(0),
-        "position": F.when(F.col("taken") > 0, position_at(F.col("start") / F.col("target"), F.col("opening"), F.col("closing"))),
-    })
-    columns = ["doc_id", "source", "size", "source_size", "target", "taken", "copies", "position"]
+    placed = placed.withColumn("copies", F.when(F.col("taken") > 0, F.greatest(F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))).otherwise(0))
+    begins = lambda earlier_passes: position_at((F.col("start") + earlier_passes * F.col("source_size")) / F.col("target"), F.col("opening"), F.col("closing"))
+    placed = placed.withColumn("positions", F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1), begins)))
+    placed = placed.withColumn("position", F.get("positions", F.lit(0)))
+    columns = ["doc_id", "source", "size", "source_size", "target", "taken", "copies", "position", "positions"]
     return placed.select(columns).orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
 def repeat_in_order(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the mix takes, once for each pass, sorted by training position."""
-    plan = mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies"), F.min("position").alias("__position"))
+    plan = mix(docs).where("copies > 0").groupBy("doc_id").agg(F.min_by("positions", F.struct(-F.col("copies"), "position")).alias("__positions"))
     plan = staged(plan.withColumnRenamed("doc_id", "__taken"), "training-order")
     taken = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("__taken")))
-    taken = taken.withColumn("__pass", F.explode(F.sequence(F.lit(1), "__copies")))
-    return taken.orderBy("__pass", "__position").select(*docs.columns)
+    return taken.withColumn("__position", F.explode("__positions")).orderBy("__position").select(*docs.columns)
 
 
 def _with_targets(offsets: DataFrame, targets: DataFrame) -> DataFrame:

@@ -41,3 +41,15 @@ def test_odd_rows_and_reruns(odd_docs, odd_rows, no_docs):
     assert mixing.mix(no_docs).count() == 0
     repeated = mixing.repeat_in_order(odd_docs)
     assert repeated.columns == odd_docs.columns and repeated.count() >= 1
+
+
+def test_every_copy_has_its_own_place_in_training(spark):
+    docs = spark.createDataFrame([(i, "w " * 10, "abc"[i % 3]) for i in range(600)], "doc_id long, text string, source string")
+    plan = mixing.mix(docs).collect()
+    assert all(len(r.positions or []) == r.copies and r.position == (r.positions or [None])[0] for r in plan)
+    want = [doc for _, doc in sorted((p, r.doc_id) for r in plan for p in r.positions or [])]
+    order = [(r.doc_id, r.source) for r in mixing.repeat_in_order(docs).collect()]
+    assert sorted(d for d, _ in order) == sorted(want)
+    tenth = len(order) // 10
+    late, early = ([s for _, s in part] for part in (order[-tenth:], order[:tenth]))
+    assert late.count("c") > early.count("c") > 0 and early.count("a") > late.count("a") > 0
