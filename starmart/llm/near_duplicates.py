@@ -76,22 +76,22 @@ def _signed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle set of each document, once for every place it is compared in.
+    """Each shingle set, named by doc and own, once for every place it is compared in.
 
     A node in one block is one place. Otherwise each pair of its blocks is one, and so is each block by itself.
     """
 
     def written(out: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out))), ["node", "left", "right", "block", "doc", "copies", "nodes", "shingles"])
+        return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out))), ["node", "left", "right", "block", "doc", "own", "copies", "nodes", "shingles"])
 
     for batch in bounded(batches, "text", BLOCK):
         out, held = [], 0
-        for doc, copies, nodes, shingles in zip(*(batch.column(c).to_pylist() for c in ("doc", "copies", "nodes")), shingle_sets(texts_of(batch, "text"))):
-            data, met, spread = shingles.tobytes(), sorted(n["node"] for n in nodes), xxhash.xxh64_intdigest(str(doc))
+        for doc, text, copies, nodes, shingles in zip(*(batch.column(c).to_pylist() for c in ("doc", "own", "copies", "nodes")), shingle_sets(texts_of(batch, "text"))):
+            data, met, spread = shingles.tobytes(), sorted(n["node"] for n in nodes), xxhash.xxh64_intdigest(f"{doc} {text}")
             for node, blocks in ((n["node"], n["blocks"]) for n in nodes):
                 own = spread % blocks
                 for other in range(blocks):
-                    out.append((node, min(own, other), max(own, other), own, doc, copies, met, data))
+                    out.append((node, min(own, other), max(own, other), own, doc, text, copies, met, data))
                     held += len(data)
                     if held > 16 * BLOCK:
                         yield written(out)
@@ -118,14 +118,14 @@ def similar(sets: list[np.ndarray], least: float) -> np.ndarray:
     return common >= np.float32(least) * (sizes[:, None] + sizes - common) - 1e-3
 
 
-def linked(group: list[tuple[int, int, int, list[int], bytes]], node: int, across: bool = False) -> Iterator[tuple[int, int, int]]:
-    """For each document in one place of a node: the first document it is connected to there, and its links.
+def linked(group: list[tuple[int, int, int, int, list[int], bytes]], node: int, across: bool = False) -> Iterator[tuple[int, int, int, int, int]]:
+    """For each shingle set in one place of a node: its doc and own, those of the first it is connected to there, and its links.
 
-    ``group`` holds block, doc, copies, the nodes it is compared in, and its shingles; ``across`` leaves out pairs
+    ``group`` holds block, doc, own, copies, the nodes it is compared in, and its shingles; ``across`` leaves out pairs
     within a block. A pair that also meets in a lower-numbered node is counted there.
     """
-    group = sorted({g[1]: g for g in group}.values(), key=lambda g: g[1])
-    links = similar([np.frombuffer(g[4], np.uint64) for g in group], SIMILARITY)
+    group = sorted({g[1:3]: g for g in group}.values(), key=lambda g: g[1:3])
+    links = similar([np.frombuffer(g[5], np.uint64) for g in group], SIMILARITY)
     np.fill_diagonal(links, False)
     if across:
         block = np.array([g[0] for g in group])
@@ -141,13 +141,13 @@ def linked(group: list[tuple[int, int, int, list[int], bytes]], node: int, acros
             todo += found.tolist()
     met: dict[int, list[int]] = {}
     for i, g in enumerate(group):
-        for other in g[3]:
+        for other in g[4]:
             if other < node:
                 met.setdefault(other, []).append(i)
     for members in met.values():
         links[np.ix_(members, members)] = False
-    counts = links @ np.array([g[2] for g in group], np.int64)
-    return zip((g[1] for g in group), (group[i][1] for i in leader), counts.tolist())
+    counts = links @ np.array([g[3] for g in group], np.int64)
+    return ((*g[1:3], *group[i][1:3], n) for g, i, n in zip(group, leader, counts.tolist()))
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +155,7 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def found(group: list, place: tuple[int, int, int]) -> pa.RecordBatch:
         node, left, right = place
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*linked(group, node, left != right))], ["doc", "first", "links"])
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*linked(group, node, left != right))], ["doc", "own", "first_doc", "first_own", "links"])
 
     place, group = None, []
     for batch in batches:
@@ -196,7 +196,8 @@ def join_similar(docs: DataFrame, target: float = 0.99) -> DataFrame:
     rows with at least ``SIMILARITY`` of their shingles in common, equal ones included). Pairs at exactly that
     similarity are found with probability ``target``, closer ones more surely. Texts without words, and null
     texts, have no near duplicates. Rows that repeat a doc_id are versions of one document and share a class. A
-    null doc_id comes after all others and its class has no id. An empty table gives no rows.
+    null doc_id comes after all others, and a class of such rows alone has no id; they are compared and connected
+    like any other rows, each by its own text. An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), F.xxhash64(text).alias("own"), text.alias("text"))
@@ -211,15 +212,20 @@ def join_similar(docs: DataFrame, target: float = 0.99) -> DataFrame:
     nodes = nodes.withColumn("blocks", F.when(fullness <= 1, 1).otherwise(F.ceil(2 * fullness)).cast("long"))
     nodes = nodes.groupBy("n", "members").agg(F.min(F.struct("node", "blocks")).alias("one")).select("one.*")  # the same documents meet once
     meeting = below.join(nodes, "node").groupBy("doc", "own").agg(F.first("copies").alias("copies"), F.collect_set(F.struct("node", "blocks")).alias("nodes"))
-    members = rows.select("doc", "own", "text").join(meeting, ["doc", "own"]).select("doc", "copies", "nodes", "text")
+    members = rows.select("doc", "own", "text").join(meeting, ["doc", "own"]).select("doc", "own", "copies", "nodes", "text")
     place = ["node", "left", "right"]
-    members = members.mapInArrow(_members, "node long, left long, right long, block long, doc long, copies long, nodes array<long>, shingles binary")
-    found = members.repartition(*place).sortWithinPartitions(*place).mapInArrow(_joined, "doc long, first long, links long")
+    members = members.mapInArrow(_members, "node long, left long, right long, block long, doc long, own long, copies long, nodes array<long>, shingles binary")
+    found = members.repartition(*place).sortWithinPartitions(*place).mapInArrow(_joined, "doc long, own long, first_doc long, first_own long, links long")
     found = staged(found, "similar")
 
-    classes = components(found.select(F.col("doc").alias("a"), F.col("first").alias("b"))).select(F.col("a").alias("doc"), F.col("b").alias("class"))
-    links = found.groupBy("doc").agg(F.sum("links").alias("links"))
-    sets = same.select("digest", "doc", "copies").join(links, "doc", "left").join(classes, "doc", "left")
+    name = lambda doc, own: F.struct(F.col(doc).alias("doc"), F.col(own).alias("own"))  # the smallest name has the smallest doc
+    repeated = signed.where("doc_id is not null and digest is not null").groupBy("doc_id").agg(F.min("digest").alias("one"), F.max("digest").alias("other")).where("one != other")
+    versions = signed.join(repeated.select("doc_id"), "doc_id").select("doc_id", "digest").join(same, "digest").select("doc_id", name("doc", "own").alias("a"))
+    versions = versions.join(versions.groupBy("doc_id").agg(F.min("a").alias("b")), "doc_id").select("a", "b")
+    classes = components(found.select(name("doc", "own").alias("a"), name("first_doc", "first_own").alias("b")).unionByName(versions))
+    classes = classes.select("a.*", F.col("b.doc").alias("class"))
+    links = found.groupBy("doc", "own").agg(F.sum("links").alias("links"))
+    sets = same.select("digest", "doc", "own", "copies").join(links, ["doc", "own"], "left").join(classes, ["doc", "own"], "left")
     sets = sets.select("digest", F.coalesce("class", "doc").alias("class"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     joined = signed.select("doc_id", "doc", "digest").join(sets, "digest", "left")
     return joined.select("doc_id", F.nullif(F.coalesce("class", "doc"), F.lit(2**63 - 1)).alias("class_id"), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))

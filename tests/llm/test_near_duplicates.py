@@ -71,3 +71,14 @@ def test_odd_rows(odd_docs, no_docs):
 def test_prefix_is_shortened_to_the_target():
     assert nd.prefix_length(0.8, 0.99, trees=10, depth=8) == 4
     assert nd.prefix_length(0.8, 0.5, trees=10, depth=8) == 8
+
+
+def test_rows_without_id_are_rows_of_their_own(spark):
+    """Made-up texts: two unrelated documents, each with near copies that have no id, and one pair without any id."""
+    text = lambda name, *changed: " ".join(f"{name}{'x' if i in changed else ''}{i}" for i in range(150))
+    rows = [(5, text("a")), (None, text("a", 0)), (None, text("a", 149)), (900, text("b")), (None, text("b", 0)), (None, text("c")), (None, text("c", 0)), (7, text("d")), (7, text("e")), (8, text("e", 0))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((tuple(r) for r in nd.join_similar(docs, target=0.9999).collect()), key=str)
+    want = [(5, 5, 2), (None, 5, 2), (None, 5, 2), (900, 900, 1), (None, 900, 1), (None, None, 1), (None, None, 1), (7, 7, 0), (7, 7, 1), (8, 7, 1)]
+    assert found == sorted(want, key=str)
+    assert nd.keep_one_of_each(docs).where("doc_id = 900").count() == 1
