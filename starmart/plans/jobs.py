@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import profile as P
-from starmart.plans import audits, dashboard, name_match, penalties, releases, trends, type_fit, views
+from starmart.operators.dependencies import column_dependencies
+from starmart.plans import audits, combinations, dashboard, estimates, level_shifts, name_match, penalties, releases, sketches, trends, type_fit, views
 from starmart.plans.checks import constraint_violations, quality_check_report, quality_gate
 from starmart.plans.cleaning import clean_facilities, clean_results
 from starmart.plans.history import run_history_refresh
@@ -45,6 +46,8 @@ NUMERIC_TEXT_COLUMNS = (
     "predicted_readmission_rate",
     "expected_readmission_rate",
 )
+# Raw result columns that describe a result; measured values would identify rows only by chance.
+DESCRIPTIVE_COLUMNS = ("facility_id", "facility_name", "state", "measure_name", "start_date", "end_date", "source_file")
 PREVIEW_ROWS = 5
 
 
@@ -239,6 +242,46 @@ def state_penalty_trend(spark: SparkSession, root: str) -> DataFrame:
     return trends.state_penalty_trend(load_warehouse(spark, root))
 
 
+def report_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The state summary as it stood when each results file had arrived."""
+    return releases.report_as_of(build_fact(_clean(spark, root), with_version=True), dim_facility(spark, root))
+
+
+def release_sketches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Distinct facilities over any span of releases, estimated from one stored summary per window."""
+    return sketches.release_sketches(spark, load_warehouse(spark, root), out or new_run_path(spark, "release_sketches"))
+
+
+def ratio_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Windows in which a facility's excess ratio for a condition moved to a new level."""
+    return level_shifts.ratio_level_shifts(load_warehouse(spark, root))
+
+
+def penalty_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Penalty rates by state, ownership and condition, with every subtotal."""
+    return combinations.penalty_subtotals(load_warehouse(spark, root))
+
+
+def conditions_penalized_together(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of conditions penalized at the same facility, and how far that exceeds chance."""
+    return combinations.conditions_penalized_together(load_warehouse(spark, root))
+
+
+def penalty_rate_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's penalty rate with a 95% confidence interval over its facilities."""
+    return estimates.penalty_rate_intervals(load_warehouse(spark, root))
+
+
+def stabilised_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Each facility's lasting excess ratio per condition, small facilities drawn towards the average."""
+    return estimates.stabilised_ratios(load_warehouse(spark, root))
+
+
+def raw_column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which descriptive columns of the raw results determine others, and how many rows break the rule."""
+    return column_dependencies(read_results(spark, root), DESCRIPTIVE_COLUMNS)
+
+
 # Audits ----------------------------------------------------------------------------------------------
 
 

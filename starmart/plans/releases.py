@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions import exact_rate, half_away_quotient, unscaled
 from starmart.functions.numeric import wide_quotient
 from starmart.operators.latest import latest_per_key
+from starmart.plans.views import penalized
 from starmart.plans.warehouse import FACT_COLUMNS, FACT_KEY, Warehouse
 
 RATIO = "excess_readmission_ratio"
@@ -99,3 +101,38 @@ def result_version_history(versions: DataFrame) -> DataFrame:
         F.col("received_at").alias("valid_from"),
         F.lead("received_at").over(by_time).alias("valid_to"),
     )
+
+
+def report_as_of(versions: DataFrame, dim_facility: DataFrame) -> DataFrame:
+    """The state summary as it stood when each results file had arrived, one report per receipt time.
+
+    ``versions`` is the unmerged fact with row_seq and received_at; states are those of ``dim_facility``. A
+    version adds to its state's figures when it arrives and takes off again when the next one replaces it, so
+    the work grows with the changes, not with the number of reports. Only the changes summed up per state and
+    receipt time are matched with the reports they belong to.
+    """
+    delivered = latest_per_key(versions, [*FACT_KEY, "received_at"], ["row_seq"])
+    until = F.lead("received_at").over(Window.partitionBy(*FACT_KEY).orderBy("received_at"))
+    spans = delivered.withColumn("until", until).where("is_reported")
+    arrives, leaves = (F.struct(F.col(at).alias("at"), F.lit(sign).alias("sign")) for at, sign in (("received_at", 1), ("until", -1)))
+    changes = spans.select("facility_id", RATIO, F.inline(F.array(arrives, leaves))).where("at IS NOT NULL")
+
+    amounts = {"results": F.lit(1), "penalized": penalized().cast("int"), "ratios": F.col(RATIO).isNotNull().cast("int"), "ratio_sum": F.coalesce(unscaled(F.col(RATIO)), F.lit(0))}
+    per_facility = changes.groupBy("facility_id", "at").agg(*[F.sum(F.col("sign") * amount).alias(name) for name, amount in amounts.items()])
+    now = F.sum("results").over(Window.partitionBy("facility_id").orderBy("at"))
+    entered = (now > 0).cast("int") - (now - F.col("results") > 0).cast("int")
+    named = per_facility.withColumn("facilities", entered).join(dim_facility.select("facility_id", "state"), "facility_id")
+    totals = ["facilities", *amounts]
+    per_state = named.groupBy("state", "at").agg(*[F.sum(name).alias(name) for name in totals])
+
+    reports = versions.select(F.col("received_at").alias("as_of")).distinct()
+    summed = per_state.join(reports, F.col("at") <= F.col("as_of")).groupBy("as_of", "state").agg(*[F.sum(name).alias(name) for name in totals])
+    return summed.where("results > 0").select(
+        "as_of",
+        "state",
+        F.col("facilities").alias("facilities_with_results"),
+        F.col("results").alias("reported_results"),
+        F.col("penalized").alias("penalized_results"),
+        half_away_quotient(F.col("ratio_sum"), F.col("ratios"), num_scale=4).alias("avg_excess_ratio"),
+        exact_rate(F.col("penalized"), F.col("results")).alias("penalty_rate"),
+    )
