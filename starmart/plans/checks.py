@@ -9,6 +9,7 @@ by ``source_file``. Facility-file figures are three scalars computed once. Only
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -193,6 +194,13 @@ def rejected_files(gate: DataFrame) -> list[str]:
     return sorted(r[BATCH] for r in gate.where(~F.col("accepted")).select(BATCH).collect())
 
 
+def announced(gate: DataFrame) -> DataFrame:
+    """``gate``, after a warning that names every rejected file, for callers that go on with the accepted ones."""
+    if bad := rejected_files(gate):
+        warnings.warn("quality gate rejected: " + ", ".join(bad), stacklevel=3)
+    return gate
+
+
 def enforce_gate(gate: DataFrame) -> None:
     """Signal rejection to the caller: raise :class:`BatchRejected` naming every rejected file."""
     bad = rejected_files(gate)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from starmart.plans.checks import quality_check_report, quality_gate
 from starmart.plans.cleaning import clean_facilities, clean_results
-from starmart.plans.publish import current_manifest, export_views, new_run_id, publish_warehouse, read_published, register_views
-from starmart.plans.refresh import bad_value, clean_by_file
+from starmart.plans.publish import bad_value, current_manifest, export_views, new_run_id, publish_warehouse, read_published, register_views
+from starmart.plans.refresh import clean_by_file
 from starmart.plans.views import VIEWS
 from starmart.plans.warehouse import RawInputs, UnknownMeasureCodes, Warehouse, build_dim_facility, build_dim_measure, build_fact, merge_releases
 from starmart.sources import fs

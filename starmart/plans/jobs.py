@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.operators import profile as P
 from starmart.operators.dependencies import column_dependencies
 from starmart.plans import audits, combinations, dashboard, estimates, level_shifts, name_match, penalties, releases, sketches, trends, type_fit, views
-from starmart.plans.checks import constraint_violations, quality_check_report, quality_gate
+from starmart.plans.checks import announced, constraint_violations, quality_check_report, quality_gate
 from starmart.plans.cleaning import clean_facilities, clean_results
 from starmart.plans.history import run_history_refresh
 from starmart.plans.publish import export_views, publish_warehouse, read_published, register_views
@@ -33,7 +33,7 @@ from starmart.session import new_run_path
 from starmart.sources.csv import bind_by_name, infer_column_types, read_csv_text, write_csv_text
 from starmart.sources.fs import new_run_id
 from starmart.sources.landing import land_files, read_landed
-from starmart.sources.parquet import read_current, write_version
+from starmart.sources.parquet import kept, read_current, write_version
 from starmart.sources.tables import RESULT_COLUMNS, read_conditions, read_dual_stays, read_facilities, read_inputs_schema, read_results
 
 # Raw result columns with few distinct values, profiled as full frequency tables.
@@ -356,10 +356,10 @@ def check_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Tally the check report per delivered file and decide acceptance."""
+    """Tally the check report per delivered file and decide acceptance; a warning names the rejected files."""
     raw = read_results(spark, root)
     raw_fac = read_facilities(spark, root)
-    return quality_gate(quality_check_report(raw, clean_results(raw), raw_fac, clean_facilities(raw_fac)))
+    return announced(kept(quality_gate(quality_check_report(raw, clean_results(raw), raw_fac, clean_facilities(raw_fac))), "quality_gate"))
 
 
 # Profiling ---------------------------------------------------------------------------------------------

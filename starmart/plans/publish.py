@@ -15,6 +15,7 @@ import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,17 +64,31 @@ def read_published(spark: SparkSession, root: str, run_id: str | None = None) ->
     )
 
 
+def bad_value(error: PySparkException) -> str:
+    """The message of a strict parser about a value it cannot read; any other failure, such as a lost
+    cluster, says nothing about the data and is raised again."""
+    if "USER_RAISED_EXCEPTION" not in str(error):
+        raise error
+    return str(error).split("\n")[0]
+
+
 def publish_warehouse(spark: SparkSession, w: Warehouse, root: str, run_id: str | None = None) -> tuple[bool, DataFrame, str]:
     """Write, validate, audit and publish the three tables; returns (published, counts, message).
 
-    ``counts`` has one row per table with its row count, or no rows when the run was rejected.
+    ``counts`` has one row per table with its row count, or no rows when the run was rejected. A value that does
+    not fit its column's type rejects the run like any other violation.
     Readers take the greatest published ``run_id``; by default it is the time of the run, and a
     caller publishing several runs at once passes ids that sort in the order they should win.
     """
     run_id = run_id or new_run_id()
     run = f"{root}/runs/{run_id}"
     inputs = {"dim_facility": w.dim_facility, "dim_measure": w.dim_measure, "fact_readmission": w.fact.select(*FACT_COLUMNS)}
-    written = {name: write_parquet_counted(df, f"{run}/{name}") for name, df in inputs.items()}
+    try:
+        written = {name: write_parquet_counted(df, f"{run}/{name}") for name, df in inputs.items()}
+    except PySparkException as error:
+        reason = bad_value(error)
+        fs.delete_own(spark, run)
+        return False, spark.createDataFrame([], COUNT_SCHEMA), f"rejected: {reason}"
     back = {name: spark.read.parquet(f"{run}/{name}") for name in TABLES}
     violations = constraint_violations(back["dim_facility"], back["dim_measure"], back["fact_readmission"], include_types=True)
     refused = f"{root}/rejected/{run_id}"

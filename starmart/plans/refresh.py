@@ -8,8 +8,8 @@
    that sorts in receipt order, so the newest accepted file is the one readers bind to, and the
    views are registered over it at the end.
 
-A file that cannot be read, has a measure without a label or fails its checks is rejected by itself: the
-others go on, and ``rejections.json`` in the run's folder says why.
+A file that cannot be read, has a measure without a label, fails its checks or holds a value too large for its
+column is held back by itself: the others go on, and ``rejections.json`` in the run's folder says why.
 
 Reruns repeat the same steps into a new run folder: inputs are never modified and each published
 warehouse and export is complete or absent.
@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from zlib import crc32
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 
 from starmart.plans.checks import quality_check_report, quality_gate
 from starmart.plans.cleaning import clean_facilities, clean_results
-from starmart.plans.publish import current_manifest, export_views, publish_warehouse, read_published, register_views
+from starmart.plans.publish import bad_value, current_manifest, export_views, publish_warehouse, read_published, register_views
 from starmart.plans.views import VIEWS
 from starmart.plans.warehouse import (
     RawInputs,
@@ -94,6 +95,7 @@ def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str, para
         published, counts, message = publish_warehouse(spark, w, warehouse, run_id=run_id)
         print(f"{name}: {message}")
         if not published:
+            reasons[name] = message
             return (name, True, None, None, None)
         n = {r["table_name"]: r["row_count"] for r in counts.collect()}
         current = read_published(spark, warehouse, run_id)
@@ -118,14 +120,6 @@ def run_full_refresh(spark: SparkSession, inputs: RawInputs, out_root: str, para
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
 
-def bad_value(error: PySparkException) -> str:
-    """The message of a strict parser about a value it cannot read; any other failure, such as a lost
-    cluster, says nothing about the data and is raised again."""
-    if "USER_RAISED_EXCEPTION" not in str(error):
-        raise error
-    return str(error).split("\n")[0]
-
-
 def clean_by_file(results: DataFrame, path: str) -> dict[str, str]:
     """Write the cleaned results by delivered file; returns the files that cannot be read, with the reason.
 
@@ -149,4 +143,6 @@ def clean_by_file(results: DataFrame, path: str) -> dict[str, str]:
 
 
 def _safe(name: str) -> str:
-    return "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in name)
+    """A folder name for a delivered file; names that need other characters stay apart by their checksum."""
+    safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in name)
+    return safe if safe == name else f"{safe}-{crc32(name.encode()):08x}"
