@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from starmart.llm.text import staged
 
+#: Rows of a table that is sent to every task, at most, and parts that a frequent key is dealt to beyond that.
+MOST_SENT, SALTS = 200_000, 16
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: (verdict, host, path prefix): a rule covers its host and all subdomains.
@@ -53,15 +56,16 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return fitting if fitting is not None else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def path_templates(urls: DataFrame, depth: int = 3, z: float = 3.0) -> DataFrame:
+def path_templates(urls: DataFrame, z: float = 3.0) -> DataFrame:
     """Template, labelled and blocked counts of each distinct (host, path) in ``urls``.
 
     ``urls`` has host, path and verdict (``allow``, ``block`` or null for unlabelled). Level by level, a
     segment stays literal when its blocked or allowed share differs from its siblings' by more than chance
     explains. The likelihood ratio of the two shares decides, which holds for branches of any size; its
     bound is that of ``z`` standard errors, raised for the number of siblings, as among many identifiers
-    some differ by chance. Segments below ``depth`` merge into ``*``. Each path counts once however many
-    rows have it, and shares are of all paths, so an unlabelled branch never merges into a labelled one
+    some differ by chance. All others merge into ``*``. The search goes as deep as there are templates whose
+    paths could still differ that much; what lies deeper counts as one more ``*``. Each path counts once however
+    many rows have it, and shares are of all paths, so an unlabelled branch never merges into a labelled one
     that differs from it. Returns host, path, template, labelled, blocked.
     """
     totals = [F.sum(c).alias(c) for c in ("n", "blocked", "allowed")]
@@ -69,21 +73,38 @@ def path_templates(urls: DataFrame, depth: int = 3, z: float = 3.0) -> DataFrame
         "host", "path", F.lit(1).alias("n"), *[F.coalesce((F.col("verdict") == v).cast("int"), F.lit(0)).alias(f"{v}ed") for v in ("block", "allow")]
     )
     nodes = nodes.withColumns({"parts": F.filter(F.split("path", "/"), lambda s: s != ""), "template": F.lit("")})
-    for level in range(1, depth + 1):
+    level = 1
+    while True:
         nodes = staged(nodes.withColumn("segment", F.try_element_at("parts", F.lit(level))), "url-templates")
         branches = nodes.groupBy("host", "template", "segment").agg(*totals)
-        parents = branches.groupBy("host", "template").agg(*totals, F.count(F.lit(1)).alias("siblings"))
+        parents = staged(branches.groupBy("host", "template").agg(*totals, F.count(F.lit(1)).alias("siblings"), F.count("segment").alias("deeper")), "url-templates")
+        split = [2 * _surprise(F.col(c), F.col("n")) > z * z for c in ("blocked", "allowed")]  # if one segment took all of them
+        if parents.where((F.col("deeper") > 0) & (split[0] | split[1])).isEmpty():
+            break
         both = branches.where("segment is not null").alias("b").join(parents.alias("p"), ["host", "template"])
         bound = z * z + 2 * F.log("siblings")
         literal = both.where((_likelihood_ratio("blocked") > bound) | (_likelihood_ratio("allowed") > bound))
         literal = literal.select("host", "template", "segment", F.lit(True).alias("literal"))
         step = F.when(F.col("segment").isNull(), "").when(F.col("literal"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        nodes = nodes.join(literal, ["host", "template", "segment"], "left")
-        nodes = nodes.withColumn("template", F.concat("template", step)).drop("literal", "segment")
-    deeper = F.when(F.size("parts") > depth, "/*").otherwise("")
+        nodes = _matched(nodes, literal, ["host", "template", "segment"], "left")
+        nodes, level = nodes.withColumn("template", F.concat("template", step)).drop("literal", "segment"), level + 1
+    deeper = F.when(F.col("segment").isNotNull(), "/*").otherwise("")
     nodes = staged(nodes.select("host", "path", F.concat("template", deeper).alias("template"), "blocked", "allowed"), "url-templates")
     purity = nodes.groupBy("host", "template").agg(F.sum(F.col("blocked") + F.col("allowed")).alias("labelled"), F.sum("blocked").alias("blocked"))
-    return nodes.select("host", "path", "template").join(purity, ["host", "template"])
+    return _matched(nodes.select("host", "path", "template"), purity, ["host", "template"])
+
+
+def _matched(rows: DataFrame, few: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` with the columns of ``few``, which has each key once while a key may hold a third of ``rows``.
+
+    Up to ``MOST_SENT`` rows are sent to every task. A longer table is copied once per salt, and every key of
+    ``rows`` is dealt out over all salts.
+    """
+    few = staged(few, "url-templates")
+    if few.count() <= MOST_SENT:
+        return rows.join(F.broadcast(few), keys, how)
+    salted = few.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("salt", F.pmod(F.hash("path"), F.lit(SALTS))).join(salted, [*keys, "salt"], how).drop("salt")
 
 
 def _likelihood_ratio(count: str) -> Column:
