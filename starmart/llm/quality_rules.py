@@ -1,9 +1,9 @@
 """Rule-based quality filtering with cutoffs that carry a guarantee.
 
-Each document gets a few measures of junk. Per language, a cutoff on a measure is allowed only if
-labelled good documents prove, by an exact binomial test, that it wrongly rejects no more than the
-permitted share of good documents. Among the allowed cutoffs, the one that separates labelled bad from
-good documents best is used.
+Each document gets a few measures of junk, and counts by its worst: the greatest share of any measure's usual
+limit. Per language, a cutoff on that is allowed only if labelled good documents prove, by an exact binomial
+test, that it wrongly rejects no more than the permitted share of good documents. Among the allowed cutoffs, the
+one that separates labelled bad from good documents best is used. About 230 labelled good documents are enough.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ MEASURES = {
     "repeats": lambda: F.try_divide(F.col("n_repeat_words") * 1000, F.col("n_words")),
 }
 
+#: Per thousand, the amounts of each measure that common filtering rules for web text still let pass.
+LIMITS = {"symbols": 100, "capitals": 300, "dup_lines": 300, "repeats": 300}
+
 
 def repeated_words(sorted_grams: Column) -> Column:
     """Words lying in a three-word window that occurs twice or more.
@@ -46,6 +49,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     counted = counted.select(
         "doc_id",
         "stratum",
+        F.xxhash64("text").alias("text_key"),
         F.size("words").cast("long").alias("n_words"),
         F.length(without_white_space(F.col("text"))).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
@@ -77,30 +81,25 @@ def allowed_rejections(n: Column, risk: float, error: Column) -> Column:
 
 
 def certified_cutoffs(labelled: DataFrame, risk: float, error: float) -> DataFrame:
-    """Per stratum a map from measure to its cutoff; measures without a useful certified cutoff are absent.
+    """Stratum and cutoff on ``junk``; strata without a useful certified cutoff are absent.
 
-    ``labelled`` has stratum, good and the columns of ``MEASURES`` as whole numbers from 0 to 1000. The
-    cutoffs of all measures together reject at most ``risk`` of a stratum's good documents, in all
-    strata at once with probability 1 - ``error``: each measure gets an equal part of the risk, and the
-    error is divided by the number of tests. Along one measure, cutoffs are tested from lenient to
-    strict up to the first failure, which needs no further correction.
+    ``labelled`` has stratum, good, junk (whole numbers) and text_key. A cutoff rejects at most ``risk`` of a
+    stratum's good documents, in all strata at once with probability 1 - ``error``, which is divided by the number of
+    strata. Cutoffs are tested from lenient to strict up to the first failure, which needs no further correction.
+    The test needs independent documents, so copies of a text count once, as bad if any of them is.
     """
-    named = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("cutoff")) for m in MEASURES]
-    bins = labelled.select("stratum", "good", F.inline(F.array(*named))).groupBy("stratum", "measure", "cutoff")
-    bins = bins.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-    whole = "partition by stratum, measure"
-    above = whole + " order by cutoff rows between 1 following and unbounded following"  # at most 1001 rows
+    texts = labelled.groupBy("stratum", "text_key").agg(F.min("good").alias("good"), F.max("junk").alias("junk"))
+    bins = texts.groupBy("stratum", F.col("junk").alias("cutoff")).agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    above = "partition by stratum order by cutoff rows between 1 following and unbounded following"  # one row per value of junk
     bins = bins.selectExpr(
-        "stratum", "measure", "cutoff",
-        f"sum(good) over ({whole}) as n_good", f"sum(bad) over ({whole}) as n_bad",
+        "stratum", "cutoff", "sum(good) over (partition by stratum) as n_good", "sum(bad) over (partition by stratum) as n_bad",
         f"coalesce(sum(good) over ({above}), 0) as good_lost", f"coalesce(sum(bad) over ({above}), 0) as bad_caught",
     )
-    sizes = bins.select("stratum", "n_good").distinct().selectExpr("*", f"count(*) over () * {len(MEASURES)} as tests")  # one row per stratum
-    limits = sizes.select("stratum", allowed_rejections(F.col("n_good"), risk / len(MEASURES), error / F.col("tests")).alias("most"))
+    sizes = bins.select("stratum", "n_good").distinct().selectExpr("*", "count(*) over () as tests")  # one row per stratum
+    limits = sizes.select("stratum", allowed_rejections(F.col("n_good"), risk, error / F.col("tests")).alias("most"))
     gain = F.try_divide("bad_caught", "n_bad") - 10 * F.try_divide("good_lost", "n_good")
     useful = bins.join(limits, "stratum").where((F.col("good_lost") <= F.col("most")) & (F.col("bad_caught") > 0)).withColumn("gain", gain).where("gain > 0")
-    best = useful.groupBy("stratum", "measure").agg(F.max(F.struct("gain", "cutoff"))["cutoff"].alias("cutoff"))
-    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs"))
+    return useful.groupBy("stratum").agg(F.max(F.struct("gain", "cutoff"))["cutoff"].alias("cutoff"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
@@ -113,12 +112,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error:
     words. A null language is a stratum of its own. Strata with too few labelled good documents to prove
     anything have no cutoffs, so only the basic rule rejects there. An empty table gives no rows.
     """
-    measures = {m: F.coalesce(F.floor(value()), F.lit(0)) for m, value in MEASURES.items()}
-    measured = staged(text_measures(docs), "text-measures").withColumns(measures)
+    measured = staged(text_measures(docs), "text-measures")
+    of_limit = {m: F.coalesce(F.floor(value() * 100 / LIMITS[m]), F.lit(0)) for m, value in MEASURES.items()}
+    measured = measured.withColumns(of_limit).withColumn("junk", F.greatest(*MEASURES))
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     cutoffs = staged(certified_cutoffs(measured.join(known, "doc_id"), risk, error), "quality-cutoffs")
     judged = measured.join(cutoffs, "stratum", "left")
-    beyond = [F.when(F.col(m) > F.try_element_at("cutoffs", F.lit(m)), F.lit(m)) for m in MEASURES]
+    beyond = [F.when(F.col(m) > F.col("cutoff"), F.lit(m)) for m in MEASURES]
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = judged.withColumns({"base_failed": base, "failed": F.array_compact(F.array(*beyond))})
     return judged.select(

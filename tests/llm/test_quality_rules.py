@@ -1,5 +1,6 @@
 """Counts against plain Python, cutoffs against the binomial distribution."""
 
+import os
 import re
 from collections import Counter
 from math import exp, lgamma, log
@@ -48,3 +49,23 @@ def test_cutoff_rejects_junk_but_few_good_documents(spark):
 
 def test_empty(spark, no_docs):
     assert qr.judge_quality(no_docs, spark.createDataFrame([], "doc_id long, quality int")).count() == 0
+
+
+def test_every_language_has_a_cutoff(spark, data_root):
+    """No more than the permitted share of good documents goes, and bad ones go in every language."""
+    root = os.path.join(data_root, "sf0.1")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    judged = qr.judged_documents(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id").join(docs.select("doc_id", "lang"), "doc_id").where("lang is not null and quality is not null and not base_failed")
+    shares = {(r.lang, r.quality): r.gone for r in judged.groupBy("lang", "quality").agg(F.avg((~F.col("kept")).cast("double")).alias("gone")).collect()}
+    print(shares)
+    assert {lang for lang, _ in shares} == {"en", "de", "fr", "es"}
+    assert all(gone > 0.5 if quality == 0 else gone <= 0.02 for (_, quality), gone in shares.items())
+
+
+def test_copies_count_once(spark):
+    """Made-up labels: 300 copies of one good text prove nothing."""
+    rows = [("en", True, 10, 1)] * 300 + [("en", False, 90, 2)]
+    same = spark.createDataFrame(rows, "stratum string, good boolean, junk long, text_key long")
+    assert qr.certified_cutoffs(same, 0.02, 0.05).count() == 0
+    apart = spark.createDataFrame([(*r[:3], i) for i, r in enumerate(rows)], same.schema)
+    assert [tuple(r) for r in qr.certified_cutoffs(apart, 0.02, 0.05).collect()] == [("en", 10)]
