@@ -23,8 +23,8 @@ from starmart.llm.batches import bounded, texts_of
 
 #: The mark that stands for a blank in pieces.
 BLANK = "▁"
-#: Encoded words remembered by each worker, at most.
-REMEMBERED_WORDS = 600_000
+#: Characters of encoded words remembered by each worker, at most: some 600,000 words, or a few very long ones.
+REMEMBERED_CHARACTERS = 4_000_000
 
 
 def read_character_map(compiled: bytes) -> dict[bytes, bytes]:
@@ -102,6 +102,7 @@ class PieceEncoder(dict):
 
     def __init__(self, model: bytes):
         super().__init__()
+        self.remembered = 0
         self.pieces = spm.SentencePieceProcessor(model_proto=model)
         proto = model_format.ModelProto.FromString(model)
         self.normalize = Normalizer(proto.normalizer_spec)
@@ -138,9 +139,11 @@ class PieceEncoder(dict):
             return [self._encode_whole(text) for text in texts]
         split = [re.findall(" +[^ ]*", " " + text) if text and BLANK not in text else [] for text in texts]
         new = list(set(chain.from_iterable(split)) - self.keys())
-        if len(self) + len(new) > REMEMBERED_WORDS:
+        self.remembered += sum(map(len, new))
+        if self.remembered > REMEMBERED_CHARACTERS:
             self.clear()
             new = list(set(chain.from_iterable(split)))
+            self.remembered = sum(map(len, new))
         if new:
             self.update(self._learn(new))
         parts = (np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4").reshape(-1, 2) for words in split)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,9 @@ TOTALS = "source string, lang string, tokenizer string, documents long, tokens l
 
 
 def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Tokens of every whole text: doc_id, source, lang, tokenizer (the model file's name) and tokens.
+    """Tokens of every whole text: doc_id, source, lang, tokenizer and tokens.
 
+    The tokenizer is named by its file and by a digest of the model, so a changed model counts as a new version.
     A null text has no tokens; begin and end ids are not counted.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -42,7 +44,7 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string"), "text")
     found = rows.mapInArrow(counted, "doc_id long, source string, lang string, tokens long")
-    return found.withColumn("tokenizer", F.lit(os.path.basename(path)))
+    return found.withColumn("tokenizer", F.lit(f"{os.path.basename(path)}@{sha256(model).hexdigest()[:12]}"))
 
 
 class TokenLedger:

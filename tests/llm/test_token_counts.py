@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from starmart.llm import token_counts as tc
 from starmart.session import new_run_path
@@ -27,3 +28,17 @@ def test_counts_whole_texts(odd_docs, no_docs):
     found = {r.doc_id: r.tokens for r in tc.count_tokens(odd_docs).collect()}
     assert found[3] == found[4] == 0 and found[5] > 60_000
     assert tc.count_tokens(no_docs).count() == 0
+
+
+def test_a_changed_model_is_a_new_version(spark, tmp_path):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = model_format.ModelProto.FromString(file.read())
+    docs, versions = spark.createDataFrame([(1, "a", "en", "x")], "doc_id long, source string, lang string, text string"), []
+    for folder in ("old", "new"):  # the same model under two made-up names of its corpus
+        model.trainer_spec.model_prefix = folder
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "m.model").write_bytes(model.SerializeToString())
+        versions.append(tc.count_tokens(docs, str(tmp_path / folder / "m.model")).first().tokenizer)
+    assert len(set(versions)) == 2 and all(v.startswith("m.model@") for v in versions)
