@@ -46,6 +46,8 @@ BESIDE = set("area bar body block bottom box button buttons container content fi
 WHOLE = {"html", "body", "main"}
 #: Text blocks that belong to the branch around them.
 PLAIN = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
+#: Branches of low importance sent to every task, at most; more are matched page by page.
+MOST_SENT = 200_000
 #: Open elements searched for the one that an end tag closes.
 DEEPEST = 256
 #: What ends an open paragraph without an end tag.
@@ -193,10 +195,14 @@ def extract_text(pages: DataFrame, least: float = 0.2, min_pages: int = 8) -> Da
     parsed = rows.mapInArrow(_parsed, "page_id long, url string, blocks array<struct<branch:long,kind:string,text:string>>")
     parsed = staged(parsed.withColumns({"host": F.coalesce(host_of(F.col("url")), F.lit("")), "row": F.monotonically_increasing_id()}), "page-blocks")
     low = staged(low_importance(parsed, least, min_pages), "site-styles")
-    dropped = _own_branches(parsed, "host", "row").select("host", "row", "branch").join(low, ["host", "branch"]).groupBy("row").agg(F.collect_set("branch").alias("low"))
+    if low.count() <= MOST_SENT:  # the texts stay where they are
+        judged = parsed.join(F.broadcast(low.groupBy("host").agg(F.collect_set("branch").alias("low"))), "host", "left")
+    else:
+        own = _own_branches(parsed, "host", "row").select("host", "row", "branch").join(low, ["host", "branch"])
+        judged = parsed.join(own.groupBy("row").agg(F.collect_set("branch").alias("low")), "row", "left")
     kept = F.filter("blocks", lambda b: F.col("low").isNull() | ~F.array_contains("low", b["branch"]))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
-    return parsed.join(dropped, "row", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    return judged.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def extracted_pages(spark: SparkSession, root: str) -> DataFrame:

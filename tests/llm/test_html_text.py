@@ -2,8 +2,10 @@
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm import html_text
 from starmart.llm.html_text import blocks_of, extract_text
 
 
@@ -56,8 +58,10 @@ def test_names_that_only_contain_a_word_keep_their_text(spark):
     assert [found[i] for i in range(len(pages))] == list(pages.values())
 
 
-def test_rare_notice_goes_on_a_large_site(spark):
+@pytest.mark.parametrize("most_sent", [0, 1000])
+def test_rare_notice_goes_on_a_large_site(spark, monkeypatch, most_sent):
     """Made-up site: an unnamed notice on a twentieth of its pages, and an unnamed list of ever different links."""
+    monkeypatch.setattr(html_text, "MOST_SENT", most_sent)
     notice = "<section><div>We moved to a new office</div></section>"
     links = lambda i: f"<ul>{''.join(f'<li><a href=/{k}>Link {i} {k}</a></li>' for k in range(3))}</ul>"
     page = lambda i: f"<body>{links(i)}<div>{notice if i % 20 == 0 else ''}{''.join(f'<p>Story {i} part {k}</p>' for k in range(1 + i % 5))}</div></body>"
