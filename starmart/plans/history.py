@@ -23,7 +23,7 @@ from starmart.plans.cleaning import clean_facilities, clean_results
 from starmart.plans.publish import bad_value, current_manifest, export_views, new_run_id, publish_warehouse, read_published, register_views
 from starmart.plans.refresh import clean_by_file
 from starmart.plans.views import VIEWS
-from starmart.plans.warehouse import RawInputs, UnknownMeasureCodes, Warehouse, build_dim_facility, build_dim_measure, build_fact, merge_releases
+from starmart.plans.warehouse import FACT_COLUMNS, RawInputs, UnknownMeasureCodes, Warehouse, build_dim_facility, build_dim_measure, build_fact, merge_releases
 from starmart.sources import fs
 from starmart.sources.parquet import write_parquet_counted
 
@@ -81,14 +81,22 @@ def _gate(spark: SparkSession, pending: DataFrame, raw_facilities: DataFrame, ru
 
 
 def _merge(spark: SparkSession, records: list[dict], batch: dict, inputs: RawInputs, facilities: str, warehouse: str) -> dict:
-    """Publish the history with ``batch`` added; returns what changes in the batch's record."""
+    """Publish the history with ``batch`` added; returns what changes in the batch's record.
+
+    Only the reporting windows that the batch touches are merged again; the others are taken from the last publish.
+    """
     folders = defaultdict(list)
     for r in [*(r for r in records if r["accepted"]), batch]:
         folders[r["clean"]].append(r["source_file"])
     schema = clean_results(inputs.results).schema
     parts = [spark.read.schema(schema).parquet(path).where(F.col("source_file").isin(names)) for path, names in folders.items()]
     history = reduce(DataFrame.unionByName, parts)
-    fact = merge_releases(build_fact(history, with_version=True))
+    own = spark.read.schema(schema).parquet(batch["clean"]).where(F.col("source_file") == batch["source_file"])
+    touched = F.col("start_date").isin([r["start_date"] for r in own.select("start_date").distinct().collect()])  # the gate lets one window pass
+    merged = merge_releases(build_fact(history.where(touched), with_version=True))
+    fact = merged.select(*FACT_COLUMNS)
+    if current_manifest(spark, warehouse) is not None:
+        fact = read_published(spark, warehouse).fact.where(~touched).select(*FACT_COLUMNS).unionByName(fact)
     try:
         measures = build_dim_measure(history, inputs.conditions)
         w = Warehouse(fact, build_dim_facility(spark.read.parquet(facilities), history), measures)
@@ -104,6 +112,6 @@ def _merge(spark: SparkSession, records: list[dict], batch: dict, inputs: RawInp
     return {
         "accepted": True,
         "new_keys": added,
-        "replaced_keys": fact.where(F.col("source_file") == batch["source_file"]).count() - added,
+        "replaced_keys": merged.where(F.col("source_file") == batch["source_file"]).count() - added,
         "fact_rows": rows,
     }

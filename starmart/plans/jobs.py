@@ -20,7 +20,7 @@ from starmart.plans.cleaning import clean_facilities, clean_results
 from starmart.plans.history import run_history_refresh
 from starmart.plans.publish import export_views, publish_warehouse, read_published, register_views
 from starmart.plans.refresh import run_full_refresh
-from starmart.plans.upsert import STORE_COLUMNS, read_store, upsert_files
+from starmart.plans.upsert import VERSION_COLUMNS, add_files, read_latest
 from starmart.plans.warehouse import (
     read_inputs,
     build_dim_facility,
@@ -99,13 +99,13 @@ def merged_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upserted_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Upsert every delivered file into a fact table, one file at a time in receipt order, and return
-    the table's twelve fact columns with the winning source_file."""
+    """Add every delivered file not added yet to the table of versions below ``out``, and return the latest
+    version of each key: twelve fact columns with the winning source_file."""
     versions = build_fact(_clean(spark, root), with_version=True)
     store = out or new_run_path(spark, "release_merge_upsert")
-    merged = upsert_files(spark, versions, store)
-    print(f"release_merge_upsert: merged {len(merged)} files into {store}")
-    return read_store(spark, store, versions.select(*STORE_COLUMNS).schema).drop("row_seq", "received_at")
+    added = add_files(spark, versions, store)
+    print(f"release_merge_upsert: added {len(added)} files to {store}")
+    return read_latest(spark, store, versions.select(*VERSION_COLUMNS).schema)
 
 
 # Views and dashboard -----------------------------------------------------------------------------

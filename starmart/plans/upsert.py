@@ -1,144 +1,53 @@
-"""An upsert store for the readmission fact: merge delivered files (or stream micro-batches) one at a
-time, keeping each key's latest version, resumable after a stop.
+"""The readmission fact kept current from deliveries: a plain Parquet table of every delivered version.
 
-The table is split into units of (reporting window, key bucket), the bucket being a hash of the
-facility and measure. A delivery only touches the units its keys fall in: a yearly release touches
-the buckets of one window, a small correction file a few buckets. Each merge rewrites just those
-units: it reads their current rows, merges them with the new versions (latest received_at, then
-greatest row_seq) and writes them to a fresh folder. A small JSON commit written last
-(``_log/<version>.json``) names the folder of every unit and lists the merged files or batches;
-readers use the newest commit only, so a stop at any point leaves the previous state readable and
-the rerun repeats the unfinished merge.
+Files and stream batches only append their rows, partitioned by reporting window; one Spark job keeps each
+key's latest version when the table is read. Adding the same rows again therefore changes nothing, so a run
+that stopped is simply repeated, and a delivery costs as much as its own rows, however long the history is.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.latest import latest_per_key
-from starmart.plans.warehouse import FACT_COLUMNS, FACT_KEY, VERSION_ORDER
+from starmart.plans.warehouse import FACT_COLUMNS, merge_releases
 from starmart.sources import fs
 
-STORE_COLUMNS = (*FACT_COLUMNS, "source_file", "row_seq", "received_at")
-# Key buckets per reporting window: the unit a merge rewrites is one (window, bucket).
-DEFAULT_BUCKETS = 16
-BUCKET = "key_bucket"
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("facility_id", "measure_id"), F.lit(buckets)).cast("int")
-
-
-@dataclass
-class StoreState:
-    version: int = 0
-    # "<start_date>/<bucket>" -> folder holding that unit's current rows
-    windows: dict[str, str] = field(default_factory=dict)
-    merged_files: list[str] = field(default_factory=list)
-    buckets: int = DEFAULT_BUCKETS
-
-
-def _log_dir(root: str) -> str:
-    return f"{root}/_log"
-
-
-def read_state(spark: SparkSession, root: str) -> StoreState:
-    names = [n for n in fs.list_names(spark, _log_dir(root)) if n.endswith(".json")]
-    if not names:
-        return StoreState()
-    doc = json.loads(fs.read_text(spark, f"{_log_dir(root)}/{max(names)}"))
-    return StoreState(doc["version"], doc["windows"], doc["merged_files"], doc["buckets"])
-
-
-def _commit(spark: SparkSession, root: str, state: StoreState) -> None:
-    doc = {
-        "version": state.version,
-        "windows": state.windows,
-        "merged_files": state.merged_files,
-        "buckets": state.buckets,
-    }
-    fs.write_text(spark, f"{_log_dir(root)}/{state.version:012d}.json", json.dumps(doc, sort_keys=True))
+VERSION_COLUMNS = (*FACT_COLUMNS, "source_file", "row_seq", "received_at")
 
 
-def _read_windows(spark: SparkSession, state: StoreState, units: list[str], schema) -> DataFrame | None:
-    """Rows of the given units; each lives in a ``start_date=/key_bucket=`` partition of some merge folder."""
-    by_folder: dict[str, list[str]] = {}
-    for unit in units:
-        by_folder.setdefault(state.windows[unit], []).append(unit)
-    read_schema = T.StructType([f for f in schema.fields if f.name != BUCKET] + [T.StructField(BUCKET, T.IntegerType())])
-    parts = []
-    for folder, us in sorted(by_folder.items()):
-        paths = []
-        for unit in sorted(us):
-            window, bucket = unit.split("/")
-            paths.append(f"{folder}/start_date={window}/{BUCKET}={bucket}")
-        parts.append(spark.read.schema(read_schema).option("basePath", folder).parquet(*paths))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*STORE_COLUMNS)
+def add_versions(versions: DataFrame, root: str) -> None:
+    """Append fact rows with source_file, row_seq and received_at to the table below ``root``."""
+    versions.select(*VERSION_COLUMNS).write.mode("append").partitionBy("start_date").parquet(f"{root}/versions")
 
 
-def read_store(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The current merged fact with its version columns (empty with ``schema`` before the first merge)."""
-    state = read_state(spark, root)
-    out = _read_windows(spark, state, sorted(state.windows), schema)
-    return out if out is not None else spark.createDataFrame([], schema).select(*STORE_COLUMNS)
+def added_files(spark: SparkSession, root: str) -> list[str]:
+    """The delivered files that :func:`add_files` has added whole."""
+    log = f"{root}/files"
+    if not fs.exists(spark, log):
+        return []
+    return [r["source_file"] for r in spark.read.schema("source_file string").parquet(log).distinct().collect()]
 
 
-def merge_versions(spark: SparkSession, root: str, versions: DataFrame, label: str | None = None) -> bool:
-    """Merge ``versions`` (fact rows with source_file, row_seq, received_at) into the store.
+def add_files(spark: SparkSession, versions: DataFrame, root: str) -> list[str]:
+    """Add every delivered file of ``versions`` that is not added yet, in one job; returns those files.
 
-    ``label`` names a delivered file; one already merged is skipped. Merging the same versions again
-    changes nothing, so replayed stream batches need no record. Returns whether a merge was committed.
+    Files are recorded after their rows are written: a run that stops in between adds them once more.
     """
-    state = read_state(spark, root)
-    if label is not None and label in state.merged_files:
-        return False
-    versions = versions.select(*STORE_COLUMNS)
-    with_unit = versions.withColumn(BUCKET, _bucket(state.buckets))
-    touched = sorted(
-        f"{r['start_date']}/{r[BUCKET]}" for r in with_unit.select("start_date", BUCKET).distinct().collect()
-    )
-    if touched:
-        current = _read_windows(spark, state, [u for u in touched if u in state.windows], versions.schema)
-        incoming = versions if current is None else current.unionByName(versions)
-        merged = latest_per_key(incoming, FACT_KEY, VERSION_ORDER).withColumn(BUCKET, _bucket(state.buckets))
-        folder = f"{root}/data/{state.version + 1:012d}-{uuid.uuid4().hex[:8]}"
-        merged.write.partitionBy("start_date", BUCKET).parquet(folder)
-        for unit in touched:
-            state.windows[unit] = folder
-    state.version += 1
-    if label is not None:
-        state.merged_files = [*state.merged_files, label]
-    _commit(spark, root, state)
-    return True
+    pending = versions.where(~F.coalesce(F.col("source_file").isin(added_files(spark, root)), F.lit(False)))
+    files = pending.select("source_file").distinct().orderBy("source_file").collect()  # one row per file
+    if files:
+        add_versions(pending, root)
+        spark.createDataFrame(files, "source_file string").coalesce(1).write.mode("append").parquet(f"{root}/files")
+    return [r["source_file"] for r in files]
 
 
-def upsert_files(spark: SparkSession, versions: DataFrame, root: str) -> list[str]:
-    """Merge every delivered file of ``versions`` not merged yet, one at a time in received_at order.
+def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Each key's latest version: the fact columns and source_file. ``schema`` types the versions.
 
-    ``versions`` is computed once: it is staged below ``root`` partitioned by delivered file, so each
-    merge reads only its own file's partition instead of recomputing the input. Returns the files
-    merged by this call (the file list has one entry per delivered file).
+    A filter on start_date reads only the folders of those windows.
     """
-    staged = f"{root}/_incoming/{uuid.uuid4().hex[:12]}"
-    schema = versions.select(*STORE_COLUMNS).schema
-    versions.select(*STORE_COLUMNS).write.partitionBy("source_file").parquet(staged)
-    incoming = spark.read.schema(schema).parquet(staged)
-    order = incoming.groupBy("source_file").agg(F.min("received_at").alias("received_at"), F.min("row_seq").alias("first_seq"))
-    files = [r["source_file"] for r in order.orderBy("received_at", "first_seq", "source_file").collect()]
-    done = []
-    for f in files:
-        if merge_versions(spark, root, incoming.where(F.col("source_file") == f), label=f):
-            done.append(f)
-    fs.delete_own(spark, staged)
-    return done
+    table = f"{root}/versions"
+    versions = spark.read.schema(schema).parquet(table) if fs.exists(spark, table) else spark.createDataFrame([], schema)
+    return merge_releases(versions)

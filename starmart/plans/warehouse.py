@@ -68,8 +68,8 @@ def build_dim_facility(facilities: DataFrame, results: DataFrame) -> DataFrame:
     missing from the file, named and placed by that facility's first delivered row.
 
     ``facilities`` is the cleaned facility file; ``results`` needs facility_id, facility_name, state,
-    received_at and row_seq. Results are reduced to one row per facility before the anti-join, so a
-    facility with a huge number of rows costs no more than any other after the map-side combine.
+    received_at and row_seq. Rows of listed facilities are left out before anything is grouped, so only the
+    few rows of missing ones are sorted.
     """
     rating = col("hospital_overall_rating")
     rating_number = whole_number_sql(
@@ -88,10 +88,8 @@ def build_dim_facility(facilities: DataFrame, results: DataFrame) -> DataFrame:
         strict_narrow_int(f"({rating_number})", "hospital_overall_rating", "smallint").alias("overall_rating"),
         F.lit(MASTER_SOURCE).alias("record_source"),
     )
-    first_rows = results.groupBy("facility_id").agg(
-        F.min(F.struct("received_at", "row_seq", "facility_name", "state")).alias("first")
-    )
-    missing = first_rows.join(master.select("facility_id"), "facility_id", "left_anti")
+    unlisted = results.select("facility_id", "received_at", "row_seq", "facility_name", "state").join(facilities.select("facility_id"), "facility_id", "left_anti")
+    missing = unlisted.groupBy("facility_id").agg(F.min(F.struct("received_at", "row_seq", "facility_name", "state")).alias("first"))
     text_null = F.lit(None).cast("string")
     fallback = missing.select(
         "facility_id",

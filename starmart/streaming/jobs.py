@@ -3,8 +3,8 @@
 * :func:`land_results_stream` appends each delivered line once to a Parquet table, whatever order files
   arrive in: a micro-batch keeps only lines not landed before for the same delivered file. A batch replayed
   after a stop adds just what is missing.
-* :func:`maintain_latest_results` cleans and shapes every micro-batch and upserts it into the fact
-  store (:mod:`starmart.plans.upsert`); merging a replayed batch again changes nothing.
+* :func:`maintain_latest_results` cleans and shapes every micro-batch and adds it to the fact's table of
+  versions (:mod:`starmart.plans.upsert`); adding a replayed batch again changes nothing.
 * :func:`running_state_counts` lands the few columns it counts in the same way; reading the counts adds
   up the landed lines.
 
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.plans.cleaning import clean_results
-from starmart.plans.upsert import STORE_COLUMNS, merge_versions
+from starmart.plans.upsert import VERSION_COLUMNS, add_versions
 from starmart.plans.warehouse import build_fact
 from starmart.sources import fs
 from starmart.streaming.feed import reported_text
@@ -45,10 +45,15 @@ def read_landed(spark: SparkSession, table: str, schema: T.StructType) -> DataFr
 
 
 def land_results_stream(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each distinct delivered line of ``feed`` to the Parquet table at ``table``, one folder per file."""
+    """Append each distinct delivered line of ``feed`` to the Parquet table at ``table``, one folder per file.
+
+    A micro-batch reads only the folders of its own files, so its cost does not grow with what has landed.
+    """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        landed = read_landed(batch.sparkSession, table, batch.schema).select(*LINE)
+        files = [r["source_file"] for r in batch.select("source_file").distinct().collect()]  # one row per file
+        same_file = F.coalesce(F.col("source_file").isin(files), F.lit(None in files))
+        landed = read_landed(batch.sparkSession, table, batch.schema).select(*LINE).where(same_file)
         keys = [F.col(f"batch.{c}").eqNullSafe(F.col(f"landed.{c}")) for c in LINE]
         new = batch.dropDuplicates(LINE).alias("batch").join(landed.alias("landed"), keys, "left_anti")
         new.write.mode("append").partitionBy("source_file").parquet(table)
@@ -57,13 +62,9 @@ def land_results_stream(feed: DataFrame, table: str, checkpoint: str, available_
 
 
 def maintain_latest_results(feed: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the merged fact at ``store`` current: each micro-batch is cleaned, shaped and upserted."""
-    versions = build_fact(clean_results(feed), with_version=True).select(*STORE_COLUMNS)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_versions(batch.sparkSession, store, batch)
-
-    writer = versions.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    """Keep the merged fact at ``store`` current: each micro-batch is cleaned, shaped and added to its versions."""
+    versions = build_fact(clean_results(feed), with_version=True).select(*VERSION_COLUMNS)
+    writer = versions.writeStream.foreachBatch(lambda batch, _: add_versions(batch, store)).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 

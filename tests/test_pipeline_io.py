@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.cleaning import clean_results
 from starmart.plans.publish import export_views, publish_warehouse, read_published, register_views
-from starmart.plans.upsert import STORE_COLUMNS, read_store, upsert_files
+from starmart.plans.upsert import VERSION_COLUMNS, add_files, add_versions, read_latest
 from starmart.plans.warehouse import Warehouse, build_fact, load_warehouse, merge_releases
 from starmart.sources.csv import bind_by_name, infer_column_types, read_csv_text, write_csv_text
 from starmart.sources.landing import land_files, read_landed
@@ -67,14 +67,15 @@ def test_landing_is_idempotent_across_runs(spark, sf0001):
 
 
 def test_upsert_file_by_file_equals_merge_all_at_once(spark, sf0001):
-    versions = build_fact(clean_results(read_results(spark, sf0001)), with_version=True).select(*STORE_COLUMNS)
+    versions = build_fact(clean_results(read_results(spark, sf0001)), with_version=True).select(*VERSION_COLUMNS)
     root = os.path.join(_fresh(), "store")
     files = sorted(r[0] for r in versions.select("source_file").distinct().collect())
-    # Stop after a few files, then resume: the rerun skips merged files.
-    upsert_files(spark, versions.where(F.col("source_file").isin(files[:4])), root)
-    upsert_files(spark, versions, root)
-    assert upsert_files(spark, versions, root) == []
-    got = read_store(spark, root, versions.schema).drop("row_seq", "received_at")
+    # Stop after a few files, once more before a written file is recorded, then resume.
+    assert add_files(spark, versions.where(F.col("source_file").isin(files[:4])), root) == files[:4]
+    add_versions(versions.where(F.col("source_file") == files[5]), root)
+    assert add_files(spark, versions, root) == files[4:]
+    assert add_files(spark, versions, root) == []
+    got = read_latest(spark, root, versions.schema)
     assert_same_rows(got.collect(), merge_releases(versions).collect(), "upsert")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parse import strict_double, strict_whole_number
 from starmart.plans.cleaning import clean_results
 from starmart.plans.refresh import run_full_refresh
-from starmart.plans.upsert import STORE_COLUMNS, read_store
+from starmart.plans.upsert import VERSION_COLUMNS, read_latest
 from starmart.plans.warehouse import RawInputs, UnknownMeasureCodes, build_dim_measure, build_fact
 from starmart.session import new_run_path
 from starmart.sources import fs
@@ -38,16 +38,15 @@ def test_oldest_file_last(spark, sf0001):
     assert read_landed(spark, table, part.schema).count() == 60
 
 
-def test_new_checkpoint_and_half_written_commit(spark, sf0001):
+def test_new_checkpoint_and_replayed_file(spark, sf0001):
     store, schema = new_run_path(spark, "store"), None
     for file in ("raw/hrrp_fy2026.csv", "raw/hrrp_fy2024.csv"):
         feed, part = new_run_path(spark, "feed"), small(spark, sf0001, file)
         part.coalesce(1).write.parquet(feed)
-        schema = build_fact(clean_results(part), with_version=True).select(*STORE_COLUMNS).schema
-        maintain_latest_results(read_feed(spark, feed, part.schema), store, f"{feed}-checkpoint").awaitTermination()
-        log = next(f"{store}/{n}" for n in fs.list_names(spark, store) if any(x.endswith(".json") for x in fs.list_names(spark, f"{store}/{n}")))
-        fs.write_text(spark, f"{log}/999999999999.json.{len(file)}{file[-8:-4]}.tmp", '{"version": 9')
-    assert read_store(spark, store, schema).count() == 40
+        schema = build_fact(clean_results(part), with_version=True).select(*VERSION_COLUMNS).schema
+        for attempt in "ab":  # a lost checkpoint delivers the file again
+            maintain_latest_results(read_feed(spark, feed, part.schema), store, f"{feed}-checkpoint-{attempt}").awaitTermination()
+    assert read_latest(spark, store, schema).count() == 40
 
 
 def test_bad_files_are_rejected_alone(spark, sf0001):
