@@ -77,6 +77,32 @@ def test_quality_checks_fail_on_broken_input(spark):
     assert gate["passed"] + gate["failed"] + gate["warned"] == 15 and gate["accepted"] is False
 
 
+def test_every_other_check_has_a_failing_case(spark):
+    """Made-up files, each named for the check it breaks; the facility file breaks its own two."""
+    rows = [
+        raw_row(seq=0, file="results_row_count"),
+        raw_row(seq=1, file="results_row_count", measure="READM-30-HF-HRRP"),
+        raw_row(seq=2, file="suppressed_reconcile", readm="Too Few to Report"),
+        raw_row(seq=3, file="one_state", ratio="N/A"),
+        raw_row(seq=4, file="ids_not_null", fid=None),
+        raw_row(seq=5, file="reported_have_rates", pred="N/A"),
+        raw_row(seq=6, file="expected_0_100", exp="100.0001"),
+        raw_row(seq=7, file="sound"),
+    ]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    # Cleaning keeps rows and flags right, so these two faults are put in after it.
+    clean = clean_results(raw).where("row_seq != 1").withColumn("is_suppressed", F.col("is_suppressed") & (F.col("row_seq") != 2))
+    fac_raw = spark.createDataFrame([fac_row()], FAC_SCHEMA)
+    failed = {}
+    for r in quality_check_report(raw, clean, fac_raw, clean_facilities(fac_raw)).where("status = 'FAIL'").collect():
+        failed.setdefault(r["source_file"], set()).add(r["check_name"])
+    assert failed.pop("suppressed_reconcile") == {"suppressed_reconcile", "one_state"}  # the row is in no state any more
+    assert failed == {name: {name} for name in ("results_row_count", "one_state", "ids_not_null", "reported_have_rates", "expected_0_100")}
+    twice = clean_facilities(spark.createDataFrame([fac_row(), fac_row()], FAC_SCHEMA))
+    report = quality_check_report(raw.where("row_seq = 7"), clean.where("row_seq = 7"), fac_raw, twice)
+    assert {r["check_name"]: r["violations"] for r in report.where("status = 'FAIL'").collect()} == {"facilities_row_count": 1, "unique_facility": 1}
+
+
 def test_warning_alone_does_not_reject(spark):
     raw = spark.createDataFrame([raw_row(seq=0), raw_row(fid="777", seq=1)], RAW_SCHEMA)
     fac_raw = spark.createDataFrame([fac_row()], FAC_SCHEMA)
