@@ -1,9 +1,10 @@
-"""Near-duplicate documents: a similarity join on five-word shingles over a MinHash LSH forest.
+"""Near-duplicate documents: a similarity join on five-word shingles over MinHash signatures.
 
-Each tree of the forest sorts documents by a signature of its own; documents below a common prefix are
-candidates. The prefix is shortened until pairs at the wanted similarity meet in some tree with the target
-recall. Candidates are compared by their whole shingle sets, and links are counted where they are found, so
-pairs are never written out.
+Each document has several signatures, one per tree; documents whose signatures in a tree begin alike are
+candidates. How long that common prefix must be follows from the wanted similarity and the target recall, and
+is the same for all documents: longer prefixes where many documents meet would miss the links between
+dense groups. Candidates are compared by their whole shingle sets, and links are counted where they are found,
+so pairs are never written out.
 """
 
 from __future__ import annotations
