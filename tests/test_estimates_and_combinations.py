@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import dependencies
 from starmart.operators.dependencies import column_dependencies
 from starmart.plans import jobs, level_shifts, sketches
 from starmart.plans.combinations import conditions_penalized_together, penalty_subtotals
@@ -192,3 +193,19 @@ def test_column_dependencies(spark, tolerated):
                     want[known, dependent] = over
     found = column_dependencies(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)), columns, tolerated).collect()
     assert {(tuple(r.determinants.split("|")), r.dependent_column): r.exceptions for r in found} == want and len(found) == len(want)
+
+
+def test_rules_far_from_holding_are_not_counted_on_every_row(spark, monkeypatch):
+    full, count = {}, dependencies._exceptions
+
+    def recorded(*args, **options):
+        found = count(*args, **options)
+        full.update({} if len(args) > 2 and args[2] == dependencies.PART else found)
+        return found
+
+    monkeypatch.setattr(dependencies, "PART", 4, raising=False)
+    monkeypatch.setattr(dependencies, "_exceptions", recorded)
+    rows = spark.range(2000).selectExpr("id AS a", "id % 500 AS b", "id % 7 AS c")
+    found = {tuple(r) for r in column_dependencies(rows, ["a", "b", "c"]).collect()}
+    assert found == {("a", "b", 0), ("a", "c", 0), ("b|c", "a", 0)}
+    assert max(full.values()) < 1000
