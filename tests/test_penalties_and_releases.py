@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
@@ -17,7 +18,7 @@ from starmart.plans.name_match import unlisted_facility_match
 from starmart.plans.penalties import peer_groups
 from starmart.plans.releases import result_version_history
 from starmart.plans.type_fit import fit_report, split_by_fit
-from starmart.plans.warehouse import FACT_COLUMNS, FACT_KEY, load_warehouse, merge_releases
+from starmart.plans.warehouse import FACT_COLUMNS, FACT_KEY, FALLBACK_SOURCE, MASTER_SOURCE, load_warehouse, merge_releases
 from starmart.session import new_run_path
 from starmart.sources.tables import RESULTS_SCHEMA
 
@@ -164,3 +165,18 @@ def test_peer_groups_by_latest_record(spark):
     df = spark.createDataFrame(rows, "record_id long, facility_id string, start_date date, stays long, dual_stays long")
     groups = {r.facility_id: r.peer_group for r in peer_groups(df).collect()}
     assert groups == {"f1": 1, "f2": 2, "f3": 3, "f4": 4, "f0": 5}
+
+
+def test_unlisted_facilities_match_as_when_all_names_are_compared(spark):
+    rng = random.Random(4)
+    parts = ["OAK", "DALE", "FIELD", "RIVER", "WEST", "HAVEN", "GENERAL", "MEDICAL", "CENTER", "HOSPITAL"]  # names are made up for the test
+    rows = [(f"{i:03}", " ".join(rng.sample(parts, rng.randint(1, 6))), "CA", FALLBACK_SOURCE if i % 4 == 0 else MASTER_SOURCE) for i in range(240)]
+    pieces = {i: {name[k : k + 3] for k in range(max(len(name) - 3, 0) + 1)} for i, name, *_ in rows}
+    want = {}
+    for i in (r[0] for r in rows if r[3] == FALLBACK_SOURCE):
+        scores = [(-Fraction(len(pieces[i] & pieces[j]), len(pieces[i] | pieces[j])), j) for j, _, _, source in rows if source == MASTER_SOURCE]
+        if min(scores)[0] <= -Fraction(7, 10):
+            want[i] = min(scores)[1]
+    found = unlisted_facility_match(spark.createDataFrame(rows, "facility_id string, facility_name string, state string, record_source string"))
+    assert {r.facility_id: r.matched_facility_id for r in found.collect()} == want
+    assert len(want) > 10
