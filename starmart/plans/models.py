@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starmart.plans.trends import WIDE_MEASURES
 from starmart.plans.views import PENALTY_THRESHOLD
 from starmart.plans.warehouse import Warehouse
+from starmart.sources.parquet import kept
 
 RISK_FEATURES = ("prev_ratio", "prior_mean_ratio", "prior_reported", "prior_penalized_share", "prev_expected_rate", "prev_discharges")
 PROFILE_CLUSTERS = 4
@@ -74,8 +75,8 @@ def train_and_score(w: Warehouse, model_path: str | None = None) -> tuple[Pipeli
     The latest window is the greatest start_date of the fact. Returns the fitted model (saved to
     ``model_path`` when given) and rows (facility_id, measure_code, score, label).
     """
-    latest = w.fact.agg(F.max("start_date")).first()[0]
-    examples = risk_examples(w)
+    examples = kept(risk_examples(w), "risk_examples")  # every step of the fit reads them
+    latest = (w.fact if w.dated_rows is None else w.dated_rows).agg(F.max("start_date")).first()[0]
     model = risk_pipeline().fit(examples.where(F.col("start_date") < F.lit(latest)))
     if model_path:
         model.write().overwrite().save(model_path)

@@ -9,7 +9,7 @@ from collections import defaultdict
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from starmart.plans import jobs
+from starmart.plans import jobs, models
 from starmart.plans.models import facility_profiles, train_and_score
 from starmart.plans.warehouse import load_warehouse
 from starmart.sources.tables import read_results
@@ -71,6 +71,20 @@ def test_risk_model_ranks_latest_window(spark, sf001, tmp_path):
     assert scores and all(0.0 <= s <= 1.0 for s in scores)
 
 
+def test_risk_examples_are_computed_once(spark, sf001, monkeypatch):
+    examples, seen = models.risk_examples, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(models, "risk_examples", lambda w: (rows := examples(w)).mapInArrow(counted, rows.schema))
+    warehouse = load_warehouse(spark.newSession(), sf001)
+    train_and_score(warehouse)[1].collect()
+    assert seen.value == examples(warehouse).count()
+
+
 def test_clusters_assign_each_facility_to_its_nearest_centre(spark, sf0001):
     session = spark.newSession()
     out = jobs.facility_profile_clusters(session, sf0001).collect()
