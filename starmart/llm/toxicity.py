@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import bounded, texts_of
-from starmart.llm.hashes import PrefixHashes
 from starmart.llm.quality_model import held_out
 from starmart.llm.text import staged
 
@@ -32,8 +31,10 @@ DISCOUNT, UNSEEN = 0.75, 1 / 5000
 BEGIN, END = "\x02", "\x03"
 #: Words that decide about a document.
 TELLING_WORDS = 3
-#: Cells of the weight table that scoring tasks hold, as a power of two: 6 bytes each.
-CELL_BITS = 21
+#: Words whose ratios scoring tasks hold, at most: the most frequent ones. All others are joined.
+MAX_SENT_WORDS = 300_000
+#: What a curve looks at, see :func:`measured`.
+MEASURES = ("telling", "ratio", "length")
 #: Labelled documents used for the logistic curve, about, if these are no more than a fifth of them. The language models learn from all the others.
 MAX_CURVE_ROWS = 20_000
 #: Labels, and short n-grams, sent to every task, at most; longer lists are joined by shuffling both sides.
@@ -42,10 +43,12 @@ MAX_SENT_LABELS, MAX_SENT_GRAMS = 2_000_000, 500_000
 MISS_COST = 2.0
 #: Documents at or above this score are predicted toxic.
 TOXIC_FROM = 0.5
-#: Bytes of text, and words, handled at once.
+#: Bytes of text, and n-grams, handled at once.
 BLOCK, CHUNK = 1 << 20, 1 << 16
 
 WORD = re.compile(r"\w+")
+#: A text's measures as far as its frequent words give them, and its other words.
+PARTS = pa.schema({"text_key": pa.string(), "top": pa.list_(pa.float64()), "total": pa.float64(), "characters": pa.int64(), "words": pa.int64(), "rare": pa.list_(pa.string())})
 
 
 def _known(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -118,73 +121,100 @@ def gram_weights(words: DataFrame) -> DataFrame:
     return rows.select("gram", F.log(toxic / ordinary).alias("weight"))
 
 
-def _keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the longest n-gram that ends at each character of the marked ``words``, and where each word begins."""
-    data = np.frombuffer("".join(BEGIN + w + END for w in words).encode("utf-32-le", "replace"), np.uint32)
-    first = np.flatnonzero(data == ord(BEGIN))
-    sizes = np.diff(np.append(first, len(data)))
-    at = np.arange(len(data)) - np.repeat(first, sizes)
-    ends = np.flatnonzero(at)
-    size = np.minimum(at[ends] + 1, ORDERS[0])
-    return _mixed(PrefixHashes(data).of(ends + 1 - size, size)), first - np.arange(len(first))
+def _grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The longest n-gram that ends at each character of every word, with the word's key."""
+    rows = lambda keys, grams: pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(grams, pa.string())], ["word_key", "gram"])
+    keys, grams = [], []
+    for batch in bounded(batches, "word", BLOCK):
+        for key, word in zip(batch.column("word_key").to_pylist(), batch.column("word").to_pylist()):
+            marked = BEGIN + word + END
+            grams += [marked[max(0, i - ORDERS[0]) : i] for i in range(2, len(marked) + 1)]
+            keys += [key] * (len(grams) - len(keys))
+            if len(keys) >= CHUNK:
+                yield rows(keys, grams)
+                keys, grams = [], []
+    yield rows(keys, grams)
 
 
-def _mixed(keys: np.ndarray) -> np.ndarray:
-    for factor in (0xD6E8FEB86659FD93, 0xBF58476D1CE4E5B9):
-        keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(factor)
-    return keys ^ (keys >> np.uint64(32))
+def word_ratios(words: DataFrame, weights: DataFrame) -> DataFrame:
+    """``words`` (each word once) with ``ratio``, its log-likelihood ratio; an n-gram that neither class has seen says nothing."""
+    keyed = words.withColumn("word_key", F.md5("word"))
+    sums = keyed.select("word_key", "word").mapInArrow(_grams_of, "word_key string, gram string").join(weights, "gram").groupBy("word_key").agg(F.sum("weight").alias("ratio"))
+    return keyed.join(sums, "word_key", "left").drop("word_key").fillna(0.0, ["ratio"])
 
 
-def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cell of each hash, and the tag that tells it from others in that cell."""
-    return (keys >> np.uint64(64 - CELL_BITS)).astype(np.int64), (keys & np.uint64(0xFFFF)).astype(np.uint16)
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words with the number of texts that have them."""
+    for batch in bounded(batches, "text"):
+        counts = Counter()
+        for text in texts_of(batch, "text"):
+            counts.update(set(WORD.findall(text.lower())))
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+
+
+def _frequent(ratios: DataFrame, most: int) -> dict[str, float]:
+    """Ratios of the most frequent words, about as many as ``most`` allows."""
+    level = F.floor(F.log2("n") * 8)
+    room, lowest = most, None
+    for r in ratios.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # a few rows per power of two
+        room -= r["count"]
+        if room < 0:
+            break
+        lowest = r["level"]
+    if lowest is None:
+        return {}
+    rows = ratios.where(level >= lowest).select("word", "ratio").toArrow()
+    return dict(zip(rows["word"].to_pylist(), rows["ratio"].to_pylist()))
+
+
+def _text_key() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
 
 
-def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cell and entry of each n-gram. An entry packs the weight's size, the tag and the sign, so the most telling is the greatest."""
-    for batch in batches:
-        grams = batch.column("gram").to_pylist()
-        data = np.frombuffer("".join(grams).encode("utf-32-le", "replace"), np.uint32)
-        sizes = np.fromiter(map(len, grams), np.int64, len(grams))
-        cells, tags = _places(_mixed(PrefixHashes(data).of(np.cumsum(sizes) - sizes, sizes)))
-        weights = batch.column("weight").to_numpy().astype(np.float32)
-        entries = (abs(weights).view(np.int32).astype(np.int64) << 17) | (tags.astype(np.int64) << 1) | (weights < 0)
-        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(entries)], ["cell", "entry"])
+def measured(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per distinct text: mean ratio of its most telling words, ratio per character, and the logarithm of its length.
+
+    Returns text_key, telling, ratio and length. Tasks hold the ratios of the most frequent words; the others are
+    joined to the texts that have them.
+    """
+    words = texts.select("text").mapInArrow(_vocabulary, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    ratios = staged(word_ratios(staged(words, "toxicity-words"), weights), "toxicity-ratios")
+    sent = texts.sparkSession.sparkContext.broadcast(_frequent(ratios, MAX_SENT_WORDS))
+
+    def with_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = sent.value
+        for batch in bounded(batches, "text", BLOCK):
+            rows = []
+            for key, text in zip(batch.column("text_key").to_pylist(), texts_of(batch, "text")):
+                words = WORD.findall(text.lower())
+                found = [known.get(w) for w in words]
+                rare = [w for w, ratio in zip(words, found) if ratio is None]
+                if rare:
+                    found = [ratio for ratio in found if ratio is not None]
+                rows.append({"text_key": key, "top": nlargest(TELLING_WORDS, found), "total": sum(found), "characters": sum(map(len, words)), "words": len(words), "rare": rare})
+            yield pa.RecordBatch.from_pylist(rows, PARTS)
+
+    keyed = texts.select(_text_key().alias("text_key"), "text")
+    parts = keyed.mapInArrow(with_frequent, "text_key string, top array<double>, total double, characters long, words long, rare array<string>")
+    parts = staged(parts.dropDuplicates(["text_key"]), "toxicity-parts")
+    rare = parts.select("text_key", F.explode("rare").alias("word")).join(ratios, "word").groupBy("text_key")
+    rare = rare.agg(F.slice(F.sort_array(F.collect_list("ratio"), False), 1, TELLING_WORDS).alias("rare_top"), F.sum("ratio").alias("rare_total"))
+    top = F.slice(F.sort_array(F.concat("top", F.coalesce("rare_top", F.array().cast("array<double>"))), False), 1, TELLING_WORDS)
+    return parts.join(rare, "text_key", "left").select(
+        "text_key",
+        (F.aggregate(top, F.lit(0.0), lambda a, b: a + b) / TELLING_WORDS).alias("telling"),
+        F.when(F.col("words") > 0, (F.col("total") + F.coalesce("rare_total", F.lit(0.0))) / F.col("characters")).otherwise(0.0).alias("ratio"),
+        F.log1p("words").alias("length"),
+    )
 
 
 @dataclass
 class ToxicityModel:
-    """Weights of n-grams in a table of fixed size, and the logistic curve over a document's measures."""
+    """The weight of every n-gram (a table of gram and weight), and the logistic curve over a document's measures."""
 
-    weights: np.ndarray
-    tags: np.ndarray
+    weights: DataFrame
     curve: np.ndarray
 
-    def ratios(self, words: list[str]) -> np.ndarray:
-        """Log-likelihood ratio of each word; an n-gram that neither class has seen says nothing."""
-        out = [np.zeros(0)]
-        for i in range(0, len(words), CHUNK):
-            keys, begins = _keys(words[i : i + CHUNK])
-            cells, tags = _places(keys)
-            out.append(np.add.reduceat(np.where(self.tags[cells] == tags, self.weights[cells], 0.0), begins))
-        return np.concatenate(out)
-
-    def measures(self, texts: list[str]) -> np.ndarray:
-        """Per text: mean ratio of its most telling words, ratio per character, and the logarithm of its length."""
-        seen: dict[str, int] = {}
-        found = [np.array([seen.setdefault(w, len(seen)) for w in WORD.findall(text.lower())], np.int64) for text in texts]
-        ratios, sizes = self.ratios(list(seen)), np.fromiter(map(len, seen), np.int64, len(seen))
-        rows = np.zeros((len(texts), 3))
-        for row, ids in zip(rows, found):
-            if len(ids):
-                own = ratios[ids]
-                top = own if len(own) <= TELLING_WORDS else np.partition(own, -TELLING_WORDS)[-TELLING_WORDS:]
-                row[:] = top.sum() / TELLING_WORDS, own.sum() / sizes[ids].sum(), np.log1p(len(ids))
-        return rows
-
-    def score(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.measures(texts) @ self.curve[1:] + self.curve[0], -500, 500)))
-
 
 def fit_curve(measures: np.ndarray, toxic: np.ndarray, penalty: float = 0.01) -> np.ndarray:
     """Intercept and slopes of a logistic regression in which toxic rows weigh ``MISS_COST``; without rows every score is 0.5."""
@@ -201,30 +231,15 @@ def fit_curve(measures: np.ndarray, toxic: np.ndarray, penalty: float = 0.01) ->
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the labelled rows of ``docs``: at least four in five for the language models, the rest for the curve.
 
-    ``labels`` has doc_id and toxic (1 toxic, 0 not); null labels and ids are left out. Where two n-grams meet in
-    a cell of the table, the more telling one stays and the other counts as unseen.
+    ``labels`` has doc_id and toxic (1 toxic, 0 not); null labels and ids are left out.
     """
     known = _known(docs, labels)
     words = known.where("not for_curve").select("text", "toxic").mapInArrow(_words, "word string, ordinary long, toxic long")
     words = words.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary")))
-    placed = gram_weights(words).mapInArrow(_placed, "cell int, entry long").groupBy("cell").agg(F.max("entry").alias("entry"))
-    table = placed.toArrow()  # at most one row per cell
-    model = ToxicityModel(np.zeros(1 << CELL_BITS, np.float32), np.zeros(1 << CELL_BITS, np.uint16), np.zeros(4))
-    cells, entries = (table[c].to_numpy() for c in ("cell", "entry"))
-    model.weights[cells] = (entries >> 17).astype(np.int32).view(np.float32) * np.where(entries & 1, -1, 1)
-    model.tags[cells] = (entries >> 1) & 0xFFFF
-
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", BLOCK):
-            rows = sent.value.measures(texts_of(batch, "text"))
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(list(rows), pa.list_(pa.float64()))], ["toxic", "measures"])
-
-    picked = known.where("for_curve").select("toxic", "text")
-    rows = picked.mapInArrow(measured, "toxic int, measures array<double>").toPandas()
-    model.curve = fit_curve(np.array(rows["measures"].tolist(), float).reshape(len(rows), 3), rows["toxic"].to_numpy(float))
-    return model
+    weights = staged(gram_weights(words), "toxicity-weights")
+    picked = staged(known.where("for_curve").select("toxic", "text"), "toxicity-curve")
+    rows = picked.select("toxic", _text_key().alias("text_key")).join(measured(picked, weights), "text_key").select("toxic", *MEASURES).toPandas()
+    return ToxicityModel(weights, fit_curve(rows[list(MEASURES)].to_numpy(float), rows["toxic"].to_numpy(float)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
@@ -233,14 +248,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
     Null and empty texts are scored as texts without words. Repeated rows are each scored; an empty table
     gives no rows.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", BLOCK):
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sent.value.score(texts_of(batch, "text")))], [*batch.schema.names, column])
-
-    kept = docs.drop(column)
-    return kept.mapInArrow(scored, kept.withColumn(column, F.lit(0.0)).schema)
+    start, *slopes = (float(c) for c in model.curve)
+    at = sum((F.col(name) * slope for name, slope in zip(MEASURES, slopes)), F.lit(start))
+    scores = measured(docs, model.weights).select(F.col("text_key").alias("__text_key"), (1 / (1 + F.exp(-at))).alias(column))
+    return docs.drop(column).withColumn("__text_key", _text_key()).join(scores, "__text_key").drop("__text_key")
 
 
 def scored_for_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -43,6 +43,27 @@ def test_weights_match_plain_python(spark):
     assert found.keys() == want.keys() and all(found[g] == pytest.approx(want[g]) for g in want)
 
 
+@pytest.mark.parametrize("sent", [0, 3, 1000])
+def test_every_ngram_counts_however_many_words_tasks_hold(spark, monkeypatch, sent):
+    monkeypatch.setattr(tx, "MAX_SENT_WORDS", sent)
+    words = {"stupidity": (5, 0), "stupendous": (0, 4), "stupid": (9, 1), "a": (3, 30), "été": (0, 2)}
+    weights = tx.gram_weights(spark.createDataFrame([(w, *n) for w, n in words.items()], "word string, toxic long, ordinary long"))
+    expected = expected_weights(words)
+    texts = ["Stupid, stupid a stupendous été", "a", "a", "a unknown", "", None, "zzz"]  # made up
+    found = tx.measured(spark.createDataFrame([(t,) for t in texts], "text string"), weights).collect()
+
+    def plain(text):
+        own = tx.WORD.findall((text or "").lower())
+        ratios = []
+        for word in own:
+            marked = tx.BEGIN + word + tx.END
+            ratios.append(sum(expected.get(marked[max(0, i - tx.ORDERS[0]) : i], 0.0) for i in range(2, len(marked) + 1)))
+        return sum(sorted(ratios)[-tx.TELLING_WORDS :]) / tx.TELLING_WORDS, sum(ratios) / max(1, sum(map(len, own))), log(1 + len(own))
+
+    want = sorted({plain(t) for t in texts if t is not None})
+    assert [tuple(r)[1:] for r in sorted(found, key=lambda r: tuple(r)[1:])] == [pytest.approx(w) for w in want]
+
+
 def test_held_out_accuracy(spark, data_root):
     root = os.path.join(data_root, "sf0.1")
     scored = tx.scored_for_toxicity(spark, root).where("held_out").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id").where("toxic is not null")
