@@ -29,10 +29,12 @@ def penalty_rate_intervals(w: Warehouse, resamples: int = RESAMPLES, coverage: f
     """
     per_facility = reported_with_state(w).groupBy("state", "facility_id").agg(F.count(F.lit(1)).alias("results"), F.count_if(penalized()).alias("hits"))
     drawn = per_facility.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))))
-    chance = F.shiftrightunsigned(F.xxhash64("facility_id", "resample"), 11) / float(2**53)
-    times = sum(((chance >= limit).cast("int") for limit in POISSON[1:]), (chance >= POISSON[0]).cast("int"))
-    drawn = drawn.withColumn("times", times).where("times > 0").groupBy("state", "resample").agg(*[F.sum(F.col(c) * F.col("times")).alias(c) for c in ("results", "hits")])
-    rates = drawn.groupBy("state").agg(F.array_sort(F.collect_list(F.col("hits") / F.col("results"))).alias("rates"))
+    drawn = drawn.withColumn("chance", F.shiftrightunsigned(F.xxhash64("facility_id", "resample"), 11) / float(2**53))
+    times = F.when(F.col("chance") < POISSON[0], 0)  # most numbers are small: the first limits decide
+    for k, limit in enumerate(POISSON[1:], 1):
+        times = times.when(F.col("chance") < limit, k)
+    drawn = drawn.withColumn("times", times.otherwise(len(POISSON))).groupBy("state", "resample").agg(*[F.sum(F.col(c) * F.col("times")).alias(c) for c in ("results", "hits")])
+    rates = drawn.where("results > 0").groupBy("state").agg(F.array_sort(F.collect_list(F.col("hits") / F.col("results"))).alias("rates"))
     quantile = lambda q: F.get("rates", F.greatest(F.ceil(F.size("rates") * q - 1e-9), F.lit(1)).cast("int") - 1)
     totals = per_facility.groupBy("state").agg(F.sum("results").alias("reported_results"), F.sum("hits").alias("hits"))
     both = totals.alias("t").join(rates.alias("r"), F.col("t.state").eqNullSafe(F.col("r.state")), "left")  # one row per state
