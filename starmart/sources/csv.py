@@ -18,6 +18,8 @@ from starmart.functions import DECIMAL_NUMBER_PATTERN, INTEGER_PATTERN, NULL_TOK
 
 # A read-side null marker that no delivered text contains, so that only a truly empty field is null.
 _NO_TEXT_IS_NULL = "\u0000"
+# Rows in one part file, at most; further rows go to further files.
+ROWS_PER_FILE = 200_000
 
 _COMMON = {
     "header": "true",
@@ -31,8 +33,9 @@ _COMMON = {
 
 
 def write_csv_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as headed CSV part files under ``path``."""
-    df.write.mode(mode).options(**_COMMON).option("nullValue", "").option("emptyValue", '""').csv(path)
+    """Write ``df`` as headed CSV part files of at most ``ROWS_PER_FILE`` rows under ``path``."""
+    writer = df.write.mode(mode).options(**_COMMON).option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
