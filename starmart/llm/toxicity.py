@@ -12,7 +12,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import bounded, texts_of
+from starmart.llm.hashes import PrefixHashes
 from starmart.llm.quality_model import held_out
 from starmart.llm.text import staged
 
@@ -31,7 +31,9 @@ DISCOUNT, UNSEEN = 0.75, 1 / 5000
 BEGIN, END = "\x02", "\x03"
 #: Words that decide about a document.
 TELLING_WORDS = 3
-#: Words whose ratios scoring tasks hold, at most: the most frequent ones. All others are joined.
+#: N-grams whose weights scoring tasks hold, at most (16 bytes each): the most frequent ones. Words with others are joined.
+MAX_HELD_GRAMS = 4_000_000
+#: Ratios of such words that are sent to every task, at most; longer lists are joined by shuffling both sides.
 MAX_SENT_WORDS = 300_000
 #: What a curve looks at, see :func:`measured`.
 MEASURES = ("telling", "ratio", "length")
@@ -43,11 +45,11 @@ MAX_SENT_LABELS, MAX_SENT_GRAMS = 2_000_000, 500_000
 MISS_COST = 2.0
 #: Documents at or above this score are predicted toxic.
 TOXIC_FROM = 0.5
-#: Bytes of text, and n-grams, handled at once.
-BLOCK, CHUNK = 1 << 20, 1 << 16
+#: Bytes of text or words, and n-grams or words, handled at once.
+BLOCK, CHUNK = 4 << 20, 1 << 16
 
 WORD = re.compile(r"\w+")
-#: A text's measures as far as its frequent words give them, and its other words.
+#: A text's measures as far as the weights at hand give them, and its words that need others.
 PARTS = pa.schema({"text_key": pa.string(), "top": pa.list_(pa.float64()), "total": pa.float64(), "characters": pa.int64(), "words": pa.int64(), "rare": pa.list_(pa.string())})
 
 
@@ -104,7 +106,7 @@ def _smoothed(n: str, whole: str, kinds: str, lower: Column) -> Column:
 
 
 def gram_weights(words: DataFrame) -> DataFrame:
-    """Log-likelihood ratio, toxic to ordinary, of the last character of every n-gram: gram and weight.
+    """Log-likelihood ratio, toxic to ordinary, of the last character of every n-gram: gram, weight and n (how often it is seen).
 
     ``words`` has word, toxic and ordinary (documents of each kind with the word).
     """
@@ -118,12 +120,12 @@ def gram_weights(words: DataFrame) -> DataFrame:
     rows = rows.withColumns({"n": F.col("toxic") + F.col("ordinary"), "all": F.col("toxic_all") + F.col("ordinary_all")})
     rows = rows.withColumn("shared", _smoothed("n", "all", "kinds", F.col("lower")))
     toxic, ordinary = (_smoothed(c, f"{c}_all", f"{c}_kinds", F.col("shared")) for c in ("toxic", "ordinary"))
-    return rows.select("gram", F.log(toxic / ordinary).alias("weight"))
+    return rows.select("gram", F.log(toxic / ordinary).alias("weight"), "n")
 
 
 def _grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The longest n-gram that ends at each character of every word, with the word's key."""
-    rows = lambda keys, grams: pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(grams, pa.string())], ["word_key", "gram"])
+    rows = lambda keys, grams: pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(grams, pa.string())], ["word_key", "gram"])
     keys, grams = [], []
     for batch in bounded(batches, "word", BLOCK):
         for key, word in zip(batch.column("word_key").to_pylist(), batch.column("word").to_pylist()):
@@ -138,33 +140,58 @@ def _grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def word_ratios(words: DataFrame, weights: DataFrame) -> DataFrame:
     """``words`` (each word once) with ``ratio``, its log-likelihood ratio; an n-gram that neither class has seen says nothing."""
-    keyed = words.withColumn("word_key", F.md5("word"))
-    sums = keyed.select("word_key", "word").mapInArrow(_grams_of, "word_key string, gram string").join(weights, "gram").groupBy("word_key").agg(F.sum("weight").alias("ratio"))
+    keyed = words.withColumn("word_key", F.unhex(F.md5("word")))
+    sums = keyed.select("word_key", "word").mapInArrow(_grams_of, "word_key binary, gram string").join(weights, "gram").groupBy("word_key").agg(F.sum("weight").alias("ratio"))
     return keyed.join(sums, "word_key", "left").drop("word_key").fillna(0.0, ["ratio"])
 
 
-def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with the number of texts that have them."""
-    for batch in bounded(batches, "text"):
-        counts = Counter()
-        for text in texts_of(batch, "text"):
-            counts.update(set(WORD.findall(text.lower())))
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+def _codes(texts: list[str]) -> np.ndarray:
+    """The characters of all ``texts``, one after the other, as numbers."""
+    return np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32)
+
 
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The 64-bit hash of each n-gram, with its weight."""
+    for batch in batches:
+        grams = batch.column("gram").to_pylist()
+        sizes = np.fromiter(map(len, grams), np.int64, len(grams))
+        keys = PrefixHashes(_codes(grams)).of(np.cumsum(sizes) - sizes, sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("weight")], ["key", "weight"])
 
-def _frequent(ratios: DataFrame, most: int) -> dict[str, float]:
-    """Ratios of the most frequent words, about as many as ``most`` allows."""
+
+@dataclass
+class HeldWeights:
+    """Weights of n-grams by their hash, in order of it; ``whole`` if no other n-gram has a weight."""
+
+    keys: np.ndarray
+    weights: np.ndarray
+    whole: bool
+
+    def ratios(self, words: list[str]) -> np.ndarray:
+        """Log-likelihood ratio of each word; not a number if it may need a weight that is not held."""
+        out = [np.zeros(0)]
+        for i in range(0, len(words), CHUNK):
+            data = _codes([BEGIN + w + END for w in words[i : i + CHUNK]])
+            first = np.flatnonzero(data == ord(BEGIN))
+            at = np.arange(len(data)) - np.repeat(first, np.diff(np.append(first, len(data))))
+            ends = np.flatnonzero(at)
+            sizes = np.minimum(at[ends] + 1, ORDERS[0])
+            keys = PrefixHashes(data).of(ends + 1 - sizes, sizes).view(np.int64)
+            found = np.searchsorted(self.keys[:-1], keys)
+            own = np.where(self.keys[found] == keys, self.weights[found], 0.0 if self.whole else np.nan)
+            out.append(np.add.reduceat(own, first - np.arange(len(first))))
+        return np.concatenate(out)
+
+
+def _held(weights: DataFrame, most: int) -> HeldWeights:
+    """Weights of the most frequent n-grams, about as many as ``most`` allows."""
     level = F.floor(F.log2("n") * 8)
-    room, lowest = most, None
-    for r in ratios.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # a few rows per power of two
-        room -= r["count"]
-        if room < 0:
-            break
-        lowest = r["level"]
-    if lowest is None:
-        return {}
-    rows = ratios.where(level >= lowest).select("word", "ratio").toArrow()
-    return dict(zip(rows["word"].to_pylist(), rows["ratio"].to_pylist()))
+    levels = weights.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()  # a few rows per power of two
+    fits = [r["level"] for r, total in zip(levels, np.cumsum([r["count"] for r in levels])) if total <= most]
+    rows = weights.where(level >= fits[-1] if fits else F.lit(False)).select("gram", "weight").mapInArrow(_hashed, "key long, weight double").toArrow()
+    keys, values = (np.append(rows[c].to_numpy(), 0) for c in ("key", "weight"))
+    order = np.append(np.argsort(keys[:-1]), len(keys) - 1)  # the last entry stands for what comes after all others
+    return HeldWeights(keys[order], values[order], len(fits) == len(levels))
 
 
 def _text_key() -> Column:
@@ -174,43 +201,50 @@ def _text_key() -> Column:
 def measured(texts: DataFrame, weights: DataFrame) -> DataFrame:
     """Per distinct text: mean ratio of its most telling words, ratio per character, and the logarithm of its length.
 
-    Returns text_key, telling, ratio and length. Tasks hold the ratios of the most frequent words; the others are
-    joined to the texts that have them.
+    Returns text_key, telling, ratio and length. Tasks hold the weights of the most frequent n-grams, usually all of
+    them; the ratios of words with other n-grams are joined to the texts that have them.
     """
-    words = texts.select("text").mapInArrow(_vocabulary, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    ratios = staged(word_ratios(staged(words, "toxicity-words"), weights), "toxicity-ratios")
-    sent = texts.sparkSession.sparkContext.broadcast(_frequent(ratios, MAX_SENT_WORDS))
+    held = _held(weights, MAX_HELD_GRAMS)
+    sent = texts.sparkSession.sparkContext.broadcast(held)
 
-    def with_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sent.value
+    def with_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", BLOCK):
+            seen: dict[str, int] = {}
+            found = [np.array([seen.setdefault(w, len(seen)) for w in WORD.findall(text.lower())], np.int64) for text in texts_of(batch, "text")]
+            words = list(seen)
+            ratios, sizes = sent.value.ratios(words), np.fromiter(map(len, words), np.int64, len(words))
             rows = []
-            for key, text in zip(batch.column("text_key").to_pylist(), texts_of(batch, "text")):
-                words = WORD.findall(text.lower())
-                found = [known.get(w) for w in words]
-                rare = [w for w, ratio in zip(words, found) if ratio is None]
-                if rare:
-                    found = [ratio for ratio in found if ratio is not None]
-                rows.append({"text_key": key, "top": nlargest(TELLING_WORDS, found), "total": sum(found), "characters": sum(map(len, words)), "words": len(words), "rare": rare})
+            for key, ids in zip(batch.column("text_key").to_pylist(), found):
+                missing = np.isnan(ratios[ids])
+                own = ratios[ids[~missing]]
+                top = own if len(own) <= TELLING_WORDS else np.partition(own, -TELLING_WORDS)[-TELLING_WORDS:]
+                rare = [words[i] for i in ids[missing]]
+                rows.append({"text_key": key, "top": top.tolist(), "total": float(own.sum()), "characters": int(sizes[ids].sum()), "words": len(ids), "rare": rare})
             yield pa.RecordBatch.from_pylist(rows, PARTS)
 
     keyed = texts.select(_text_key().alias("text_key"), "text")
-    parts = keyed.mapInArrow(with_frequent, "text_key string, top array<double>, total double, characters long, words long, rare array<string>")
-    parts = staged(parts.dropDuplicates(["text_key"]), "toxicity-parts")
-    rare = parts.select("text_key", F.explode("rare").alias("word")).join(ratios, "word").groupBy("text_key")
-    rare = rare.agg(F.slice(F.sort_array(F.collect_list("ratio"), False), 1, TELLING_WORDS).alias("rare_top"), F.sum("ratio").alias("rare_total"))
-    top = F.slice(F.sort_array(F.concat("top", F.coalesce("rare_top", F.array().cast("array<double>"))), False), 1, TELLING_WORDS)
-    return parts.join(rare, "text_key", "left").select(
+    parts = keyed.mapInArrow(with_held, "text_key string, top array<double>, total double, characters long, words long, rare array<string>")
+    parts = parts.dropDuplicates(["text_key"])
+    top, total = F.col("top"), F.col("total")
+    if not held.whole:
+        parts = staged(parts, "toxicity-parts")
+        words = parts.select("text_key", F.explode("rare").alias("word"))
+        ratios = _sent_if_few(staged(word_ratios(words.select("word").distinct(), weights), "toxicity-ratios"), MAX_SENT_WORDS)
+        rare = words.join(ratios, "word").groupBy("text_key")
+        rare = rare.agg(F.slice(F.sort_array(F.collect_list("ratio"), False), 1, TELLING_WORDS).alias("rare_top"), F.sum("ratio").alias("rare_total"))
+        parts = parts.join(rare, "text_key", "left")
+        top, total = F.concat("top", F.coalesce("rare_top", F.array().cast("array<double>"))), total + F.coalesce("rare_total", F.lit(0.0))
+    return parts.select(
         "text_key",
-        (F.aggregate(top, F.lit(0.0), lambda a, b: a + b) / TELLING_WORDS).alias("telling"),
-        F.when(F.col("words") > 0, (F.col("total") + F.coalesce("rare_total", F.lit(0.0))) / F.col("characters")).otherwise(0.0).alias("ratio"),
+        (F.aggregate(F.slice(F.sort_array(top, False), 1, TELLING_WORDS), F.lit(0.0), lambda a, b: a + b) / TELLING_WORDS).alias("telling"),
+        F.when(F.col("words") > 0, total / F.col("characters")).otherwise(0.0).alias("ratio"),
         F.log1p("words").alias("length"),
     )
 
 
 @dataclass
 class ToxicityModel:
-    """The weight of every n-gram (a table of gram and weight), and the logistic curve over a document's measures."""
+    """The weight of every n-gram (a table of gram, weight and n), and the logistic curve over a document's measures."""
 
     weights: DataFrame
     curve: np.ndarray

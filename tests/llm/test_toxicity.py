@@ -43,6 +43,20 @@ def test_weights_match_plain_python(spark):
     assert found.keys() == want.keys() and all(found[g] == pytest.approx(want[g]) for g in want)
 
 
+@pytest.mark.parametrize("held", [0, 12, 1000])
+def test_every_ngram_counts_however_many_weights_tasks_hold(spark, monkeypatch, held):
+    monkeypatch.setattr(tx, "MAX_HELD_GRAMS", held)
+    test_every_ngram_counts_however_many_words_tasks_hold(spark, monkeypatch, 3)
+
+
+def test_no_row_per_word_is_written_while_tasks_hold_all_weights(spark, monkeypatch):
+    weights = tx.gram_weights(spark.createDataFrame([("stupid", 9, 1), ("a", 3, 30)], "word string, toxic long, ordinary long"))
+    written = []
+    monkeypatch.setattr(tx, "staged", lambda df, name: written.append(name) or df)
+    tx.measured(spark.createDataFrame([("a stupid text",)], "text string"), weights).collect()  # made up
+    assert written == []
+
+
 @pytest.mark.parametrize("sent", [0, 3, 1000])
 def test_every_ngram_counts_however_many_words_tasks_hold(spark, monkeypatch, sent):
     monkeypatch.setattr(tx, "MAX_SENT_WORDS", sent)
