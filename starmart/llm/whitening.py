@@ -38,16 +38,15 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def summed(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...], kind: str = "double") -> np.ndarray:
-    """Sum over all ``rows`` of what ``part`` makes of each batch's matrix; every task adds up its own share first."""
+    """Sum over all ``rows`` of what ``part`` makes of each batch's matrix; every task adds up its own share and returns it as one row."""
+    zeros = np.zeros(shape, "int64" if kind == "long" else "float64")
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((part(_matrix(b)) for b in batches if b.num_rows), np.zeros(shape, "int64" if kind == "long" else "float64"))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["slot", "value"])
+        total = sum((part(_matrix(b)) for b in batches if b.num_rows), zeros)
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel()])], ["share"])
 
-    out = np.zeros(shape, "int64" if kind == "long" else "float64")
-    for slot, value in rows.mapInArrow(shares, f"slot long, value {kind}").groupBy("slot").agg(F.sum("value")).collect():  # one row per entry
-        out.flat[slot] = value
-    return out
+    found = rows.mapInArrow(shares, f"share array<{kind}>").toArrow()["share"]  # one small row per task
+    return sum((share.values.to_numpy().reshape(shape) for share in found), zeros)
 
 
 def minres(apply: Callable[[np.ndarray], np.ndarray], b: np.ndarray, steps: int, enough: float = 0.02) -> np.ndarray:

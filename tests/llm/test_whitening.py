@@ -36,6 +36,14 @@ def test_matches_dense_solution(spark, size, rows):
     assert abs(got - whitened).max() < 1e-9
 
 
+def test_sums_take_one_row_from_each_task(spark, monkeypatch):
+    rows = spark.range(0, 60, 1, 3).selectExpr("array(id, 2 * id) x")
+    sent, plain = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda self, *a: sent.append(plain(self, *a)) or sent[-1])
+    assert wh.summed(rows, lambda x: x.sum(axis=0), (2,), "long").tolist() == [1770, 3540]
+    assert [df.count() for df in sent] == [3]
+
+
 def test_close_eigenvalues():
     values = np.array([3.0, 3.0 - 1e-6, 2.0, 1.999, *np.linspace(1.5, 0, 60)])
     turn = np.linalg.qr(np.random.default_rng(1).standard_normal((64, 64)))[0]
