@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import key_text
+from starmart.sources.parquet import kept
 
 VIOLATION_COLUMNS = ("rule", "table_name", "key_text", "rows")
 
@@ -59,21 +60,17 @@ def foreign_key_violations(
 ) -> DataFrame:
     """Rows whose non-null reference columns are absent from their parent tables, counted per key.
 
-    ``references`` holds ``(column, parent, parent_column)``. Rows are reduced to one per key first;
-    each parent contributes only its distinct keys, so the anti-joins never multiply rows.
+    ``references`` holds ``(column, parent, parent_column)``. The distinct values of each column are matched with
+    its parent first and the absent ones kept as a table, usually an empty one, so that the rows of ``df`` are
+    only searched for those.
     """
-    columns = sorted({c for c, _, _ in references})
-    per_key = df.groupBy(*keys, *[c for c in columns if c not in keys]).agg(F.count(F.lit(1)).alias("rows"))
-    flagged = per_key
+    flagged, absent = df.select(*dict.fromkeys([*keys, *(c for c, _, _ in references)])), F.lit(False)
     for i, (column, parent, parent_column) in enumerate(references):
-        mark = f"__present_{i}"
-        members = parent.select(F.col(parent_column).alias(f"__ref_{i}")).distinct().withColumn(mark, F.lit(True))
-        flagged = flagged.join(members, F.col(column) == F.col(f"__ref_{i}"), "left").drop(f"__ref_{i}")
-    absent = reduce(
-        lambda a, b: a | b,
-        [F.col(column).isNotNull() & F.col(f"__present_{i}").isNull() for i, (column, _, _) in enumerate(references)],
-    )
-    bad = flagged.where(absent).groupBy(_key_text(keys).alias("key_text")).agg(F.sum("rows").alias("rows"))
+        values = df.select(F.col(column).alias(f"__ref_{i}")).distinct().where(F.col(f"__ref_{i}").isNotNull())
+        missing = values.join(parent.select(F.col(parent_column).alias("__key")), F.col(f"__ref_{i}") == F.col("__key"), "left_anti")
+        flagged = flagged.join(kept(missing, "absent_references"), F.col(column) == F.col(f"__ref_{i}"), "left")
+        absent = absent | F.col(f"__ref_{i}").isNotNull()
+    bad = flagged.where(absent).groupBy(_key_text(keys).alias("key_text")).agg(F.count(F.lit(1)).alias("rows"))
     return _shape(bad, rule, table_name)
 
 

@@ -182,3 +182,14 @@ def test_gate_signals_rejection_to_the_caller(spark):
     with pytest.raises(BatchRejected, match="raw/bad.csv"):
         enforce_gate(gate)
     enforce_gate(gate.where("source_file = 'raw/good.csv'"))
+
+
+def test_only_absent_references_are_looked_for_in_the_rows(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (2, "b", "x"), (2, "b", "y"), (3, None, "y"), (4, "a", None)], "id int, one string, two string")
+    parents = spark.createDataFrame([("a",), ("a",)], "key string"), spark.createDataFrame([("x",), (None,)], "key string")
+    absent = []
+    plain = K.kept
+    monkeypatch.setattr(K, "kept", lambda df, job: absent.append(plain(df, job)) or absent[-1])
+    found = K.foreign_key_violations(rows, "t", ["id"], [("one", parents[0], "key"), ("two", parents[1], "key")])
+    assert sorted((r.key_text, r.rows) for r in found.collect()) == [("2", 2), ("3", 1)]
+    assert [[tuple(r) for r in df.collect()] for df in absent] == [[("b",)], [("y",)]]
