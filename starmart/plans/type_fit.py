@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,20 +54,21 @@ def with_misfits(raw: DataFrame) -> DataFrame:
 def split_by_fit(raw: DataFrame, out_root: str) -> tuple[int, int]:
     """Write misfit rows as delivered to ``quarantine`` and all others cleaned to ``clean`` below
     ``out_root``; returns the rows of both."""
-    flagged = with_misfits(raw)
-    quarantined = write_clean(flagged.where(F.size("misfits") > 0), f"{out_root}/quarantine")
-    return quarantined, write_clean(clean_results(flagged.where(F.size("misfits") == 0).drop("misfits")), f"{out_root}/clean")
+    misfits = reduce(lambda a, b: a | b, [misfit(_filled(n), t).isNotNull() for n, t in COLUMN_TYPES.items()])
+    quarantined = write_clean(with_misfits(raw.where(misfits)), f"{out_root}/quarantine")  # reasons are listed for these rows only
+    return quarantined, write_clean(clean_results(with_misfits(raw).where(F.size("misfits") == 0).drop("misfits")), f"{out_root}/clean")
 
 
 def fit_report(raw: DataFrame) -> DataFrame:
     """Per delivered file and column: filled cells, those that cannot be read, and those out of range."""
-    per_column = [
-        F.struct(F.lit(n).alias("column_name"), _filled(n).isNotNull().alias("filled"), misfit(_filled(n), t).alias("reason"))
-        for n, t in COLUMN_TYPES.items()
+    fits = [F.when(_filled(n).isNotNull(), F.coalesce(misfit(_filled(n), t), F.lit("fits"))).alias(n) for n, t in COLUMN_TYPES.items()]
+    counts = [
+        F.struct(
+            F.lit(n).alias("column_name"),
+            F.count(n).alias("filled"),
+            F.count_if(F.col(n) == "unreadable").alias("unreadable"),
+            F.count_if(F.col(n) == "out_of_range").alias("out_of_range"),
+        )
+        for n in COLUMN_TYPES
     ]
-    cells = raw.select("source_file", F.explode(F.array(*per_column)).alias("cell")).select("source_file", "cell.*")
-    return cells.groupBy("source_file", "column_name").agg(
-        F.count_if("filled").alias("filled"),
-        F.count_if(F.col("reason") == "unreadable").alias("unreadable"),
-        F.count_if(F.col("reason") == "out_of_range").alias("out_of_range"),
-    )
+    return raw.select("source_file", *fits).groupBy("source_file").agg(F.array(*counts).alias("counts")).select("source_file", F.inline("counts"))

@@ -185,6 +185,8 @@ def test_gate_signals_rejection_to_the_caller(spark):
 
 
 def test_only_absent_references_are_looked_for_in_the_rows(spark, monkeypatch):
+    from starmart.operators import constraints as K
+
     rows = spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (2, "b", "x"), (2, "b", "y"), (3, None, "y"), (4, "a", None)], "id int, one string, two string")
     parents = spark.createDataFrame([("a",), ("a",)], "key string"), spark.createDataFrame([("x",), (None,)], "key string")
     absent = []
@@ -193,3 +195,11 @@ def test_only_absent_references_are_looked_for_in_the_rows(spark, monkeypatch):
     found = K.foreign_key_violations(rows, "t", ["id"], [("one", parents[0], "key"), ("two", parents[1], "key")])
     assert sorted((r.key_text, r.rows) for r in found.collect()) == [("2", 2), ("3", 1)]
     assert [[tuple(r) for r in df.collect()] for df in absent] == [[("b",)], [("y",)]]
+
+
+def test_fit_report_counts_before_it_makes_a_row_per_column(spark):
+    from starmart.plans.type_fit import fit_report
+
+    report = fit_report(spark.createDataFrame([raw_row()], RAW_SCHEMA))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate") and report.count() == 8
