@@ -15,7 +15,7 @@ from collections import defaultdict
 from functools import reduce
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.checks import quality_check_report, quality_gate
@@ -83,7 +83,7 @@ def _gate(spark: SparkSession, pending: DataFrame, raw_facilities: DataFrame, ru
 def _merge(spark: SparkSession, records: list[dict], batch: dict, inputs: RawInputs, facilities: str, warehouse: str) -> dict:
     """Publish the history with ``batch`` added; returns what changes in the batch's record.
 
-    Only the reporting windows that the batch touches are merged again; the others are taken from the last publish.
+    Only the batch's reporting window is merged, written and validated; the others stay the files of earlier publishes.
     """
     folders = defaultdict(list)
     for r in [*(r for r in records if r["accepted"]), batch]:
@@ -92,15 +92,16 @@ def _merge(spark: SparkSession, records: list[dict], batch: dict, inputs: RawInp
     parts = [spark.read.schema(schema).parquet(path).where(F.col("source_file").isin(names)) for path, names in folders.items()]
     history = reduce(DataFrame.unionByName, parts)
     own = spark.read.schema(schema).parquet(batch["clean"]).where(F.col("source_file") == batch["source_file"])
-    touched = F.col("start_date").isin([r["start_date"] for r in own.select("start_date").distinct().collect()])  # the gate lets one window pass
-    merged = merge_releases(build_fact(history.where(touched), with_version=True))
-    fact = merged.select(*FACT_COLUMNS)
-    if current_manifest(spark, warehouse) is not None:
-        fact = read_published(spark, warehouse).fact.where(~touched).select(*FACT_COLUMNS).unionByName(fact)
+    window = own.select("start_date").first()["start_date"]  # the gate lets files with one window pass
+    merged = merge_releases(build_fact(history.where(F.col("start_date") == F.lit(window)), with_version=True))
+    taken = Observation()
+    fact = merged.observe(taken, F.count_if(F.col("source_file") == batch["source_file"]).alias("rows")).select(*FACT_COLUMNS)
+    last = current_manifest(spark, warehouse)
+    kept = last["tables"]["fact_readmission"]["windows"] if last else {}
     try:
         measures = build_dim_measure(history, inputs.conditions)
         w = Warehouse(fact, build_dim_facility(spark.read.parquet(facilities), history), measures)
-        published, counts, message = publish_warehouse(spark, w, warehouse, run_id=f"{len(records):06d}-{new_run_id()}")
+        published, counts, message = publish_warehouse(spark, w, warehouse, f"{len(records):06d}-{new_run_id()}", str(window), kept)
     except UnknownMeasureCodes as error:
         return {"reason": str(error)}
     except PySparkException as error:
@@ -112,6 +113,6 @@ def _merge(spark: SparkSession, records: list[dict], batch: dict, inputs: RawInp
     return {
         "accepted": True,
         "new_keys": added,
-        "replaced_keys": merged.where(F.col("source_file") == batch["source_file"]).count() - added,
+        "replaced_keys": int(taken.get["rows"]) - added,
         "fact_rows": rows,
     }

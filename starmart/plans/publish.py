@@ -57,8 +57,9 @@ def read_published(spark: SparkSession, root: str, run_id: str | None = None) ->
     else:
         manifest = json.loads(fs.read_text(spark, f"{root}/_published/{run_id}.json"))
     t = manifest["tables"]
+    fact = t["fact_readmission"]
     return Warehouse(
-        fact=spark.read.parquet(t["fact_readmission"]["path"]),
+        fact=spark.read.parquet(*(part["path"] for part in fact["windows"].values()) if "windows" in fact else (fact["path"],)),
         dim_facility=spark.read.parquet(t["dim_facility"]["path"]),
         dim_measure=spark.read.parquet(t["dim_measure"]["path"]),
     )
@@ -72,13 +73,19 @@ def bad_value(error: PySparkException) -> str:
     return str(error).split("\n")[0]
 
 
-def publish_warehouse(spark: SparkSession, w: Warehouse, root: str, run_id: str | None = None) -> tuple[bool, DataFrame, str]:
+def publish_warehouse(
+    spark: SparkSession, w: Warehouse, root: str, run_id: str | None = None, window: str | None = None, kept: dict[str, dict] | None = None
+) -> tuple[bool, DataFrame, str]:
     """Write, validate, audit and publish the three tables; returns (published, counts, message).
 
     ``counts`` has one row per table with its row count, or no rows when the run was rejected. A value that does
     not fit its column's type rejects the run like any other violation.
     Readers take the greatest published ``run_id``; by default it is the time of the run, and a
     caller publishing several runs at once passes ids that sort in the order they should win.
+
+    With ``window`` the fact holds just that reporting window, and ``kept`` the other windows as an earlier manifest
+    lists them. Their files are published again as they are: the window is part of the fact's key, so they stay valid
+    as long as the dimensions keep their members.
     """
     run_id = run_id or new_run_id()
     run = f"{root}/runs/{run_id}"
@@ -104,7 +111,12 @@ def publish_warehouse(spark: SparkSession, w: Warehouse, root: str, run_id: str
     if problems:
         fs.delete_own(spark, run)
         return False, spark.createDataFrame([], COUNT_SCHEMA), "rejected: " + "; ".join(problems)
-    manifest = {"run_id": run_id, "tables": {n: {"path": f"{run}/{n}", "rows": audit[n]} for n in TABLES}}
+    tables = {n: {"path": f"{run}/{n}", "rows": audit[n]} for n in TABLES}
+    if window is not None:
+        windows = {**(kept or {}), window: tables["fact_readmission"]}
+        audit["fact_readmission"] = sum(part["rows"] for part in windows.values())
+        tables["fact_readmission"] = {"windows": windows, "rows": audit["fact_readmission"]}
+    manifest = {"run_id": run_id, "tables": tables}
     fs.write_text(spark, f"{root}/_published/{run_id}.json", json.dumps(manifest, sort_keys=True))
     counts = spark.createDataFrame([(n, audit[n]) for n in TABLES], COUNT_SCHEMA)
     return True, counts, f"published {run_id}"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.plans.checks import BatchRejected, enforce_gate
 from starmart.plans.cleaning import clean_results
 from starmart.plans.history import batch_records, run_history_refresh
-from starmart.plans.publish import read_published
+from starmart.plans.publish import current_manifest, read_published
 from starmart.plans.warehouse import FACT_COLUMNS, RawInputs, build_fact, merge_releases
 from starmart.session import new_run_path
 from starmart.sources.tables import read_conditions, read_facilities, read_results
@@ -45,3 +45,15 @@ def test_same_history_in_one_run_or_several(spark, sf0001):
     assert len(batch_records(spark, once)) == len(files)
     with pytest.raises(BatchRejected, match="fy2026"):
         enforce_gate(outcome)
+
+
+def test_a_file_writes_only_its_own_window_again(spark, sf0001):
+    files = ["raw/hrrp_fy2024.csv", "raw/hrrp_fy2025.csv"]
+    raw, out = read_results(spark, sf0001), new_run_path(spark, "history")
+    written = []
+    for n in (1, 2):
+        inputs = RawInputs(raw.where(F.col("source_file").isin(files[:n])), read_facilities(spark, sf0001), read_conditions(spark, sf0001))
+        run_history_refresh(spark, inputs, out)
+        written.append(current_manifest(spark, f"{out}/warehouse")["tables"]["fact_readmission"]["windows"])
+    assert len(written[0]) == 1 and len(written[1]) == 2
+    assert written[0].items() <= written[1].items()
