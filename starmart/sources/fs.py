@@ -81,6 +81,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(hsrc, hdst))
 
 
+def set_time(spark: SparkSession, path: str, millis: int) -> None:
+    """Set when a file was last changed, which decides its turn in a stream (stores without such times ignore it)."""
+    hpath, fs = _path(spark, path)
+    fs.setTimes(hpath, millis, -1)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job created earlier in the same run (staging output)."""
     hpath, fs = _path(spark, path)

@@ -9,8 +9,8 @@ from starmart.functions import is_null_token
 
 
 def read_feed(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
-    """A streaming DataFrame over the Parquet files landing in ``folder``, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+    """A streaming DataFrame over the Parquet files landing in ``folder`` or folders ``name=value`` in it, oldest first."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder).select(*schema.names)
 
 
 def reported_text(ratio_text: Column) -> Column:
