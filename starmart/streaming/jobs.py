@@ -54,8 +54,10 @@ def land_results_stream(feed: DataFrame, table: str, checkpoint: str, available_
         files = [r["source_file"] for r in batch.select("source_file").distinct().collect()]  # one row per file
         same_file = F.coalesce(F.col("source_file").isin(files), F.lit(None in files))
         landed = read_landed(batch.sparkSession, table, batch.schema).select(*LINE).where(same_file)
-        keys = [F.col(f"batch.{c}").eqNullSafe(F.col(f"landed.{c}")) for c in LINE]
-        new = batch.dropDuplicates(LINE).alias("batch").join(landed.alias("landed"), keys, "left_anti")
+        new = batch.repartition(*LINE).dropDuplicates(LINE)  # nearly all lines differ: shuffled first, they are sorted once
+        if not landed.isEmpty():  # a delivery that comes in parts, late lines, or a batch that was stopped
+            keys = [F.col(f"batch.{c}").eqNullSafe(F.col(f"landed.{c}")) for c in LINE]
+            new = new.alias("batch").join(landed.alias("landed"), keys, "left_anti")
         new.write.mode("append").partitionBy("source_file").parquet(table)
 
     return _start(feed.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), available_now)
