@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def decimal_text(c: Column) -> Column:
     """A decimal as plain text without trailing zeros, keeping one digit after the point (1.0040 -> 1.004)."""
     s = c.cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(s, r"0+$", ""), r"\.$", ".0")
-    return F.when(s.contains("."), trimmed).otherwise(s)
+    trimmed = F.rtrim(s, F.lit("0"))
+    return F.when(~s.contains("."), s).when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
 
 
 def boolean_text(c: Column) -> Column:
