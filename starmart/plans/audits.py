@@ -111,12 +111,12 @@ def fact_revision_diff(versions: DataFrame) -> DataFrame:
     """For each fact key whose first and latest delivered versions differ, both versions side by side.
 
     ``versions`` is the unmerged fact with source_file, row_seq and received_at. Versions are ordered by
-    (received_at, row_seq); columns are compared null-safely. One aggregate per key with partial
-    aggregation, so a key delivered many times is combined map-side.
+    (received_at, row_seq); columns are compared null-safely. Rows are shuffled before they are grouped: most
+    keys have one row, which grouping on both sides of the shuffle would sort twice and send twice, as first and latest.
     """
     payload = [c for c in FACT_COLUMNS if c not in FACT_KEY]
     version = F.struct("received_at", "row_seq", "source_file", *payload)
-    per_key = versions.groupBy(*FACT_KEY).agg(F.min(version).alias("first"), F.max(version).alias("latest"))
+    per_key = versions.repartition(*FACT_KEY).groupBy(*FACT_KEY).agg(F.min(version).alias("first"), F.max(version).alias("latest"))
     differs = F.lit(False)
     for c in payload:
         differs = differs | ~F.col(f"first.{c}").eqNullSafe(F.col(f"latest.{c}"))
