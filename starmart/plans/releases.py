@@ -89,7 +89,7 @@ def result_version_history(versions: DataFrame) -> DataFrame:
     the last line counts, and a delivery that changes nothing starts no version. The versions valid at any
     time are the merged fact of what had been received by then.
     """
-    delivered = latest_per_key(versions, [*FACT_KEY, "received_at"], ["row_seq"])
+    delivered = latest_per_key(versions, [*FACT_KEY, "received_at"], ["row_seq"], near=FACT_KEY)
     payload = F.struct(*[c for c in FACT_COLUMNS if c not in FACT_KEY])
     by_time = Window.partitionBy(*FACT_KEY).orderBy("received_at")
     previous = F.lag(payload).over(by_time)
@@ -111,7 +111,7 @@ def report_as_of(versions: DataFrame, dim_facility: DataFrame) -> DataFrame:
     the work grows with the changes, not with the number of reports. Only the changes summed up per state and
     receipt time are matched with the reports they belong to.
     """
-    delivered = latest_per_key(versions, [*FACT_KEY, "received_at"], ["row_seq"])
+    delivered = latest_per_key(versions, [*FACT_KEY, "received_at"], ["row_seq"], near=FACT_KEY)
     until = F.lead("received_at").over(Window.partitionBy(*FACT_KEY).orderBy("received_at"))
     spans = delivered.withColumn("until", until).where("is_reported")
     arrives, leaves = (F.struct(F.col(at).alias("at"), F.lit(sign).alias("sign")) for at, sign in (("received_at", 1), ("until", -1)))

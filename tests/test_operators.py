@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators.latest import first_per_key, latest_per_key, top_n_per_group
 from starmart.operators.runs import consecutive_runs, value_versions
+from starmart.plans.audits import fact_revision_diff
+from starmart.plans.releases import result_version_history
+from starmart.plans.warehouse import FACT_COLUMNS
 
 random.seed(11)
 # Made-up rows: key, order, payload; keys repeat many times, order values never tie within a key.
@@ -52,3 +55,19 @@ def test_value_versions_treat_null_as_a_value(spark):
         (r["k"], r["v"], r["version_from"], r["version_to"], r["version_length"]) for r in value_versions(df, ["k"], "o", "v").collect()
     }
     assert got == {("f", "A", 1, 3, 2), ("f", None, 3, 5, 2), ("f", "A", 5, None, 1), ("g", None, 1, None, 1)}
+
+
+def test_versions_and_revisions_need_one_shuffle_and_one_sort(spark):
+    # Made up for the test: one result delivered twice, with a new ratio.
+    ratios = ("1.1", "1.2")
+    rows = spark.createDataFrame([("010001", "m", i, r, "2021-07-01") for i, r in enumerate(ratios)], "facility_id string, measure_id string, row_seq long, ratio string, day string")
+    columns = {"start_date": "cast(day as date)", "excess_readmission_ratio": "cast(ratio as decimal(7,4))", "source_file": "'f'", "received_at": "timestamp_seconds(row_seq)"}
+    for c in FACT_COLUMNS:
+        if c not in rows.columns:
+            columns.setdefault(c, "1")
+    versions = rows.select("*", *[F.expr(e).alias(c) for c, e in columns.items()])
+    for job, found in ((result_version_history, 2), (fact_revision_diff, 1)):
+        result = job(versions)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") <= 1
+        assert result.count() == found
